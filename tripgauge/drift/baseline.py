@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tripgauge.errors import IncompatibleInputError
 from tripgauge.functions.numeric import constant, finite_or_null
 from tripgauge.operators.metrics import column_moments
 from tripgauge.operators.quantiles import exact_quantiles
-from tripgauge.operators.reshape import column_values, one_row_each
+from tripgauge.operators.reshape import finite_values, one_row_each
 from tripgauge.operators.summaries import Record, to_records
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import CATEGORY_COLUMNS, NUMERIC_COLUMNS
@@ -22,7 +22,7 @@ from tripgauge.sources.schemas import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 PROFILE_VERSION = 1
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
-_PROFILE_FILE, _VALUES_TABLE = "profile.json", "value_counts"
+_PROFILE_FILE, _VALUES_TABLE = "profile.json", "values"
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,8 @@ class Baseline:
     """Everything that the drift checks need to know about the train trips.
 
     ``moments`` are rows of ``numeric_moments`` and ``categories`` rows of ``category_profile``.
-    ``values`` has a ``value_count`` per ``column_name`` and ``value``: of all train values, or of
-    a sample of ``sample_size`` per column. It stays a distributed table.
+    ``values`` has the numeric columns, with all train values or a sample of ``sample_size`` in
+    each. It stays a distributed table.
     """
 
     moments: Sequence[Record]
@@ -47,13 +47,13 @@ class Baseline:
         numeric: Sequence[str] = NUMERIC_COLUMNS,
         categorical: Sequence[str] = CATEGORY_COLUMNS,
     ) -> Baseline:
-        """The exact baseline of the given columns. ``values`` is computed only when it is used."""
+        """The exact baseline of the given columns."""
         moments, categories = run_together(
             train.sparkSession,
             lambda: to_records(numeric_moments(train, numeric)),
             lambda: known_categories(train, categorical),
         )
-        return cls(moments, categories, count_values(train, [], numeric), categorical)
+        return cls(moments, categories, train.select(*numeric), categorical)
 
     def statistic(self, name: str) -> dict[str, float]:
         return {column["column_name"]: column[name] for column in self.moments}
@@ -65,10 +65,9 @@ class Baseline:
 
     def with_sample(self, sample: DataFrame, size: int) -> Baseline:
         """This baseline with the rows of ``draw_sample`` in place of all values."""
-        counts = sample.groupBy("column_name", F.col("sample_value").alias("value")).agg(
-            F.count("*").alias("value_count")
-        )
-        return Baseline(self.moments, self.categories, counts, self.category_columns, size)
+        column, value = F.col("column_name"), F.col("sample_value")
+        drawn = [F.when(column == name, value).alias(name) for name in self.value_totals()]
+        return replace(self, values=sample.select(drawn), sample_size=size)
 
     def save(self, folder: Folder) -> None:
         folder.write_table(_VALUES_TABLE, self.values)
@@ -103,16 +102,6 @@ def per_column(values: Mapping[str, object], data_type: str = "double") -> Colum
     return constant(values, f"map<string, {data_type}>")[F.col("column_name")]
 
 
-def finite_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return column_values(rows, keep, {name: finite_or_null(name) for name in columns})
-
-
-def count_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``value_count`` per group, ``column_name`` and distinct finite ``value``."""
-    values = finite_values(rows, keys, columns)
-    return values.groupBy(*values.columns).agg(F.count("*").alias("value_count"))
-
-
 def count_categories(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``value_count`` per group, ``column_name`` and ``category`` as text, null included."""
     as_text = rows.select(*keys, *[F.col(name).cast("string") for name in columns])

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
-from tripgauge.functions.numeric import constant, flag, nan_to_null
+from tripgauge.functions.numeric import constant, finite_or_null, flag, nan_to_null
 from tripgauge.operators.quantiles import exact_quantiles
-from tripgauge.operators.reshape import column_values
 from tripgauge.operators.summaries import Record, to_records
 
 FILL_SCHEMA = "column_name string, pickup_month int, fill_text string, fill_number double"
@@ -52,10 +51,10 @@ def _in_own_and_all_months(rows: DataFrame) -> DataFrame:
 
 def _median_numbers(train: DataFrame) -> DataFrame:
     dated = train.withColumn("pickup_month", F.month("pickup_datetime"))
-    values = column_values(dated, ["pickup_month"], {name: nan_to_null(name) for name in _NUMBERS})
+    values = dated.unpivot("pickup_month", list(_NUMBERS), "column_name", "value")
     wanted = F.col("column_name").isin(*_SEASONAL_NUMBERS) | (F.col("pickup_month") == ALL_MONTHS)
     pooled = _in_own_and_all_months(values).where(wanted)
-    return exact_quantiles(pooled, _KEYS, "value", {"fill_number": 0.5})
+    return exact_quantiles(pooled, _KEYS, nan_to_null("value"), {"fill_number": 0.5})
 
 
 def _most_frequent_weather(train: DataFrame) -> DataFrame:
@@ -77,7 +76,9 @@ def _most_frequent_weather(train: DataFrame) -> DataFrame:
 def condition_columns(fills: Sequence[Record]) -> dict[str, Column]:
     """Traffic, filled weather and passengers, vendor and forwarding, and what was filled."""
     numbers = {
-        name: F.coalesce(nan_to_null(name), _fill(fills, name, "fill_number", "double"))
+        name: finite_or_null(
+            F.coalesce(nan_to_null(name), _fill(fills, name, "fill_number", "double"))
+        )
         for name in _NUMBERS
     }
     weather = F.coalesce(
@@ -85,7 +86,7 @@ def condition_columns(fills: Sequence[Record]) -> dict[str, Column]:
     )
     vendor = F.col("vendor_id")
     return {
-        "traffic_index": F.col("traffic_index"),
+        "traffic_index": finite_or_null("traffic_index"),
         **{name: numbers[name] for name in _SEASONAL_NUMBERS},
         "weather_severity": constant(WEATHER_SEVERITY, "map<string, double>")[weather],
         **{f"weather_{name.lower()}": flag(weather == name) for name in WEATHER_CATEGORIES},

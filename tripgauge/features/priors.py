@@ -15,9 +15,8 @@ from tripgauge.features.zones import DROPOFF_SLOT, PICKUP_SLOT, Zone, with_zone_
 from tripgauge.functions.geo import DROPOFF, PICKUP, haversine_km
 from tripgauge.functions.numeric import constant, is_finite
 from tripgauge.operators.quantiles import exact_quantiles
-from tripgauge.operators.summaries import Record, attach, pin, to_records
+from tripgauge.operators.summaries import Record, pin, to_records
 from tripgauge.sources.schemas import LABEL
-from tripgauge.sources.scratch import cached
 
 PRIOR_RANGE_KMPH = (1.0, 120.0)
 
@@ -34,11 +33,8 @@ _HOURS = 24
 
 def learn_speed_priors(train: DataFrame, zones: Sequence[Zone]) -> DataFrame:
     """``trip_count`` and exact median ``speed_kmph`` of every group at all four levels."""
-    with cached(_located_speeds(train, zones)) as speeds:
-        levelled = _at_every_level(speeds)
-        medians = exact_quantiles(levelled, _KEYS, "speed", {"speed_kmph": 0.5})
-        counts = levelled.groupBy(*_KEYS).agg(F.count("*").alias("trip_count"))
-        return pin(attach(counts, medians, _KEYS))
+    speeds, count = _at_every_level(_located_speeds(train, zones)), F.count("*").alias("trip_count")
+    return exact_quantiles(speeds, _KEYS, "speed", {"speed_kmph": 0.5}, count)
 
 
 def prior_records(train: DataFrame, zones: Sequence[Zone]) -> list[Record]:

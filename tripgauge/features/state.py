@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
 from tripgauge.errors import IncompatibleInputError
@@ -15,9 +16,10 @@ from tripgauge.features.imputation import condition_columns, learn_fill_values
 from tripgauge.features.priors import prior_columns, prior_records
 from tripgauge.features.stateless import calendar_columns, geometry_columns
 from tripgauge.features.zones import Zone, with_zone_slots, zone_columns
+from tripgauge.functions.numeric import finite_or_null
 from tripgauge.operators.summaries import Record
 from tripgauge.sources.folders import Folder
-from tripgauge.sources.schemas import TRIP
+from tripgauge.sources.schemas import COORDINATES, TRIP
 from tripgauge.sources.tables import require_columns
 
 STATE_VERSION = 1
@@ -109,19 +111,20 @@ class FeatureState:
     def transform(self, trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, then the features in order. Every feature is finite."""
         require_columns(trips, [*keep, *INPUT_COLUMNS], "the table of trips")
-        return select_finite(with_zone_slots(trips, self.zones), keep, self._columns)
+        return with_zone_slots(trips, self.zones).select(*keep, *self._columns)
 
     @cached_property
-    def _columns(self) -> dict[str, Column]:
+    def _columns(self) -> list[Column]:
         geometry = geometry_columns()
         derived = {
             **geometry,
+            **{name: finite_or_null(name) for name in COORDINATES},
             **calendar_columns(self.holidays, self.rush_hours),
             **condition_columns(self.fills),
             **zone_columns(self.zones),
             **prior_columns(self.priors, self.zones, geometry["haversine_km"]),
         }
-        return {name: derived.get(name, name) for name in FEATURES}
+        return zero_filled({name: derived[name] for name in FEATURES})
 
     def save(self, folder: Folder) -> None:
         folder.write_json(
@@ -158,10 +161,7 @@ def require_same_features(saved: Mapping, folder: Folder) -> None:
         raise IncompatibleInputError(f"{folder} was saved for another feature list; fit it again")
 
 
-def select_finite(
-    rows: DataFrame, keep: Sequence[str], features: Mapping[str, Column | str]
-) -> DataFrame:
-    """The ``keep`` columns and the features, with 0 for whatever is null, NaN or infinite."""
-    derived = {name: value for name, value in features.items() if not isinstance(value, str)}
-    finite = [f"if(abs({name}) < double('inf'), {name}, 0D) as {name}" for name in features]
-    return rows.withColumns(derived).selectExpr(*[f"`{name}`" for name in keep], *finite)
+def zero_filled(columns: Mapping[str, Column]) -> list[Column]:
+    """Named feature expressions, which are finite or null, with 0 in place of null."""
+    zero = F.lit(0.0)
+    return [F.coalesce(value, zero).alias(name) for name, value in columns.items()]

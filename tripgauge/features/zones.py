@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.errors import TooFewRowsError
 from tripgauge.functions.geo import DROPOFF, PICKUP, Point
-from tripgauge.functions.numeric import constant, flag
+from tripgauge.functions.numeric import constant, flag, null_to_nan
 from tripgauge.operators.summaries import to_records
 
 # A zone's slot is its index in the list of zones, which is sorted by id.
@@ -31,29 +31,31 @@ def zones_from(centres: DataFrame) -> tuple[Zone, ...]:
     return tuple(sorted(Zone(**row) for row in rows))
 
 
-def with_nearest_slot(rows: DataFrame, point: Point, zones: Sequence[Zone], name: str) -> DataFrame:
-    """Add the slot of the nearest zone. Ties and unusable positions get the lowest.
+def with_nearest_slots(rows: DataFrame, zones: Sequence[Zone], **points: Point) -> DataFrame:
+    """Add, under each point's name, its nearest zone's slot. Ties and bad positions get the lowest.
 
-    The centres are literals in one expression, so there is no join. It is written as SQL, which
-    takes one call into the JVM instead of several per zone.
+    The centres are literals in the expression, so there is no join. It is written as SQL, which
+    takes one call into the JVM instead of a dozen per zone.
     """
-    distances = ", ".join(
-        f"pow(_lat - ({zone.latitude!r}D), 2) + pow(_lon - ({zone.longitude!r}D), 2)"
-        for zone in zones
-    )
-    unknown = F.lit(float("nan"))  # All its distances are NaN, which Spark treats as a tie.
-    position = {alias: F.coalesce(axis, unknown) for alias, axis in zip(("_lat", "_lon"), point)}
-    return (
-        rows.withColumns(position)
-        .withColumn(name, F.expr(f"array({distances})"))
-        .withColumn(name, (F.array_position(name, F.array_min(name)) - 1).cast("int"))
-        .drop(*position)
-    )
+
+    def squared(axis: str, centre: float) -> str:
+        return f"(_{axis} - ({centre!r}D)) * (_{axis} - ({centre!r}D))"
+
+    def nearest(point: Point) -> Column:
+        distances = ", ".join(
+            f"{squared(point.latitude, zone.latitude)} + {squared(point.longitude, zone.longitude)}"
+            for zone in zones
+        )
+        return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+
+    # All distances from an unknown position are NaN, which Spark treats as a tie.
+    axes = {f"_{axis}": null_to_nan(axis) for point in points.values() for axis in point}
+    slots = {name: nearest(point) for name, point in points.items()}
+    return rows.withColumns(axes).withColumns(slots).drop(*axes)
 
 
 def with_zone_slots(trips: DataFrame, zones: Sequence[Zone]) -> DataFrame:
-    located = with_nearest_slot(trips, PICKUP, zones, PICKUP_SLOT)
-    return with_nearest_slot(located, DROPOFF, zones, DROPOFF_SLOT)
+    return with_nearest_slots(trips, zones, **{PICKUP_SLOT: PICKUP, DROPOFF_SLOT: DROPOFF})
 
 
 def zone_id_at(zones: Sequence[Zone], slot: str) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripgauge.functions.numeric import all_of, is_finite
+from tripgauge.functions.numeric import nan_to_null, null_to_nan
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -28,13 +28,16 @@ DROPOFF = Point("dropoff_latitude", "dropoff_longitude")
 
 def haversine_km(start: Point, end: Point) -> Column:
     """Great-circle distance."""
-    return F.when(_located(start, end), _arc_km(start, end))
+    from_lat, to_lat, turn = _angles(start, end)
+    across = F.cos(from_lat) * F.cos(to_lat) * _haversine(turn)
+    return nan_to_null(_arc_km(_haversine(to_lat - from_lat) + across))
 
 
 def manhattan_km(start: Point, end: Point) -> Column:
     """Street-grid distance: along the start's meridian, then across at the end's latitude."""
-    corner = Point(end.latitude, start.longitude)
-    return F.when(_located(start, end), _arc_km(start, corner) + _arc_km(corner, end))
+    from_lat, to_lat, turn = _angles(start, end)
+    across = F.pow(F.cos(to_lat), 2) * _haversine(turn)
+    return nan_to_null(_arc_km(_haversine(to_lat - from_lat)) + _arc_km(across))
 
 
 def bearing_deg(start: Point, end: Point) -> Column:
@@ -42,22 +45,22 @@ def bearing_deg(start: Point, end: Point) -> Column:
     from_lat, to_lat, turn = _angles(start, end)
     east = F.sin(turn) * F.cos(to_lat)
     north = F.cos(from_lat) * F.sin(to_lat) - F.sin(from_lat) * F.cos(to_lat) * F.cos(turn)
-    return F.when(_located(start, end), (F.degrees(F.atan2(east, north)) + 360) % 360)
+    return nan_to_null((F.degrees(F.atan2(east, north)) + 360) % 360)
+
 
+def _angles(start: Point, end: Point) -> tuple[Column, Column, Column]:
+    """Both latitudes and the difference in longitude, in radians.
 
-def _located(start: Point, end: Point) -> Column:
-    return all_of(is_finite(name) for name in (*start, *end))
+    A missing coordinate becomes NaN, which carries through every formula without a null check.
+    """
+    from_lat, from_lon, to_lat, to_lon = (F.radians(null_to_nan(name)) for name in (*start, *end))
+    return from_lat, to_lat, to_lon - from_lon
 
 
-def _angles(start: Point, end: Point) -> tuple[Column, Column, Column]:
-    """Both latitudes and the difference in longitude, in radians."""
-    turn = F.radians(end.longitude) - F.radians(start.longitude)
-    return F.radians(start.latitude), F.radians(end.latitude), turn
+def _haversine(angle: Column) -> Column:
+    return F.pow(F.sin(angle / 2), 2)
 
 
-def _arc_km(start: Point, end: Point) -> Column:
-    from_lat, to_lat, turn = _angles(start, end)
-    along = F.pow(F.sin((to_lat - from_lat) / 2), 2)
-    across = F.cos(from_lat) * F.cos(to_lat) * F.pow(F.sin(turn / 2), 2)
-    half_chord = F.sqrt(F.least(F.greatest(along + across, F.lit(0.0)), F.lit(1.0)))
-    return F.asin(half_chord) * (2 * EARTH_RADIUS_KM)
+def _arc_km(haversine: Column) -> Column:
+    at_most_one = -F.greatest(-F.abs(haversine), F.lit(-1.0))  # Unlike least, this keeps NaN.
+    return F.asin(F.sqrt(at_most_one)) * (2 * EARTH_RADIUS_KM)

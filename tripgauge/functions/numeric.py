@@ -6,7 +6,7 @@ import json
 import math
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,10 +19,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
@@ -41,6 +37,10 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def null_to_nan(value: ColumnOrName) -> Column:
+    return F.coalesce(value, F.lit(math.nan))
+
+
 def flag(condition: Column) -> Column:
     """1.0 where the condition holds, 0.0 where it is false or null."""
     return F.when(condition, 1.0).otherwise(0.0)

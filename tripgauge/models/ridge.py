@@ -12,7 +12,7 @@ from itertools import accumulate
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.datasets.splits import BLOCK
@@ -78,7 +78,7 @@ class Ridge(Regressor):
         return cls(params, seed, weights.tolist(), slopes.tolist(), intercept)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        return _predict(features.withColumn("_line", constant(self._line, "array<double>")))
+        return features.withColumn(PREDICTION, _minutes([f"({term!r}D)" for term in self._line]))
 
     def importances(self) -> dict[str, float]:
         return dict(zip(FEATURES, map(abs, self.weights), strict=True))
@@ -95,10 +95,11 @@ def _on_log_scale(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.log1p(LABEL))
 
 
-def _predict(rows: DataFrame) -> DataFrame:
-    """Apply the intercept and slopes in each row's ``_line``."""
-    terms = " + ".join(f"get(_line, {at}) * {name}" for at, name in enumerate(FEATURES, start=1))
-    return rows.withColumn(PREDICTION, F.expr(f"expm1(get(_line, 0) + {terms})")).drop("_line")
+def _minutes(line: Sequence[str]) -> Column:
+    """The prediction for an intercept and slopes that are given as SQL expressions."""
+    intercept, *slopes = line
+    terms = " + ".join(f"{slope} * {name}" for slope, name in zip(slopes, FEATURES, strict=True))
+    return F.expr(f"expm1({intercept} + {terms})")
 
 
 def _errors_by_fold_and_draw(
@@ -108,8 +109,9 @@ def _errors_by_fold_and_draw(
         [[model._line for model in fold] for fold in models], "array<array<array<double>>>"
     )
     per_draw = rows.where(F.col(BLOCK) > 0).select(
-        BLOCK, *_COLUMNS, F.posexplode(F.get(lines, F.col(BLOCK) - 1)).alias("draw", "_line")
+        BLOCK, *_COLUMNS, F.posexplode(F.get(lines, F.col(BLOCK) - 1)).alias("draw", "line")
     )
-    error = F.avg(F.abs(F.col(PREDICTION) - F.col(LABEL))).alias("mae")
-    errors = to_records(_predict(per_draw).groupBy(BLOCK, "draw").agg(error))
+    predicted = _minutes([f"get(line, {index})" for index in range(len(FEATURES) + 1)])
+    error = F.avg(F.abs(predicted - F.col(LABEL))).alias("mae")
+    errors = to_records(per_draw.groupBy(BLOCK, "draw").agg(error))
     return {(item[BLOCK], item["draw"]): item["mae"] for item in errors}

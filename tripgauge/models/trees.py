@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
@@ -28,7 +28,7 @@ from tripgauge.models.search import Folds, Trial, Tuning, best_trial
 from tripgauge.operators.summaries import Record
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import LABEL
-from tripgauge.sources.scratch import cached, shared_folder
+from tripgauge.sources.scratch import checkpoint
 
 STANDARD_FOREST = {"trees": 100, "max_depth": 10, "features_per_node": "sqrt"}
 STANDARD_BOOSTING = {"trees": 100, "max_depth": 3, "learning_rate": 0.1}
@@ -47,7 +47,7 @@ _SHARED_PARAMS = {
 class TreeEnsemble(Regressor):
     """What forests and boosted trees have in common."""
 
-    estimator: ClassVar[type[Estimator]]
+    estimator: ClassVar[Callable[..., Estimator]]
     fitted_type: ClassVar[type[Model]]
     spark_params: ClassVar[Mapping[str, str]]
 
@@ -55,26 +55,25 @@ class TreeEnsemble(Regressor):
 
     @classmethod
     def fit(cls, train: DataFrame, params: Params, seed: int) -> Self:
-        with cached(_in_fixed_layout(train, train.count())) as rows:
-            return cls._grow(rows, params, seed)
+        return cls._grow(_in_fixed_layout(train, train.count()), params, seed)
 
     @classmethod
     def tune(cls, folds: Folds, draws: Sequence[Params], seed: int) -> Tuning:
         """Score every draw on every fold, and refit the best on all rows.
 
-        A fit is a long chain of short jobs, so several run side by side on one cached table.
+        A fit is a long chain of short jobs, so several run side by side on one prepared table.
         """
-        with cached(_in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])) as rows:
+        rows = _in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])
 
-            def fold_error(params: Params, fold: int) -> float:
-                model = cls._grow(rows.where(F.col(BLOCK) < fold), params, seed)
-                scored = model._apply(rows.where(F.col(BLOCK) == fold))
-                return scored.agg(F.avg(F.abs(F.col(PREDICTION) - F.col(LABEL)))).first()[0]
+        def fold_error(params: Params, fold: int) -> float:
+            model = cls._grow(rows.where(F.col(BLOCK) < fold), params, seed)
+            scored = model._apply(rows.where(F.col(BLOCK) == fold))
+            return scored.agg(F.avg(F.abs(F.col(PREDICTION) - F.col(LABEL)))).first()[0]
 
-            fits = [partial(fold_error, params, fold) for params in draws for fold in folds.numbers]
-            errors = iter(run_together(rows.sparkSession, *fits, at_once=folds.parallel_fits))
-            trials = [Trial(params, tuple(next(errors) for _ in folds.numbers)) for params in draws]
-            return Tuning(trials, cls._grow(rows, best_trial(trials).params, seed))
+        fits = [partial(fold_error, params, fold) for params in draws for fold in folds.numbers]
+        errors = iter(run_together(rows.sparkSession, *fits, at_once=folds.parallel_fits))
+        trials = [Trial(params, tuple(next(errors) for _ in folds.numbers)) for params in draws]
+        return Tuning(trials, cls._grow(rows, best_trial(trials).params, seed))
 
     @classmethod
     def _grow(cls, vectors: DataFrame, params: Params, seed: int) -> Self:
@@ -84,7 +83,6 @@ class TreeEnsemble(Regressor):
             cls.spark_params[name]: str(value) if name == "features_per_node" else value
             for name, value in params.items()
         }
-        shared_folder(vectors.sparkSession)  # Boosting checkpoints its residuals there.
         estimator = cls.estimator(
             featuresCol=_VECTOR, labelCol=_LOG_LABEL, predictionCol=PREDICTION, seed=seed, **options
         )
@@ -110,7 +108,9 @@ class TreeEnsemble(Regressor):
 
 class RandomForest(TreeEnsemble):
     model_type = "random_forest"
-    estimator, fitted_type = RandomForestRegressor, RandomForestRegressionModel
+    # Remembering each row's node saves walking every deep tree from its root at each level.
+    estimator = staticmethod(partial(RandomForestRegressor, cacheNodeIds=True))
+    fitted_type = RandomForestRegressionModel
     spark_params = {**_SHARED_PARAMS, "trees": "numTrees"}
 
 
@@ -128,8 +128,10 @@ def _in_fixed_layout(train: DataFrame, row_count: int, keep: Sequence[str] = ())
     """Feature vectors in partitions and an order that depend on the trips alone.
 
     Spark draws each tree's rows by partition and position. Fixing both makes a seed give the same
-    trees on any cluster, from any files, and after a lost partition has been recomputed.
+    trees on any cluster and from any files. The checkpoint spares each of a fit's hundreds of
+    jobs from shipping the whole feature plan to its tasks.
     """
     partitions = max(1, min(8, row_count // 5_000), math.ceil(row_count / 250_000))
     ordered = train.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
-    return _with_vector(ordered).select(*keep, _VECTOR, LABEL, F.log1p(LABEL).alias(_LOG_LABEL))
+    log_minutes = F.log1p(LABEL).alias(_LOG_LABEL)
+    return checkpoint(_with_vector(ordered).select(*keep, _VECTOR, LABEL, log_minutes))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripgauge.operators.histograms import Buckets
 from tripgauge.operators.quantiles import exact_quantiles
-from tripgauge.operators.summaries import attach
 from tripgauge.serving.requests import BATCH_ENDPOINT
 
 # The service's fixed histogram bounds, in seconds.
@@ -20,15 +19,14 @@ def endpoint_latencies(calls: DataFrame) -> DataFrame:
     """Per endpoint: calls, errors and latency in ms. Each percentile is a latency that occurred."""
     timed = calls.withColumn("ms", F.col("latency_s") * 1000)
     fractions = {f"p{percent}_ms": percent / 100 for percent in (50, 90, 95, 99)}
-    totals = timed.groupBy("endpoint").agg(
+    totals = [
         F.count("*").alias("calls"),
         F.count_if(F.col("status_code") != _OK).alias("errors"),
         F.min("ms").alias("min_ms"),
         F.avg("ms").alias("mean_ms"),
         F.max("ms").alias("max_ms"),
-    )
-    percentiles = exact_quantiles(timed, ["endpoint"], "ms", fractions, interpolate=False)
-    return attach(totals, percentiles, ["endpoint"]).select(
+    ]
+    return exact_quantiles(timed, ["endpoint"], "ms", fractions, *totals, interpolate=False).select(
         "endpoint", "calls", "errors", "min_ms", "mean_ms", *fractions, "max_ms"
     )
 

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.numeric import finite_or_null
-from tripgauge.operators.reshape import column_values, one_row_each, stack
+from tripgauge.operators.reshape import finite_values, stack
 from tripgauge.operators.summaries import attach, pin
 
 
@@ -62,18 +61,18 @@ class Buckets:
 
 def equal_width_histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Count each column's finite values in ``bins`` equal bins from its minimum to its maximum."""
-    finite = {name: finite_or_null(name) for name in columns}
-    extents = [
-        {"column_name": F.lit(name), "_low": F.min(value), "_width": F.max(value) - F.min(value)}
-        for name, value in finite.items()
-    ]
-    ranges = pin(one_row_each(rows.groupBy(), extents).where("_low is not null"))
+    values = finite_values(rows, [], columns)
+    ranges = pin(
+        values.groupBy("column_name").agg(
+            F.min("value").alias("_low"), (F.max("value") - F.min("value")).alias("_width")
+        )
+    )
 
     low, width, index = F.col("_low"), F.col("_width"), F.col("bin_index")
     share = F.coalesce(F.try_divide(F.col("value") - low, width), F.lit(0.0))
     bin_of_value = F.least(F.floor(share * bins), F.lit(bins - 1)).cast("int")
     counts = (
-        attach(column_values(rows, [], finite), ranges, ["column_name"])
+        attach(values, ranges, ["column_name"])
         .groupBy("column_name", bin_of_value.alias("bin_index"))
         .count()
     )

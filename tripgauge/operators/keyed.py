@@ -23,7 +23,8 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], sequence: str, name: str)
     """
     firsts = rows.groupBy(*keys).agg(F.min(sequence).alias("_first")).select("_first")
     return (
-        rows.join(firsts, F.col(sequence) == F.col("_first"), "left")
+        rows.repartition(sequence)
+        .join(firsts, F.col(sequence) == F.col("_first"), "left")
         .withColumn(name, F.col("_first").isNull())
         .drop("_first")
     )

@@ -1,77 +1,188 @@
-"""The exact two-sample Kolmogorov-Smirnov distance of many groups from one baseline."""
+"""The exact two-sample Kolmogorov-Smirnov distance of many groups from one baseline.
+
+Between two of a group's values its distribution function is flat while the baseline's only rises,
+so the widest gap lies at one of the group's values or just below it. The baseline is therefore
+merged once with all groups, and never copied per group. Gaps are kept multiplied by the sizes of
+both sides, which makes them whole numbers and the result the same for any partitioning.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgauge.functions.numeric import constant, finite_or_null, is_finite
+from tripgauge.operators.summaries import attach, has_at_most, pin
+
+# The most values of one column that one task is ever given to sort, from either side.
+SORTABLE_VALUES = 1_000_000
+
+_CELLS_PER_DEVIATION = 1024
+_CELL = ["_cell", "_column"]
+
+
+class Outline(NamedTuple):
+    """Roughly how many baseline values a column has, and where. It affects only the speed."""
 
-def ks_distances(observed: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``ks_statistic`` per group and ``column_name``.
+    size: int
+    centre: float
+    spread: float
 
-    Both tables have one row per distinct ``value`` of a ``column_name``, with its ``value_count``.
-    ``observed`` has these per group, along with ``observed_rows`` and ``baseline_rows``, the
-    number of values on each side.
 
-    Between two of a group's values its distribution function is flat while the baseline's only
-    rises, so the widest gap lies at one of the group's values or just below it. The baseline is
-    therefore merged once with all groups, and never copied per group. The merged values are cut
-    into equal slices; each finds its own widest gaps, which are then shifted by the gap that the
-    earlier slices leave. Gaps are scaled by both sizes, which keeps them whole numbers.
+def ks_distances(
+    rows: DataFrame, keys: Sequence[str], baseline: DataFrame, columns: Mapping[str, Outline]
+) -> DataFrame:
+    """``ks_statistic`` per group and ``column_name``, where both tables have finite values.
+
+    Tables that prove small are compared in one task per column. For larger ones, a histogram
+    first rules out most of each column's range, and only the values in the rest are shuffled.
     """
-    sides = observed.withColumn("_observed", F.lit(True)).unionByName(
-        baseline.withColumn("_observed", F.lit(False)), allowMissingColumns=True
-    )
-    sliced = sides.repartitionByRange("column_name", "value").withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    gaps = _widest_gaps_per_slice(sliced, keys)
+    largest = max(outline.size for outline in columns.values())
+    if largest <= SORTABLE_VALUES and has_at_most(rows, SORTABLE_VALUES):
+        return _compare_whole_columns(rows, keys, baseline, list(columns))
+
+    def in_cells(table: DataFrame, *keep: str) -> DataFrame:
+        stacked = table.select(*keep, F.posexplode(F.array(*columns)).alias("_column", "value"))
+        return stacked.where(is_finite("value")).withColumn("_cell", _cell(columns.values()))
+
+    observed, expected = in_cells(rows, *keys), in_cells(baseline)
+    open_cells = pin(_open_cells(observed, expected, keys))
+    widest = _widest_gaps(_values_in(open_cells, observed, expected, keys), keys)
+    name = F.get(F.lit(list(columns)), "_column").alias("column_name")
+    return widest.select(*keys, name, "ks_statistic")
+
+
+def _compare_whole_columns(
+    rows: DataFrame, keys: Sequence[str], baseline: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    def compare(groups: pa.Table, expected: pa.Table) -> pa.Table:
+        base, distances = np.sort(expected["values"].combine_chunks().flatten()), []
+        for listed in groups["values"]:
+            own = np.sort(listed.values)
+            steps = np.arange(len(own) + 1) * len(base)
+            ahead = steps[1:] - base.searchsorted(own, "right") * len(own)
+            behind = base.searchsorted(own, "left") * len(own) - steps[:-1]
+            sizes = len(own) * len(base)
+            distances.append(max(ahead.max(), behind.max()) / sizes if sizes else None)
+        return groups.drop("values").append_column("ks_statistic", pa.array(distances, "double"))
+
+    lists = [F.collect_list(finite_or_null(name)).alias(name) for name in columns]
+    observed = rows.groupBy(*keys).agg(*lists).unpivot(list(keys), None, "column_name", "values")
+    expected = baseline.agg(*lists).unpivot([], None, "column_name", "values")
+    schema = observed.drop("values").withColumn("ks_statistic", F.lit(None).cast("double")).schema
+    paired = observed.groupBy("column_name").cogroup(expected.groupBy("column_name"))
+    return paired.applyInArrow(compare, schema).dropna(subset="ks_statistic")
+
+
+def _cell(outlines: Iterable[Outline]) -> Column:
+    """Cells in value order: fine around the column's centre, and wider the further out."""
+    _, *positions = zip(*outlines)
+    centre, spread = (F.get(constant(each, "array<double>"), "_column") for each in positions)
+    deviations = (F.col("value") - centre) / spread
+    return F.floor(F.signum(deviations) * F.log(1 + F.abs(deviations)) * _CELLS_PER_DEVIATION)
+
+
+def _open_cells(observed: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells in which a group's widest gap may lie, each with the ``_lead`` it starts from.
 
-    earlier = Window.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    lead = _scaled_gap(
-        F.sum(_count_on(observed=True)).over(earlier.partitionBy("column_name", *keys)),
-        F.sum(_count_on(observed=False)).over(earlier.partitionBy("column_name")),
+    The gaps at the cells' edges are exact. A cell stays open if the widest of them could be
+    matched inside it, were all values of one side to come before those of the other.
+    """
+    own_cells = observed.groupBy(*keys, *_CELL).agg(F.count("*").alias("_own"))
+    base_cells = (
+        expected.select(*_CELL, F.lit(1).alias("_base"))
+        .union(own_cells.select(*_CELL, F.col("_own") * 0))
+        .groupBy(*_CELL)
+        .agg(F.sum("_base").alias("_base"))
     )
-    scale = F.col("observed_rows").cast("double") * F.col("baseline_rows")
-    widest = F.try_divide(F.greatest(F.col("_ahead") + lead, F.col("_behind") - lead), scale)
+    test = [*keys, "_column"]
+    both = own_cells.join(_cumulative(base_cells, ["_column"], "_base"), _CELL)
+    cells = _cumulative(both, test, "_own")
+
+    own_before, base_before = F.col("_own_before"), F.col("_base_before")
+    own_after, base_after = own_before + F.col("_own"), base_before + F.col("_base")
+    lead = _gap(own_before, base_before)
+    certain = F.max(F.greatest(F.abs(lead), F.abs(_gap(own_after, base_after))))
+    possible = F.greatest(_gap(own_after, base_before), -_gap(own_before, base_after))
     return (
-        gaps.withColumn("_widest", widest)
-        .where("_observed")
-        .groupBy(*keys, "column_name")
-        .agg(F.max("_widest").alias("ks_statistic"))
+        cells.withColumn("_open", possible >= certain.over(Window.partitionBy(*test)))
+        .where("_open")
+        .select(*keys, *_CELL, "_own_total", "_base_total", lead.alias("_lead"))
     )
 
 
-def _widest_gaps_per_slice(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How far each group gets ``_ahead`` of the baseline and ``_behind`` it within a slice."""
-    count, in_baseline = F.col("value_count"), ~F.col("_observed")
-    so_far = Window.orderBy("value", "_observed").rowsBetween(Window.unboundedPreceding, 0)
-    merged = so_far.partitionBy("_slice", "column_name")
-    last_value = F.max(F.when(in_baseline, F.col("value"))).over(merged)
-    last_count = F.last(F.when(in_baseline, count), ignorenulls=True).over(merged)
-    placed = sliced.withColumns(
-        {
-            "_baseline_up_to": F.sum(_count_on(observed=False)).over(merged),
-            "_baseline_at": F.when(last_value == F.col("value"), last_count).otherwise(0),
-        }
+def _cumulative(cells: DataFrame, series: Sequence[str], count: str) -> DataFrame:
+    whole = Window.partitionBy(*series)
+    before = F.sum(count).over(whole.orderBy("_cell")) - F.col(count)
+    total = F.sum(count).over(whole).cast("double")
+    return cells.withColumns({f"{count}_before": before, f"{count}_total": total})
+
+
+def _values_in(
+    open_cells: DataFrame, observed: DataFrame, expected: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The distinct values of both sides that fall in open cells, with their counts."""
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy(*values.columns).agg(F.count("*").alias("value_count"))
+
+    def if_open(values: DataFrame) -> DataFrame:
+        return attach(values, open_cells, [*keys, *_CELL], "inner")
+
+    # Where the cells are too many to broadcast, repeated values are merged before the shuffle.
+    own = counted(if_open(observed)) if open_cells.isLocal() else if_open(counted(observed))
+    base = counted(attach(expected, open_cells, _CELL, "left_semi"))
+    both = own.unionByName(base, allowMissingColumns=True)
+    return both.withColumn("_is_base", F.isnull("_lead"))
+
+
+def _widest_gaps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge both sides in value order, in slices of equal size however full a cell is.
+
+    Each slice finds its own widest gaps, which are then shifted by what the cell's earlier slices
+    leave. The sliced rows are used once only, so their sampled bounds need no checkpoint.
+    """
+    count, is_base = F.col("value_count"), F.col("_is_base")
+    base_count = F.when(is_base, count).otherwise(0)
+    sliced = values.repartitionByRange("_column", "value").withColumn(
+        "_slice", F.spark_partition_id()
     )
 
-    piece = ["_slice", "column_name", "_observed", *keys]
-    placed = placed.withColumn("_own_up_to", F.sum(count).over(so_far.partitionBy(*piece)))
-    own, baseline = F.col("_own_up_to"), F.col("_baseline_up_to")
-    return placed.groupBy(*piece, "observed_rows", "baseline_rows").agg(
+    so_far = Window.orderBy("value", is_base.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    merged, piece = so_far.partitionBy(*_CELL, "_slice"), [*_CELL, "_slice", "_is_base", *keys]
+    tied = F.max(F.when(is_base, F.col("value"))).over(merged) == F.col("value")
+    last_base_count = F.last(F.when(is_base, count), ignorenulls=True).over(merged)
+    placed = sliced.withColumns(
+        {"_base": F.sum(base_count).over(merged), "_tied": F.when(tied, last_base_count).otherwise(0)}
+    ).withColumn("_own", F.sum(count).over(so_far.partitionBy(*piece)))
+
+    own, base = F.col("_own"), F.col("_base")
+    pieces = placed.groupBy(*piece, "_own_total", "_base_total", "_lead").agg(
         F.sum(count).alias("value_count"),
-        F.max(_scaled_gap(own, baseline)).alias("_ahead"),
-        F.max(-_scaled_gap(own - count, baseline - F.col("_baseline_at"))).alias("_behind"),
+        F.max(_gap(own, base)).alias("_ahead"),
+        F.max(-_gap(own - count, base - F.col("_tied"))).alias("_behind"),
     )
 
+    def in_earlier_slices(amount: Column, *within: str) -> Column:
+        earlier = Window.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier.partitionBy(*_CELL, *within)), F.lit(0))
 
-def _count_on(*, observed: bool) -> Column:
-    return F.when(F.col("_observed") == observed, F.col("value_count")).otherwise(0)
+    carried = _gap(in_earlier_slices(count, "_is_base", *keys), in_earlier_slices(base_count))
+    lead = F.col("_lead") + F.col("_carried")
+    widest = F.greatest(F.col("_ahead") + lead, F.col("_behind") - lead)
+    return (
+        pieces.withColumn("_carried", carried)
+        .where(F.col("_base_total") > 0)
+        .groupBy(*keys, "_column")
+        .agg(F.max(widest / (F.col("_own_total") * F.col("_base_total"))).alias("ks_statistic"))
+    )
 
 
-def _scaled_gap(own: Column, baseline: Column) -> Column:
-    own, baseline = F.coalesce(own, F.lit(0.0)), F.coalesce(baseline, F.lit(0.0))
-    return own * F.col("baseline_rows") - baseline * F.col("observed_rows")
+def _gap(own: Column, base: Column) -> Column:
+    """How far a group is ahead of the baseline after so many values of each."""
+    return own * F.col("_base_total") - base * F.col("_own_total")

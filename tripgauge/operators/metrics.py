@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.numeric import ColumnOrName, finite_or_null
 from tripgauge.operators.quantiles import exact_quantiles
-from tripgauge.operators.reshape import one_row_each
-from tripgauge.operators.summaries import attach
 
 _NEARLY_ZERO = 1e-9
 
@@ -24,16 +22,15 @@ def error_metrics(rows: DataFrame, keys: Sequence[str], actual: str, predicted:
     truth = F.col(actual)
     error = F.abs(truth - F.col(predicted))
     mean_square = F.avg(error * error)
-    means = rows.groupBy(*keys).agg(
+    explained = 1 - F.try_divide(mean_square, F.var_pop(truth))
+    means = [
         F.count("*").alias("row_count"),
         F.avg(error).alias("mae"),
         F.sqrt(mean_square).alias("rmse"),
-        F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mean_square, F.var_pop(truth))).alias(
-            "r2"
-        ),
+        F.when(F.min(truth) < F.max(truth), explained).alias("r2"),
         F.avg(F.when(F.abs(truth) > _NEARLY_ZERO, 100 * error / F.abs(truth))).alias("mape"),
-    )
-    return attach(means, exact_quantiles(rows, keys, error, {"p90_abs_error": 0.9}), keys)
+    ]
+    return exact_quantiles(rows, keys, error, {"p90_abs_error": 0.9}, *means)
 
 
 def describe(
@@ -41,15 +38,10 @@ def describe(
 ) -> DataFrame:
     """Per group: the aggregates ``others``, then the value's mean, deviation and five numbers."""
     quartiles = {f"{prefix}_q{percent}": percent / 100 for percent in (25, 50, 75)}
-    moments = rows.groupBy(*keys).agg(
-        *others,
-        F.avg(value).alias(f"{prefix}_mean"),
-        F.stddev_samp(value).alias(f"{prefix}_std"),
-        F.min(value).alias(f"{prefix}_min"),
-        F.max(value).alias(f"{prefix}_max"),
-    )
-    described = attach(moments, exact_quantiles(rows, keys, value, quartiles), keys)
-    return described.select(*moments.columns[:-1], *quartiles, f"{prefix}_max")
+    moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    named = [aggregate(value).alias(f"{prefix}_{name}") for name, aggregate in moments.items()]
+    described = exact_quantiles(rows, keys, value, quartiles, *others, *named)
+    return described.select(*described.drop(f"{prefix}_max").columns, f"{prefix}_max")
 
 
 def column_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -57,23 +49,15 @@ def column_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     These are ``value_count``, ``mean_value``, ``sample_variance``, ``min_value`` and ``max_value``.
     """
-    finite = rows.select(*keys, *[finite_or_null(name).alias(name) for name in columns])
-    moments = one_row_each(
-        finite.groupBy(*keys),
-        [
-            {
-                "column_name": F.lit(name),
-                "row_count": F.count("*"),
-                "value_count": F.count(name),
-                "mean_value": F.avg(name),
-                "sample_variance": F.var_samp(name),
-                "min_value": F.min(name),
-                "max_value": F.max(name),
-            }
-            for name in columns
-        ],
-    )
-    # Summing can push the mean of a constant column off that constant.
-    return moments.withColumn(
-        "mean_value", F.least(F.greatest("mean_value", "min_value"), "max_value")
+    values = rows.unpivot(list(keys), list(columns), "column_name", "value")
+    value = finite_or_null("value")
+    low, high = F.min(value), F.max(value)
+    return values.groupBy(*keys, "column_name").agg(
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        # Summing could push the mean of a constant column off that constant.
+        F.when(low == high, low).otherwise(F.avg(value)).alias("mean_value"),
+        F.var_samp(value).alias("sample_variance"),
+        low.alias("min_value"),
+        high.alias("max_value"),
     )

@@ -1,24 +1,27 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers every value of a group in one task. Here each pass counts the values
-in ordered cells, keeps the few cells that hold a wanted position, and divides those more finely,
-until each holds a single value. Only counts are shuffled, and a value that fills a third of the
-table is one count like any other. Ordinary data takes one to three passes; none takes over four.
+Spark's ``percentile`` gathers every value of a group in one task. Here that is done only for a
+table that proves small. Otherwise each pass counts the values in ordered cells, keeps the few
+cells that hold a wanted position, and divides those more finely, until each holds a single value.
+Only counts are shuffled, and a value that fills a third of the table is one count like any other.
+Ordinary data takes one to three such passes; none takes over four.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.functions.numeric import ColumnOrName, any_of, as_column
-from tripgauge.operators.summaries import attach, pin
+from tripgauge.operators.summaries import attach, has_at_most, pin
+
+# The most values that one task is ever given to sort.
+SORTABLE_VALUES = 1_000_000
 
 _BANDS_PER_DOUBLING = 64
 _PARTS_PER_CELL = 65_536
-_SORTABLE_ROWS = 500_000
 
 
 def exact_quantiles(
@@ -26,23 +29,39 @@ def exact_quantiles(
     keys: Sequence[str],
     value: ColumnOrName,
     fractions: Mapping[str, float],
-    *,
+    *others: Column,
     interpolate: bool = True,
 ) -> DataFrame:
-    """One row per group with a non-null value, and one column per named fraction.
+    """Per group: the aggregates ``others``, then one column per named fraction.
 
     Among n sorted values counted from 0, fraction p is read at position p * (n - 1), between its
-    two neighbours. Without ``interpolate`` it is the value at position p * n, rounded down.
+    two neighbours. Without ``interpolate`` it is the value at position p * n, rounded down. Null
+    values are ignored; without ``others``, a group that has no further value gets no row.
     """
     size = F.col("_size")
     positions = {
         name: (size - 1) * fraction if interpolate else F.least(F.floor(size * fraction), size - 1)
         for name, fraction in fractions.items()
     }
+
+    def quantiles(value_at: Callable[[Column], Column], share: Callable = as_column) -> list[Column]:
+        return [
+            _between(value_at(F.floor(at)), value_at(F.ceil(at)), share(at % 1)).alias(name)
+            for name, at in positions.items()
+        ]
+
+    rows = rows.withColumn("_value", as_column(value).cast("double"))
+    values = rows.select(*keys, "_value").dropna(subset="_value")
+    if has_at_most(rows, SORTABLE_VALUES):
+        ordered = F.sort_array(F.collect_list("_value")).alias("_sorted")
+        groups = (rows if others else values).groupBy(*keys)
+        gathered = groups.agg(*others, F.count("_value").alias("_size"), ordered)
+        return gathered.select(*gathered.columns[:-2], *quantiles(lambda at: F.get("_sorted", at)))
+
     wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
-    values = rows.select(*keys, as_column(value).cast("double").alias("_value"))
-    cells = _single_value_cells(values.where("_value is not null"), keys, wanted)
-    return cells.groupBy(*keys).agg(*[_value_at(at).alias(name) for name, at in positions.items()])
+    cells = _single_value_cells(values, keys, wanted).groupBy(*keys)
+    found = cells.agg(*quantiles(lambda at: F.max(F.when(_holds(at), F.col("_low"))), F.max))
+    return attach(rows.groupBy(*keys).agg(*others), found, keys) if others else found
 
 
 def _single_value_cells(values: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
@@ -95,7 +114,5 @@ def _holds(position: Column) -> Column:
     return (position - F.col("_before")).between(0, F.col("_rows") - 1)
 
 
-def _value_at(position: Column) -> Column:
-    below = F.max(F.when(_holds(F.floor(position)), F.col("_low")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("_low")))
-    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
+def _between(below: Column, above: Column, share: Column) -> Column:
+    return F.when(below == above, below).otherwise(below + (above - below) * share)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tripgauge.functions.numeric import is_finite
+
 
 def record(fields: Mapping[str, Column]) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
@@ -26,7 +28,7 @@ def one_row_each(groups: GroupedData, records: Sequence[Mapping[str, Column]]) -
     return wide.select("*", F.inline("_records")).drop("_records")
 
 
-def column_values(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """``column_name`` and ``value`` for each of the named values that is not null."""
-    named = rows.select(*keep, *[value.alias(name) for name, value in values.items()])
-    return named.unpivot(list(keep), list(values), "column_name", "value").where("value is not null")
+def finite_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``value`` for every finite value in the given columns."""
+    values = rows.unpivot(list(keep), list(columns), "column_name", "value")
+    return values.where(is_finite("value"))

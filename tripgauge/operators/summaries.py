@@ -38,6 +38,11 @@ def to_records(summary: DataFrame, what: str = "a summary") -> list[Record]:
     return [row.asDict(recursive=True) for row in rows]
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether the table is this small. Reading stops as soon as it turns out larger."""
+    return not rows.select().offset(count).take(1)
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary now, so that later uses do not go back to the rows behind it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgauge.datasets.splits import SPLIT
 from tripgauge.features import imputation, priors, stateless, zones
 from tripgauge.features.clustering import learn_zones
-from tripgauge.features.state import FEATURES, FeatureState, select_finite
+from tripgauge.features.state import FEATURES, FeatureState, zero_filled
 from tripgauge.functions.geo import DROPOFF, PICKUP, bearing_deg, haversine_km
 from tripgauge.operators.summaries import from_records
 from tripgauge.plans.preparation import publish_features
@@ -65,7 +65,7 @@ def condition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip's conditions as numbers, with gaps filled from train and flagged."""
     inputs = Inputs(spark, data_dir)
     columns = imputation.condition_columns(imputation.learn_fill_values(inputs.train))
-    return select_finite(inputs.table("trips_raw"), ["feed_seq"], columns)
+    return inputs.table("trips_raw").select("feed_seq", *zero_filled(columns))
 
 
 def cluster_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +104,4 @@ def speed_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = priors.prior_records(inputs.train, inputs.zones)
     columns = priors.prior_columns(learned, inputs.zones, haversine_km(PICKUP, DROPOFF))
     located = zones.with_zone_slots(inputs.table("trips_raw"), inputs.zones)
-    return select_finite(located, ["feed_seq"], columns)
+    return located.select("feed_seq", *zero_filled(columns))

@@ -110,7 +110,7 @@ def _conditions(table: str, key: str) -> str:
 
 def _prior_features(table: str, key: str) -> str:
     prior = """least(120, greatest(1, coalesce(by_@.speed_kmph, by_zone.speed_kmph,
-        (SELECT speed_kmph FROM priors WHERE prior_level = 'global')))) AS @_speed_prior"""
+        overall.speed_kmph))) AS @_speed_prior"""
     levels = ("zone_hour", "route")
     return f"""(
     SELECT {key}, {each(prior, levels)},
@@ -121,7 +121,8 @@ def _prior_features(table: str, key: str) -> str:
     LEFT JOIN priors by_route ON by_route.pickup_zone = z.pickup_zone
          AND by_route.dropoff_zone = z.dropoff_zone
     LEFT JOIN priors by_zone ON by_zone.pickup_zone = z.pickup_zone
-         AND by_zone.prior_level = 'zone')"""
+         AND by_zone.prior_level = 'zone'
+    JOIN priors overall ON overall.prior_level = 'global')"""
 
 
 FEATURE_STATE = f"{SPLITS}, {_FILLS}, {_PRIORS}"

@@ -17,6 +17,7 @@ from tripgauge.models.registry import DurationModel
 from tripgauge.models.regressor import Params, Regressor
 from tripgauge.models.ridge import STANDARD_RIDGE, Ridge
 from tripgauge.plans.preparation import publish_profile
+from tripgauge.session import tune
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.folders import Folder, Version
 from tripgauge.sources.schemas import LABEL, TABLES
@@ -28,7 +29,7 @@ class Inputs:
     """The inputs of one query. Each derived value is computed once, and only if it is used."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark, self._data = spark, Folder(spark, data_dir)
+        self.spark, self._data = tune(spark), Folder(spark, data_dir)
 
     def path(self, name: str) -> str:
         return (self._data / f"{name}.parquet").path

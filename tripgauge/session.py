@@ -20,6 +20,11 @@ _STARTUP_OPTIONS = {
 }
 
 _SQL_OPTIONS = {
+    # The JVM never compiles a method above 8000 bytes. Left to fuse all features into one, Spark
+    # would run them ten times slower than in separate methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps sketches and lists of the usual number of groups in a hash table instead of sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Lets adaptive execution skip the sorts of a join whose smaller side has small partitions.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,9 +32,13 @@ _SQL_OPTIONS = {
 
 
 def start_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. SQL options set by the cluster are left alone."""
+    """Start a tuned session, or join the running one."""
     builder = SparkSession.builder.appName(name).config(map={**_STARTUP_OPTIONS, **(options or {})})
-    spark = builder.getOrCreate()
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Set the library's SQL options in a running session, except those that are already set."""
     for key, value in _SQL_OPTIONS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -92,8 +92,8 @@ class FeatureSettings:
 class ProfileSettings:
     """What the baseline keeps of each numeric column for distribution tests.
 
-    With ``keep_all_values`` it stores a count per distinct value, which makes the tests exact.
-    Without, they use the sample.
+    With ``keep_all_values`` it stores every train value, which makes the tests exact. Without,
+    they use the sample.
     """
 
     sample_size: int = 2000
