@@ -5,6 +5,10 @@ class TripgaugeError(Exception):
     """Base of every error that the library raises on purpose."""
 
 
+class CheckFailedError(TripgaugeError):
+    """A job ran to its end, and found that a gate or a reproduction fails."""
+
+
 class SettingsError(TripgaugeError):
     """A setting is unknown or has a value that cannot work."""
 

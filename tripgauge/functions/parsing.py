@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripgauge.functions.numeric import finite_or_null
-
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 _DATE_TO_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -22,8 +20,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number in ASCII, with optional sign and exponent."""
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    """A decimal number in ASCII, with optional sign and exponent. Overflow gives infinity."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def whole_number(number: Column) -> Column:

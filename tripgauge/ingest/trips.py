@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField
 
 from tripgauge.functions.clock import date_of, minutes_between
 from tripgauge.functions.geo import DROPOFF, PICKUP, haversine_km
-from tripgauge.functions.numeric import nan_to_null
+from tripgauge.functions.numeric import finite_or_null, nan_to_null
 from tripgauge.functions.parsing import parse_number, parse_plain_time, whole_number
 from tripgauge.operators.keyed import newest_per_key
 from tripgauge.operators.summaries import attach, pin
@@ -16,7 +16,7 @@ from tripgauge.sources.schemas import INPUT_NUMBERS, LABEL, TRIP
 from tripgauge.sources.tables import require_columns
 
 _PARSERS = {
-    "double": parse_number,
+    "double": lambda text: finite_or_null(parse_number(text)),
     "int": lambda text: whole_number(parse_number(text)),
     "timestamp_ntz": parse_plain_time,
 }

@@ -22,7 +22,9 @@ from tripgauge.errors import SchemaError
 from tripgauge.functions.clock import date_of, seconds_between, wall_clock
 from tripgauge.operators.summaries import to_records
 
-_SORTABLE_ROWS = 100_000
+# The most keys that are ever sorted in one place.
+SORTABLE_ROWS = 100_000
+
 _MAX_TIME_PARTS = 65_536
 
 
@@ -68,13 +70,13 @@ class TimeOrder:
 
     def _key_at(self, position: int) -> tuple[datetime, str | None]:
         rows, span = _narrow(self._keys, self._time, self._days, position, self._time_part)
-        if span.rows > _SORTABLE_ROWS:
+        if span.rows > SORTABLE_ROWS:
             tied = _count_spans(rows, self._id, self._id.isNull(), span.before)
             rows, span = _narrow(rows, self._id, tied, position, self._id_part)
         return tuple(rows.orderBy(self._time, self._id).offset(position - span.before).first())
 
     def _time_part(self, span: _Span) -> Column:
-        parts = min(16 * span.rows // _SORTABLE_ROWS, _MAX_TIME_PARTS)
+        parts = min(16 * span.rows // SORTABLE_ROWS, _MAX_TIME_PARTS)
         elapsed = seconds_between(wall_clock(span.low), self._time)
         return F.floor(elapsed / (span.high - span.low).total_seconds() * parts)
 
@@ -95,7 +97,7 @@ def _narrow(
     while True:
         span = spans[bisect_right(spans, position, key=lambda item: item.before) - 1]
         inside = rows.where(_within(column, span))
-        if span.rows <= _SORTABLE_ROWS or span.low == span.high:
+        if span.rows <= SORTABLE_ROWS or span.low == span.high:
             return inside, span
         spans = _count_spans(inside, column, part_of(span), span.before)
 

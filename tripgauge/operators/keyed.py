@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgauge.operators.summaries import attach, local_if_small
+
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` among those with the same keys."""
@@ -18,13 +20,15 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def mark_repeats(rows: DataFrame, keys: Sequence[str], sequence: str, name: str) -> DataFrame:
     """Flag the rows whose keys also occur at a lower value of the unique column ``sequence``.
 
-    Null keys match each other. First rows are looked up by their sequence number rather than by
-    key, which spreads the copies of a hot key evenly over the tasks.
+    Null keys match each other. If few keys repeat, they are broadcast and the rows stay where they
+    are. Otherwise first rows are looked up by their sequence number rather than by key, which
+    spreads the copies of a hot key evenly over the tasks.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(sequence).alias("_first")).select("_first")
-    return (
-        rows.repartition(sequence)
-        .join(firsts, F.col(sequence) == F.col("_first"), "left")
-        .withColumn(name, F.col("_first").isNull())
-        .drop("_first")
-    )
+    position, first = F.col(sequence), F.col("_first")
+    extents = rows.groupBy(*keys).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
+    repeated = local_if_small(extents.where("_rows > 1").drop("_rows"))
+    if repeated is None:
+        joined = rows.join(extents.select(first), position == first, "left")
+        return joined.withColumn(name, first.isNull()).drop("_first")
+    is_later = first.isNotNull() & (position > first)
+    return attach(rows, repeated, keys).withColumn(name, is_later).drop("_first")

@@ -85,7 +85,7 @@ def _divide_open_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str])
         (low < high) & value.between(low, high)
     )
     even_part = F.rint((value - low) / (high - low) * _PARTS_PER_CELL)
-    part = F.when(F.col("_rows") <= _SORTABLE_ROWS, value).otherwise(even_part)
+    part = F.when(F.col("_rows") <= SORTABLE_VALUES, value).otherwise(even_part)
     cell = [*keys, "_band", "_size", "_before"]
     parts = inside.groupBy(*cell, part.alias("_part")).agg(*_cell_extent()).drop("_part")
     return parts.withColumn("_before", F.col("_before") + _rows_before(Window.partitionBy(*cell)))

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tripgauge.errors import TooManyRowsError
 from tripgauge.sources.scratch import checkpoint
 
-# The most rows that are ever collected, and so the most that are ever broadcast on request.
-SMALL_TABLE_ROWS = 100_000
+MAX_COLLECTED_ROWS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 
 Record = dict[str, Any]
 
@@ -32,9 +32,9 @@ def from_records(
 
 def to_records(summary: DataFrame, what: str = "a summary") -> list[Record]:
     """All rows of a table that must be small. A larger one is refused, never cut short."""
-    rows = summary.take(SMALL_TABLE_ROWS + 1)
-    if len(rows) > SMALL_TABLE_ROWS:
-        raise TooManyRowsError(f"{what} has more than {SMALL_TABLE_ROWS} rows")
+    rows = summary.take(MAX_COLLECTED_ROWS + 1)
+    if len(rows) > MAX_COLLECTED_ROWS:
+        raise TooManyRowsError(f"{what} has more than {MAX_COLLECTED_ROWS} rows")
     return [row.asDict(recursive=True) for row in rows]
 
 
@@ -43,16 +43,21 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return not rows.select().offset(count).take(1)
 
 
+def local_if_small(summary: DataFrame) -> DataFrame | None:
+    """The summary as a local table, which ``attach`` broadcasts; None if it has too many rows."""
+    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return summary.sparkSession.createDataFrame(head, summary.schema)
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary now, so that later uses do not go back to the rows behind it.
 
-    One that proves small becomes a local table, which ``attach`` broadcasts. A larger one is
-    checkpointed, and joined by shuffle.
+    One that proves small becomes a local table. A larger one is checkpointed, and joined by shuffle.
     """
-    head = summary.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
-        return checkpoint(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    local = local_if_small(summary)
+    return checkpoint(summary) if local is None else local
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

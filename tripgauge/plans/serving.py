@@ -18,7 +18,9 @@ from tripgauge.serving.requests import accepted_trips, call_errors, check_calls
 from tripgauge.serving.scoring import RESPONSE_COLUMNS, log_entries, score_trips
 from tripgauge.settings import Settings
 from tripgauge.sources.folders import Folder, Version
+from tripgauge.sources.schemas import PREDICTION_WRITES
 from tripgauge.sources.scratch import cached
+from tripgauge.sources.tables import read_table
 from tripgauge.streaming.predictions import scoring_log
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,14 @@ def score_calls(
     return version
 
 
+def read_writes(folder: Folder) -> DataFrame:
+    """New predictions: a plain table of writes, or the log that ``score_calls`` keeps."""
+    scored = scoring_log(folder)
+    if scored.updates():
+        return scored.read().withColumnRenamed("request_seq", "write_seq")
+    return read_table(folder.spark, folder.path, PREDICTION_WRITES)
+
+
 def update_log(
     stored: DataFrame, writes: DataFrame, reports: DataFrame, output: Folder, settings: Settings
 ) -> Version:

@@ -207,6 +207,18 @@ class MonitoringSettings:
     failing_signals_to_retrain: int = 1
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How streams are paced.
+
+    With ``trigger_every``, such as "1 minute", a stream keeps running; without, it stops once it
+    has caught up. ``files_per_trigger`` limits the size of a micro-batch, unless it is 0.
+    """
+
+    trigger_every: str = ""
+    files_per_trigger: int = 0
+
+
 @dataclass(frozen=True)
 class Settings:
     """The one set of settings that all jobs share."""
@@ -222,6 +234,7 @@ class Settings:
     training: TrainingSettings = field(default_factory=TrainingSettings)
     serving: ServingSettings = field(default_factory=ServingSettings)
     monitoring: MonitoringSettings = field(default_factory=MonitoringSettings)
+    streaming: StreamSettings = field(default_factory=StreamSettings)
 
     def updated(self, **changes: Any) -> Settings:
         """A copy with nested changes, as in ``updated(gates={"min_rows": 10000})``."""

@@ -9,6 +9,7 @@ stores cannot do at once.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.errors import MissingInputError
 
+log = logging.getLogger(__name__)
+
 _VERSION_PATTERN = "v" + "[0-9]" * 6
 _CLAIMED, _COMMITTED = "_CLAIMED", "_COMMITTED"
 
@@ -109,6 +112,7 @@ class Folder:
             self._file_system.delete(version._root, True)
             raise
         self._file_system.createNewFile(version._child(_COMMITTED))
+        log.info("published %s", version)
 
     def _version(self, number: int) -> Version:
         return Version(self.spark, (self / f"v{number:06d}").path, number)

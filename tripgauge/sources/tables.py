@@ -59,7 +59,7 @@ def read_table(
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 0
 ) -> DataFrame:
     """The files that arrive in a folder, or a single file, as a stream."""
     try:
@@ -67,7 +67,7 @@ def read_stream(
     except MissingInputError:
         pass  # Nothing has arrived yet.
     reader = spark.readStream.schema(schema)
-    if files_per_trigger is not None:
+    if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if Folder(spark, path).is_file():
         # The file source accepts folders and patterns only.

@@ -37,7 +37,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stream's result so far."""
 
-    def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *sources: DataFrame, every: str = "") -> StreamingQuery:
         """Process what has arrived and stop, or with ``every="1 minute"`` keep running.
 
         Several sources are stacked, with nulls in the columns that one of them lacks.
