@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import shutil
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,9 +106,14 @@ def report(seq: int, request_id: str | None, minutes: float | None, when: dateti
     }
 
 
+def copy_tables(source_dir: str, target_dir: str, *names: str) -> None:
+    for name in names:
+        shutil.copyfile(Path(source_dir, f"{name}.parquet"), Path(target_dir, f"{name}.parquet"))
+
+
 def by_key(rows: DataFrame, key: str, value: str | None = None) -> dict:
     """The rows, or one of their columns, by a key that must be unique."""
-    collected = rows.collect()
+    collected = (rows if value is None else rows.select(key, value)).collect()
     result = {row[key]: row if value is None else row[value] for row in collected}
     assert len(result) == len(collected)
     return result

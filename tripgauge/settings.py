@@ -191,7 +191,7 @@ class ServingSettings:
 
 @dataclass(frozen=True)
 class MonitoringSettings:
-    """When each of the three signals warns or fails, and how many failures call for retraining."""
+    """When the performance and feature signals of a drift report warn or fail."""
 
     mae_ratio_warn: float = 1.15
     mae_ratio_fail: float = 1.30
@@ -199,6 +199,12 @@ class MonitoringSettings:
     mae_fail: float = 8.0
     flagged_columns_warn: int = 1
     flagged_columns_fail: int = 2
+
+
+@dataclass(frozen=True)
+class DecisionSettings:
+    """When the live signal speaks, warns or fails, and how many failures call for retraining."""
+
     use_live_feedback: bool = True
     live_min_rows: int = 50
     live_max_rows: int = 5000
@@ -234,6 +240,7 @@ class Settings:
     training: TrainingSettings = field(default_factory=TrainingSettings)
     serving: ServingSettings = field(default_factory=ServingSettings)
     monitoring: MonitoringSettings = field(default_factory=MonitoringSettings)
+    decision: DecisionSettings = field(default_factory=DecisionSettings)
     streaming: StreamSettings = field(default_factory=StreamSettings)
 
     def updated(self, **changes: Any) -> Settings:

@@ -109,7 +109,7 @@ class LiveError(StreamJob):
             lambda: self.writes.apply(number, writes),
             lambda: self.reports.apply(number, valid),
         )
-        signal = live_error(self.log(after=number), self._settings.monitoring)
+        signal = live_error(self.log(after=number), self._settings.decision)
         self.signals.apply(number, signal.withColumn("micro_batch", F.lit(number).cast("long")))
 
     def log(self, after: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from tripgauge.operators.summaries import Record, attach
 from tripgauge.sources.folders import Folder
 
 _UPDATE = "_update"
-_PARTS_TO_FOLD = 8
+PARTS_TO_FOLD = 8
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -42,9 +42,9 @@ class UpdatedTable:
             return
         parts = self._commit(number - 1)["parts"] if number else []
         folded, updates = [], 1
-        while [part["updates"] for part in parts].count(updates) == _PARTS_TO_FOLD - 1:
-            folded += [parts.pop() for _ in range(_PARTS_TO_FOLD - 1)]
-            updates *= _PARTS_TO_FOLD
+        while [part["updates"] for part in parts].count(updates) == PARTS_TO_FOLD - 1:
+            folded += [parts.pop() for _ in range(PARTS_TO_FOLD - 1)]
+            updates *= PARTS_TO_FOLD
 
         rows = rows.withColumn(_UPDATE, F.lit(number).cast("long"))
         if folded:
