@@ -10,15 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import by_key
+from tests.builders import at, by_key, prediction, report
 from tests.compare import assert_same_rows, run_sql
 from tripgauge.errors import MissingInputError
+from tripgauge.operators.summaries import from_records
 from tripgauge.queries import serving, streams, streams_sql
 from tripgauge.queries.inputs import Inputs
 from tripgauge.queries.serving_sql import MERGE_PREDICTION_LOG
 from tripgauge.queries.shared_sql import VALID_REPORT
 from tripgauge.settings import DEFAULTS
-from tripgauge.sources.schemas import TABLES
+from tripgauge.sources.schemas import FEEDBACK_EVENTS, PREDICTION_LOG, PREDICTION_WRITES, TABLES
 from tripgauge.sources.tables import read_stream
 from tripgauge.streaming import tables
 from tripgauge.streaming.outcomes import FeedbackJoin, LiveError
@@ -114,6 +115,27 @@ def test_the_streamed_log_equals_the_merged_one(spark, run_roughly, folder, awkw
     assert job.signals.read().count() == PIECES
 
 
+def test_the_live_error_falls_back_on_older_outcomes_when_newer_ones_are_cleared(spark, folder):
+    def logged(name: str, error: float, hour: int) -> dict:
+        return prediction(name, actual_duration_min=10 + error, feedback_at_utc=at(hours=hour))
+
+    stored = [logged("old", 1, 1), logged("mid", 2, 2), logged("new", 4, 3), prediction("open")]
+    settings = DEFAULTS.updated(decision={"live_min_rows": 1, "live_max_rows": 2})
+    job = LiveError(folder, from_records(spark, stored, PREDICTION_LOG), settings)
+    steps = [
+        ([], [], (2 + 4) / 2),
+        ([], [report(1, "open", 18.0, at(hours=4))], (4 + 8) / 2),
+        ([prediction("new", when=at(hours=5), write_seq=1)], [], (2 + 8) / 2),
+        ([], [report(2, "mid", 26.0, at(minutes=1))], (1 + 8) / 2),
+    ]
+    for number, (writes, reports, live_mae) in enumerate(steps):
+        rows = from_records(spark, writes, PREDICTION_WRITES).unionByName(
+            from_records(spark, reports, FEEDBACK_EVENTS), allowMissingColumns=True
+        )
+        job.process(rows, number)
+        assert job.result().first().live_mae == live_mae
+
+
 def test_the_log_holds_each_ids_newest_score(spark, run_roughly, folder, inputs, medium_dir, model):
     job = run_roughly(RequestScoring(folder, model, DEFAULTS), medium_dir, "trip_requests")
     at_once = streams.stream_score_requests(spark, medium_dir)

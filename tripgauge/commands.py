@@ -340,6 +340,8 @@ def stream_feedback(run: Context, *, writes: str, feedback: str, output: str) ->
     """Join predictions with the outcomes that are reported for them."""
     job = FeedbackJoin(run.folder(output), run.settings)
     run.run_stream(job, (writes, schemas.PREDICTION_WRITES), (feedback, schemas.FEEDBACK_EVENTS))
+    if job.reports.updates():
+        log.info("%d reports match no write", job.unmatched_reports())
 
 
 @command

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions together, so that one's last tasks leave no cores idle."""
+"""Keep all cores busy."""
 
 from __future__ import annotations
 
@@ -7,14 +7,29 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
-    """The results of the actions, in order. After a failure, those not yet begun are dropped."""
+    """Submit independent Spark actions side by side, and return their results in order.
+
+    After a failure, the actions not yet begun are dropped.
+    """
     pool = ThreadPoolExecutor(max_workers=at_once)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a table that is read by few tasks among all cores, ahead of costly work on each row.
+
+    JSON compresses so well that a small file can hold minutes of parsing. A table that is large
+    enough to occupy the cores by itself is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
-from tripgauge.errors import IncompatibleInputError
+from tripgauge.errors import IncompatibleInputError, TooFewRowsError
 from tripgauge.functions.numeric import constant, finite_or_null
 from tripgauge.operators.metrics import column_moments
 from tripgauge.operators.quantiles import exact_quantiles
@@ -53,6 +53,8 @@ class Baseline:
             lambda: to_records(numeric_moments(train, numeric)),
             lambda: known_categories(train, categorical),
         )
+        if not moments:
+            raise TooFewRowsError("there are no train trips to profile")
         return cls(moments, categories, train.select(*numeric), categorical)
 
     def statistic(self, name: str) -> dict[str, float]:
@@ -188,8 +190,8 @@ def draw_sample(
     enough = size + 12 * math.sqrt(size) + 100
     bounds = {name: enough / count for name, count in value_counts.items()}
     draw = F.shiftrightunsigned(F.xxhash64("trip_id", F.lit(seed)), 11) / 2.0**53
-    trips = train.withColumn("draw", draw).where(F.col("draw") <= max(bounds.values(), default=0))
-    values = finite_values(trips, ["trip_id", "draw"], list(bounds) or NUMERIC_COLUMNS)
+    trips = train.withColumn("draw", draw).where(F.col("draw") <= max(bounds.values()))
+    values = finite_values(trips, ["trip_id", "draw"], list(bounds))
 
     column = Window.partitionBy("column_name")
     return (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tripgauge.concurrency import run_together
 from tripgauge.datasets.splits import SPLIT, SPLITS, TRAIN, period_and_size, split_by_time, split_part
 from tripgauge.drift.baseline import Baseline, draw_sample, numeric_quantiles
-from tripgauge.errors import TooFewRowsError
 from tripgauge.features.clustering import learn_zones
 from tripgauge.features.state import FEATURES, INPUT_COLUMNS, FeatureState
 from tripgauge.features.zones import Zone, zones_from
@@ -86,8 +85,6 @@ def publish_profile(train: DataFrame, output: Folder, settings: Settings) -> Ver
 
 def _measure_and_sample(train: DataFrame, version: Version, settings: Settings) -> Baseline:
     baseline, size = Baseline.measure(train), settings.profile.sample_size
-    if not baseline.moments:
-        raise TooFewRowsError("there are no train trips to profile")
     drawn = draw_sample(train, baseline.statistic("value_count"), size, settings.seed)
     sample = version.write_table(SAMPLE, drawn)
     return baseline if settings.profile.keep_all_values else baseline.with_sample(sample, size)

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tripgauge.concurrency import run_together
+from tripgauge.concurrency import run_together, spread
 from tripgauge.errors import TripgaugeError
 from tripgauge.models.registry import DurationModel
 from tripgauge.operators.summaries import to_records
@@ -36,7 +36,7 @@ def score_calls(
 
     The responses are committed first: callers are not denied their answers by a broken log.
     """
-    with cached(check_calls(calls, settings)) as checked:
+    with cached(check_calls(spread(calls), settings)) as checked:
         scored = score_trips(accepted_trips(checked), model, settings.serving)
         with output.publish() as version:
             run_together(

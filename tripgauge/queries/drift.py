@@ -10,12 +10,13 @@ from tripgauge.drift import baseline as profile
 from tripgauge.drift.baseline import Baseline
 from tripgauge.drift.checks import category_checks, numeric_checks
 from tripgauge.ingest.admission import BATCH
-from tripgauge.operators.summaries import from_records
+from tripgauge.ingest.rules import is_kept
+from tripgauge.operators.summaries import from_records, pin
 from tripgauge.plans.monitoring import delivery_windows, publish_checks
 from tripgauge.queries.inputs import Inputs
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import CATEGORY_COLUMNS, INPUT_NUMBERS, NUMERIC_COLUMNS
-from tripgauge.sources.scratch import new_scratch_folder
+from tripgauge.sources.scratch import cached, new_scratch_folder
 
 _PROFILE_SCHEMA = (
     "column_name string, value_count long, null_rate double, mean_value double, std_value double, "
@@ -84,3 +85,13 @@ def compare_batches_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     baseline, output = Baseline.measure(inputs.train), new_scratch_folder(spark)
     verdicts = publish_checks(windows, baseline, output, DEFAULTS)
     return verdicts.withColumnRenamed("row_count", "batch_rows")
+
+
+def batch_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind each delivery's verdict: its kept trips against train, per number."""
+    inputs = Inputs(spark, data_dir)
+    kept = delivery_windows(inputs.table("trips_raw"), DEFAULTS).where(is_kept())
+    baseline = Baseline.measure(inputs.train, categorical=())
+    with cached(kept.select(*BATCH, *NUMERIC_COLUMNS)) as values:
+        checks = numeric_checks(values, BATCH, baseline, DEFAULTS.drift)
+        return pin(checks.drop("row_count", "baseline_rows"))

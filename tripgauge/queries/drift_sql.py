@@ -114,9 +114,14 @@ CATEGORICAL_DRIFT = f"""
 WITH {SPLITS}, {category_checks("trips_raw", "batch_id")} SELECT * FROM category_checks
 """
 
+_KEPT = f"{JUDGED_PER_BATCH}, kept AS (SELECT * FROM judged WHERE quarantine_reason IS NULL)"
+
+BATCH_NUMERIC_DRIFT = f"""
+WITH {SPLITS}, {_KEPT}, {_numeric_checks("kept", "batch_id")} SELECT * FROM numeric_checks
+"""
+
 COMPARE_BATCHES_TO_BASELINE = f"""
-WITH {SPLITS}, {JUDGED_PER_BATCH}, kept AS (SELECT * FROM judged WHERE quarantine_reason IS NULL),
-{_numeric_checks("kept", "batch_id")}, {category_checks("kept", "batch_id")},
+WITH {SPLITS}, {_KEPT}, {_numeric_checks("kept", "batch_id")}, {category_checks("kept", "batch_id")},
 due AS (
     SELECT batch_id, count(*) - count(quarantine_reason) AS batch_rows,
            unnest((SELECT list(column_name) FROM train_moments)

@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgauge.concurrency import spread
 from tripgauge.models.regressor import PREDICTION
 from tripgauge.plans.serving import MERGED_LOG, RESPONSES, score_calls, update_log
 from tripgauge.queries.inputs import Inputs
-from tripgauge.serving.feedback import ACTUAL, answer_reports
+from tripgauge.serving.feedback import ACTUAL, answer_reports, unusable_reports
 from tripgauge.serving.requests import accepted_trips, call_errors, check_calls
 from tripgauge.serving.scoring import as_answered
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.scratch import new_scratch_folder
 
 
+def _checked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_calls(spread(Inputs(spark, data_dir).table("trip_requests")), DEFAULTS)
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error in every prediction call, with the trip and the field that it concerns."""
-    checked = check_calls(Inputs(spark, data_dir).table("trip_requests"), DEFAULTS)
+    checked = _checked_calls(spark, data_dir)
     return call_errors(checked).select("request_seq", "trip_index", "field", "error")
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row, with defaults and its own id, for each trip of the faultless calls."""
-    checked = check_calls(Inputs(spark, data_dir).table("trip_requests"), DEFAULTS)
+    checked = _checked_calls(spark, data_dir)
     return accepted_trips(checked).drop("received_at_utc")
 
 
@@ -61,3 +66,13 @@ def feedback_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tables = map(inputs.table, ("feedback_events", "prediction_log", "prediction_writes"))
     return answer_reports(*tables, DEFAULTS.serving)
+
+
+def unusable_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported outcomes that are invalid, or whose id no prediction has ever had."""
+    inputs = Inputs(spark, data_dir)
+    logged, written = (
+        inputs.table(name).select("request_id") for name in ("prediction_log", "prediction_writes")
+    )
+    known = logged.union(written).distinct()
+    return unusable_reports(inputs.table("feedback_events"), known, DEFAULTS.serving)

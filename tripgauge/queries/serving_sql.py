@@ -43,3 +43,10 @@ FROM reports r LEFT JOIN predictions p
 QUALIFY 1 = row_number() OVER (
     PARTITION BY feedback_seq ORDER BY write_seq IS NULL, predicted_at_utc DESC, write_seq DESC)
 """
+
+UNUSABLE_FEEDBACK = f"""
+SELECT DISTINCT *, CASE WHEN {VALID_REPORT} THEN 'unknown' ELSE 'invalid' END AS problem
+FROM feedback_events
+WHERE problem = 'invalid' OR request_id NOT IN (
+    SELECT request_id FROM prediction_log UNION SELECT request_id FROM prediction_writes)
+"""

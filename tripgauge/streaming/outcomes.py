@@ -6,14 +6,16 @@ Both take two sources, the writes and the reports, in either order.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
-from tripgauge.functions.clock import date_of
+from tripgauge.functions.clock import date_of, wall_clock
 from tripgauge.models.regressor import PREDICTION
 from tripgauge.monitoring.signals import live_error
+from tripgauge.operators.summaries import attach, pin
 from tripgauge.serving.feedback import (
     REPORT_ORDER,
     WRITE_ORDER,
@@ -26,7 +28,7 @@ from tripgauge.settings import Settings
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import FEEDBACK_EVENTS, PREDICTION_WRITES
 from tripgauge.streaming.job import StreamJob
-from tripgauge.streaming.tables import RowFilter, UpdatedTable
+from tripgauge.streaming.tables import RowFilter, UpdatedTable, all_rows
 
 
 def _writes_and_reports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,16 +111,42 @@ class LiveError(StreamJob):
             lambda: self.writes.apply(number, writes),
             lambda: self.reports.apply(number, valid),
         )
-        signal = live_error(self.log(after=number), self._settings.decision)
-        self.signals.apply(number, signal.withColumn("micro_batch", F.lit(number).cast("long")))
-
-    def log(self, after: int | None = None) -> DataFrame:
+        signal = self._signal(number).withColumn("micro_batch", F.lit(number).cast("long"))
+        self.signals.apply(number, signal)
+
+    def _signal(self, number: int) -> DataFrame:
+        """The signal, and as ``full_since`` the time of its oldest outcome once it has enough.
+
+        Only ids with an outcome since the previous signal's oldest can enter the next, so just
+        those are merged. The whole log is merged when cleared outcomes leave too few of them.
+        """
+        limits = self._settings.decision
+        full = F.count("feedback_at_utc") == limits.live_max_rows
+        full_since = F.when(full, F.min("feedback_at_utc")).alias("full_since")
+        since = self._signal_of(number - 1).first().full_since if number else None
+        if since is not None:
+            signal = pin(live_error(self._labelled_since(since, number), limits, full_since))
+            if signal.first().full_since is not None:
+                return signal
+        return live_error(self.log(after=number), limits, full_since)
+
+    def _labelled_since(self, since: datetime, number: int) -> DataFrame:
+        recent = F.col("feedback_at_utc") >= wall_clock(since)
+        # An id's newest report is recent if any is, so this filter may run before the parts merge.
+        reported = self.reports.read(after=number, only=lambda rows: rows.where(recent))
+        stored = self._stored_log.where(recent)
+        ids = pin(reported.select("request_id").union(stored.select("request_id")).distinct())
+        return self.log(number, lambda rows: attach(rows, ids, ids.columns, "left_semi")).where(recent)
+
+    def _signal_of(self, number: int) -> DataFrame:
+        return self.signals.read(after=number).where(F.col("micro_batch") == number)
+
+    def log(self, after: int | None = None, only: RowFilter = all_rows) -> DataFrame:
         """The merged prediction log, as of the given or the last finished micro-batch."""
         after = self.signals.updates() - 1 if after is None else after
-        changes = self.writes.read(after=after), self.reports.read(after=after)
-        return merge_log(self._stored_log, *changes, self._settings.serving)
+        changes = (table.read(after=after, only=only) for table in (self.writes, self.reports))
+        return merge_log(only(self._stored_log), *changes, self._settings.serving)
 
     def result(self) -> DataFrame:
         """The newest signal. ``signals`` holds one for every micro-batch."""
-        last = self.signals.updates() - 1
-        return self.signals.read(after=last).where(F.col("micro_batch") == last).drop("micro_batch")
+        return self._signal_of(self.signals.updates() - 1).drop("full_since", "micro_batch")

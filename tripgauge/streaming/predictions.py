@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.concurrency import run_together
+from tripgauge.concurrency import run_together, spread
 from tripgauge.models.registry import DurationModel
 from tripgauge.operators.summaries import attach
 from tripgauge.serving.feedback import WRITE_ORDER
@@ -35,7 +35,7 @@ class RequestScoring(StreamJob):
         self.rejected = UpdatedTable(output / "rejected")
 
     def process(self, rows: DataFrame, number: int) -> None:
-        with cached(check_calls(rows, self._settings)) as checked:
+        with cached(check_calls(spread(rows), self._settings)) as checked:
             scored = score_trips(accepted_trips(checked), self._model, self._settings.serving)
             run_together(
                 rows.sparkSession,

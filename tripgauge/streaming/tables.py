@@ -21,6 +21,10 @@ PARTS_TO_FOLD = 8
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+def all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class UpdatedTable:
     """A table changed by updates numbered from 0.
@@ -58,15 +62,13 @@ class UpdatedTable:
         """How many updates have been made, which is also the number of the next."""
         return len(self.folder.matching("commit-*.json"))
 
-    def read(self, *, after: int | None = None, only: RowFilter | None = None) -> DataFrame:
+    def read(self, *, after: int | None = None, only: RowFilter = all_rows) -> DataFrame:
         """The table after the given or the newest update.
 
         ``only`` picks rows before the parts are merged. It must keep all rows of a key or none.
         """
         commit = self._commit(self.updates() - 1 if after is None else after)
-        rows = self._scan(commit["parts"], StructType.fromJson(commit["schema"]))
-        if only is not None:
-            rows = only(rows)
+        rows = only(self._scan(commit["parts"], StructType.fromJson(commit["schema"])))
         return (self._newest(rows) if len(commit["parts"]) > 1 else rows).drop(_UPDATE)
 
     def _commit(self, number: int) -> Record:
