@@ -11,7 +11,7 @@ from tripgauge.ingest.quality import estimate_uniqueness
 from tripgauge.ingest.reasons import audit_rules
 from tripgauge.ingest.rules import REASON, judge_trips
 from tripgauge.plans import ingestion
-from tripgauge.plans.ingestion import admit_batches, read_admitted, validate_feed
+from tripgauge.plans.ingestion import FeedRefusedError, admit_batches, read_admitted, validate_feed
 from tripgauge.queries.ingestion import approx_batch_uniqueness
 from tripgauge.settings import DEFAULTS
 
@@ -80,12 +80,13 @@ def test_gates_apply_in_order_and_at_their_limits(spark):
 
 
 def test_validation_publishes_both_tables_and_reports_or_nothing(spark, folder):
-    assert validate_feed(feed(spark, []), folder, RELAXED).outcome == "too_few_rows"
+    with pytest.raises(FeedRefusedError, match="too_few_rows"):
+        validate_feed(feed(spark, []), folder, RELAXED)
     with pytest.raises(MissingInputError):
         folder.published()
 
     sound = [trip(passenger_count=NAN), *[trip()] * 10]
-    version = validate_feed(feed(spark, [*sound, trip(0)]), folder, RELAXED).published
+    version = validate_feed(feed(spark, [*sound, trip(0)]), folder, RELAXED)
     validated, quarantine = map(version.read_table, (ingestion.VALIDATED, ingestion.QUARANTINE))
     assert (len(validated.columns), len(quarantine.columns)) == (19, 21)
     assert validated.agg(F.count("*"), F.count("passenger_count")).first() == (11, 10)
@@ -93,8 +94,10 @@ def test_validation_publishes_both_tables_and_reports_or_nothing(spark, folder):
     assert version.read_json("validation_report.json")["summary"]["missing_passengers"] == 1
     assert "| uniqueness_ratio | 1 |" in version.read_text("quality_report.md")
 
-    refused = validate_feed(feed(spark, [*sound, trip(wind_kph=INF)]), folder, RELAXED)
-    assert (refused.outcome, refused.published, folder.published()) == ("schema", None, version)
+    with pytest.raises(FeedRefusedError, match="schema gate.*in_range on wind_kph"):
+        validate_feed(feed(spark, [*sound, trip(wind_kph=INF)]), folder, RELAXED)
+    assert folder.published() == version
+    assert len(folder.matching("*")) == 1
 
 
 def test_rerunning_a_batch_replaces_it_and_leaves_the_others(spark, folder):

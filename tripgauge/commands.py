@@ -94,10 +94,7 @@ class Context:
 @command
 def validate(run: Context, *, trips: str, output: str) -> None:
     """Validate a raw feed as a whole, and publish it if it passes the gates."""
-    raw = run.table(trips, schemas.TRIPS_RAW)
-    result = ingestion.validate_feed(raw, run.folder(output), run.settings)
-    if result.published is None:
-        raise CheckFailedError(f"the {result.outcome} gate failed; nothing was published")
+    ingestion.validate_feed(run.table(trips, schemas.TRIPS_RAW), run.folder(output), run.settings)
 
 
 @command

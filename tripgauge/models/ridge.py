@@ -6,19 +6,19 @@ therefore serves every penalty and every fold, and a second pass scores them all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.datasets.splits import BLOCK
 from tripgauge.errors import SettingsError
 from tripgauge.features.state import FEATURES
-from tripgauge.functions.numeric import constant
 from tripgauge.models.regressor import PREDICTION, Params, Regressor
 from tripgauge.models.search import Folds, Trial, Tuning, best_trial
 from tripgauge.operators.covariance import CoMoments, co_moments, co_moments_by_block
@@ -55,9 +55,9 @@ class Ridge(Regressor):
         blocks = co_moments_by_block(_on_log_scale(folds.rows), _COLUMNS, F.col(BLOCK))
         *fit_sets, everything = accumulate(blocks[number] for number in sorted(blocks))
         models = [[cls._solve(fit_set, params, seed) for params in draws] for fit_set in fit_sets]
-        errors = _errors_by_fold_and_draw(folds.rows, models)
+        sums = _error_sums(folds.rows, models)
         trials = [
-            Trial(params, tuple(errors[fold, draw] for fold in folds.numbers))
+            Trial(params, tuple(sums[fold, draw] / folds.sizes[fold] for fold in folds.numbers))
             for draw, params in enumerate(draws)
         ]
         return Tuning(trials, cls._solve(everything, best_trial(trials).params, seed))
@@ -78,7 +78,8 @@ class Ridge(Regressor):
         return cls(params, seed, weights.tolist(), slopes.tolist(), intercept)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        return features.withColumn(PREDICTION, _minutes([f"({term!r}D)" for term in self._line]))
+        terms = [f"({slope!r}D) * {name}" for slope, name in zip(self.slopes, FEATURES, strict=True)]
+        return features.withColumn(PREDICTION, F.expm1(self.intercept + F.expr(" + ".join(terms))))
 
     def importances(self) -> dict[str, float]:
         return dict(zip(FEATURES, map(abs, self.weights), strict=True))
@@ -86,32 +87,29 @@ class Ridge(Regressor):
     def save_fit(self, folder: Folder) -> Record:
         return {"weights": self.weights, "slopes": self.slopes, "intercept": self.intercept}
 
-    @property
-    def _line(self) -> list[float]:
-        return [self.intercept, *self.slopes]
-
 
 def _on_log_scale(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.log1p(LABEL))
 
 
-def _minutes(line: Sequence[str]) -> Column:
-    """The prediction for an intercept and slopes that are given as SQL expressions."""
-    intercept, *slopes = line
-    terms = " + ".join(f"{slope} * {name}" for slope, name in zip(slopes, FEATURES, strict=True))
-    return F.expr(f"expm1({intercept} + {terms})")
-
-
-def _errors_by_fold_and_draw(
-    rows: DataFrame, models: Sequence[Sequence[Ridge]]
-) -> dict[tuple[int, int], float]:
-    lines = constant(
-        [[model._line for model in fold] for fold in models], "array<array<array<double>>>"
-    )
-    per_draw = rows.where(F.col(BLOCK) > 0).select(
-        BLOCK, *_COLUMNS, F.posexplode(F.get(lines, F.col(BLOCK) - 1)).alias("draw", "line")
-    )
-    predicted = _minutes([f"get(line, {index})" for index in range(len(FEATURES) + 1)])
-    error = F.avg(F.abs(predicted - F.col(LABEL))).alias("mae")
-    errors = to_records(per_draw.groupBy(BLOCK, "draw").agg(error))
-    return {(item[BLOCK], item["draw"]): item["mae"] for item in errors}
+def _error_sums(rows: DataFrame, models: Sequence[Sequence[Ridge]]) -> dict[tuple[int, int], float]:
+    """Summed absolute error per fold and draw, given each fold's model for each draw."""
+    slopes = np.array([[model.slopes for model in fold] for fold in models])
+    intercepts = np.array([[[model.intercept] for model in fold] for fold in models])
+
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(slopes.shape[:2])
+        for batch in batches:
+            blocks, *features, minutes = (column.to_numpy() for column in batch.columns)
+            matrix = np.stack(features)
+            for index in np.unique(blocks) - 1:
+                scored = blocks == index + 1
+                predicted = np.expm1(slopes[index] @ matrix[:, scored] + intercepts[index])
+                totals[index] += np.abs(predicted - minutes[scored]).sum(axis=1)
+        index, draw = np.indices(totals.shape).reshape(2, -1)
+        yield pa.record_batch({"fold": index + 1, "draw": draw, "error": totals.ravel()})
+
+    scored_rows = rows.where(F.col(BLOCK) > 0).select(BLOCK, *_COLUMNS)
+    per_task = scored_rows.mapInArrow(score_partition, "fold long, draw long, error double")
+    sums = to_records(per_task.groupBy("fold", "draw").agg(F.sum("error").alias("error")))
+    return {(item["fold"], item["draw"]): item["error"] for item in sums}

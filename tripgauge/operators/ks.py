@@ -23,6 +23,7 @@ from tripgauge.operators.summaries import attach, has_at_most, pin
 SORTABLE_VALUES = 1_000_000
 
 _CELLS_PER_DEVIATION = 1024
+_OUTERMOST_CELL = 8192
 _CELL = ["_cell", "_column"]
 
 
@@ -51,7 +52,7 @@ def ks_distances(
         return stacked.where(is_finite("value")).withColumn("_cell", _cell(columns.values()))
 
     observed, expected = in_cells(rows, *keys), in_cells(baseline)
-    open_cells = pin(_open_cells(observed, expected, keys))
+    open_cells = pin(_open_cells(observed, _count_all_cells(expected, len(columns)), keys))
     widest = _widest_gaps(_values_in(open_cells, observed, expected, keys), keys)
     name = F.get(F.lit(list(columns)), "_column").alias("column_name")
     return widest.select(*keys, name, "ks_statistic")
@@ -84,22 +85,25 @@ def _cell(outlines: Iterable[Outline]) -> Column:
     _, *positions = zip(*outlines)
     centre, spread = (F.get(constant(each, "array<double>"), "_column") for each in positions)
     deviations = (F.col("value") - centre) / spread
-    return F.floor(F.signum(deviations) * F.log(1 + F.abs(deviations)) * _CELLS_PER_DEVIATION)
+    steps_out = F.floor(F.log(1 + F.abs(deviations)) * _CELLS_PER_DEVIATION)
+    return (F.signum(deviations) * F.least(steps_out, F.lit(_OUTERMOST_CELL))).cast("int")
 
 
-def _open_cells(observed: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count_all_cells(expected: DataFrame, columns: int) -> DataFrame:
+    """The baseline's ``_base`` count in every cell of every column, empty cells included."""
+    cells = expected.sparkSession.range(-_OUTERMOST_CELL, _OUTERMOST_CELL + 1, numPartitions=1)
+    zeros = cells.select(F.col("id").cast("int"), F.explode(F.lit(list(range(columns)))), F.lit(0))
+    ones = expected.select(*_CELL, F.lit(1).alias("_base"))
+    return ones.union(zeros).groupBy(*_CELL).agg(F.sum("_base").alias("_base"))
+
+
+def _open_cells(observed: DataFrame, base_cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells in which a group's widest gap may lie, each with the ``_lead`` it starts from.
 
     The gaps at the cells' edges are exact. A cell stays open if the widest of them could be
     matched inside it, were all values of one side to come before those of the other.
     """
     own_cells = observed.groupBy(*keys, *_CELL).agg(F.count("*").alias("_own"))
-    base_cells = (
-        expected.select(*_CELL, F.lit(1).alias("_base"))
-        .union(own_cells.select(*_CELL, F.col("_own") * 0))
-        .groupBy(*_CELL)
-        .agg(F.sum("_base").alias("_base"))
-    )
     test = [*keys, "_column"]
     both = own_cells.join(_cumulative(base_cells, ["_column"], "_base"), _CELL)
     cells = _cumulative(both, test, "_own")

@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers every value of a group in one task. Here that is
 table that proves small. Otherwise each pass counts the values in ordered cells, keeps the few
 cells that hold a wanted position, and divides those more finely, until each holds a single value.
 Only counts are shuffled, and a value that fills a third of the table is one count like any other.
-Ordinary data takes one to three such passes; none takes over four.
+Ordinary data takes one to three such passes, and no doubles take more than five.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tripgauge.operators.summaries import attach, has_at_most, pin
 SORTABLE_VALUES = 1_000_000
 
 _BANDS_PER_DOUBLING = 64
-_PARTS_PER_CELL = 65_536
+_PARTS_PER_CELL = 4096
 
 
 def exact_quantiles(

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripgauge.errors import TooManyRowsError
 from tripgauge.sources.scratch import checkpoint
 
 MAX_COLLECTED_ROWS = 100_000
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 Record = dict[str, Any]
 
@@ -44,11 +45,15 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
 
 
 def local_if_small(summary: DataFrame) -> DataFrame | None:
-    """The summary as a local table, which ``attach`` broadcasts; None if it has too many rows."""
+    """The summary as a local table, which ``attach`` broadcasts; None if it is too large."""
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    fields = [
+        StructField(item.name, item.dataType, nullable=column.null_count > 0)
+        for item, column in zip(summary.schema, head.columns, strict=True)
+    ]
+    return summary.sparkSession.createDataFrame(head, StructType(fields))
 
 
 def pin(summary: DataFrame) -> DataFrame:
@@ -63,13 +68,17 @@ def pin(summary: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the other columns of its group's summary. Null keys match each other.
 
-    Without keys the summary is a single row, and is read by scalar subqueries.
+    Without keys the summary is a single row, and is read by a scalar subquery.
     """
     if not keys:
-        return rows.withColumns({name: summary.select(name).scalar() for name in summary.columns})
+        only_row = summary.select(F.struct("*")).scalar()
+        return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
     aliases = {key: f"_summary_{key}" for key in keys}
     side = summary.withColumnsRenamed(aliases)
     if summary.isLocal():
         side = F.broadcast(side)
-    same_group = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    same_group = [
+        F.equal_null(key, alias) if summary.schema[key].nullable else F.col(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
     return rows.join(side, same_group, how).drop(*aliases.values())

@@ -19,7 +19,7 @@ from tripgauge.serving.scoring import RESPONSE_COLUMNS, log_entries, score_trips
 from tripgauge.settings import Settings
 from tripgauge.sources.folders import Folder, Version
 from tripgauge.sources.schemas import PREDICTION_WRITES
-from tripgauge.sources.scratch import cached
+from tripgauge.sources.scratch import staged
 from tripgauge.sources.tables import read_table
 from tripgauge.streaming.predictions import scoring_log
 
@@ -36,7 +36,7 @@ def score_calls(
 
     The responses are committed first: callers are not denied their answers by a broken log.
     """
-    with cached(check_calls(spread(calls), settings)) as checked:
+    with staged(check_calls(spread(calls), settings)) as checked:
         scored = score_trips(accepted_trips(checked), model, settings.serving)
         with output.publish() as version:
             run_together(

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.concurrency import run_together
 from tripgauge.datasets import inspection, splits
 from tripgauge.datasets.splits import SPLIT, SPLITS
 from tripgauge.errors import TooFewRowsError
 from tripgauge.features.state import FEATURES
-from tripgauge.ingest.rules import judge_trips, quarantined_trips, validated_trips
 from tripgauge.operators.fingerprints import fingerprints
 from tripgauge.operators.histograms import equal_width_histograms
+from tripgauge.plans.ingestion import QUARANTINE, VALIDATED, write_judged
 from tripgauge.plans.preparation import SPLIT_TRIPS, publish_splits
 from tripgauge.queries.inputs import Inputs
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import LABEL, NUMERIC_COLUMNS
-from tripgauge.sources.scratch import cached, new_scratch_folder
+from tripgauge.sources.scratch import new_scratch_folder
 
 
 def split_trips_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +60,11 @@ def dataset_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's validated, quarantined and split tables; rows, columns and bytes of each."""
     inputs, folder = Inputs(spark, data_dir), new_scratch_folder(spark)
-    with cached(judge_trips(inputs.table("trips_raw"), DEFAULTS.domain)) as judged:
-        validated, _ = run_together(
-            spark,
-            partial(folder.write_table, "validated", validated_trips(judged)),
-            partial(folder.write_table, "quarantined", quarantined_trips(judged)),
-        )
+    validated, _ = write_judged(inputs.table("trips_raw"), folder, DEFAULTS.domain)
     split = splits.split_by_time(validated, DEFAULTS.split)
-    run_together(spark, *[partial(folder.write_table, name, split.part(name)) for name in SPLITS])
-    derived = {name: (folder / name).path for name in ("validated", "quarantined", *SPLITS)}
+    folder.write_tables({name: split.part(name) for name in SPLITS})
+    tables = {"validated": VALIDATED, "quarantined": QUARANTINE} | {name: name for name in SPLITS}
+    derived = {stage: (folder / table).path for stage, table in tables.items()}
     return inspection.table_volumes(spark, {"raw": inputs.path("trips_raw"), **derived})
 
 

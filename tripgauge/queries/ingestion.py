@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.ingest import quality, reasons
@@ -14,13 +16,22 @@ from tripgauge.ingest.trips import (
     parse_text_delivery,
     with_daily_weather,
 )
-from tripgauge.plans.ingestion import OUTCOMES, QUARANTINE, VALIDATED, admit_batches, validate_feed
+from tripgauge.plans.ingestion import (
+    OUTCOMES,
+    QUARANTINE,
+    VALIDATED,
+    FeedRefusedError,
+    admit_batches,
+    validate_feed,
+)
 from tripgauge.queries.inputs import Inputs
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import LABEL, TRIP
 from tripgauge.sources.scratch import new_scratch_folder
 from tripgauge.sources.tables import read_as_stored, require_schema
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("trips_raw")
@@ -33,8 +44,10 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish the feed; every row with its quarantine reason, null if it is kept."""
     raw = _raw(spark, data_dir)
-    version = validate_feed(raw, new_scratch_folder(spark), DEFAULTS).published
-    if version is None:
+    try:
+        version = validate_feed(raw, new_scratch_folder(spark), DEFAULTS)
+    except FeedRefusedError as refusal:
+        log.error("nothing was published, as %s", refusal)
         judged = judge_trips(raw, DEFAULTS.domain)
     else:
         kept, rejected = version.read_table(VALIDATED), version.read_table(QUARANTINE)

@@ -11,14 +11,15 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgauge.concurrency import run_together
 from tripgauge.errors import MissingInputError
 
 log = logging.getLogger(__name__)
@@ -86,6 +87,11 @@ class Folder:
         rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """``write_table`` for several tables, side by side."""
+        writes = [partial(self.write_table, name, rows) for name, rows in tables.items()]
+        return run_together(self.spark, *writes)
+
     def versions(self) -> Iterator[Version]:
         """The committed versions in this folder, newest first."""
         for number in reversed(self._version_numbers()):
@@ -114,6 +120,15 @@ class Folder:
         self._file_system.createNewFile(version._child(_COMMITTED))
         log.info("published %s", version)
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """A new folder inside this one, which is removed when the block ends."""
+        made = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._root, True)
+
     def _version(self, number: int) -> Version:
         return Version(self.spark, (self / f"v{number:06d}").path, number)
 

@@ -41,9 +41,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows as a Parquet table in the shared folder for the length of a block.
+
+    This is for whole feeds, which need not fit on the executors and are then read by column.
+    """
+    with shared_folder(rows.sparkSession).temporary() as folder:
+        yield folder.write_table("rows", rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep narrow or few rows on the executors during a block. Lost parts are recomputed."""
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
