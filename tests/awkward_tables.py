@@ -77,7 +77,8 @@ def _text_lines() -> list[dict]:
     numbers = ["1.", ".5", ".", "-0", "1e999", "1e-999", "0x10", "1d", "1_0", "١", "2\n", "\t2"]
     numbers += ["2147483647", "2147483648", "-2147483648", "2.0", "2.5", "Infinity", "   ", "1 2"]
     times = ["2025-02-29 00:00:00", "2024-02-29T23:59:59.999999", "2025-01-01 24:00:00", "2025"]
-    times += ["2025-01-01 00:00:60", "2025-1-1 0:0:0", "2025-01-01 00:00:00Z", "2025-03-09 02:30:00"]
+    times += ["2025-01-01 00:00:60", "2025-1-1 0:0:0", "2025-01-01 00:00:00Z"]
+    times += ["2025-03-09 02:30:00", "  2025-01-01T00:00:00.5 "]
     times += ["2025-01-01 00:00:00.1234567", "2025-01-01 00:00:00.", "2025-01-01 00:00"]
     return [
         *({"vendor_id": text, "wind_kph": text} for text in numbers),
@@ -113,7 +114,7 @@ def awkward_calls() -> list[dict]:
     batches = [
         *unreadable,
         *({"trips": [sound] * size} for size in (0, 1, 2, 500, 501)),
-        *({"trips": value} for value in (None, sound, json.dumps([sound]), [sound, None], [[sound]])),
+        *({"trips": value} for value in (None, sound, f"[{text}]", [sound, None], [[sound]])),
         {"trips": [sound, request_trip(wind_kph=-1), {}]},
         {"trips": [sound], "note": None},
         f'{{"trips": [{{}}], "trips": [{text}]}}',
@@ -124,10 +125,10 @@ def awkward_calls() -> list[dict]:
 def _logged_predictions() -> list[dict]:
     objects = ['{"traffic_index": "0.5", "wind_kph": 3}', '{"wind_kph": 3', '{"wind_kph": 3} x', ""]
     objects += ['[{"wind_kph": 3}]', '{"WIND_KPH": 3, "is_night": null, "hour_sin": [0]}', "null"]
-    outcome = {"actual_duration_min": 10.0}
+    outcome, ties = {"actual_duration_min": 10.0}, (0.125, 0.375, 2.675, 1.005, 8.345)
     return [
         *(prediction(f"json-{n}", features_json=text) for n, text in enumerate(objects)),
-        *(prediction(f"tie-{x}", x, distance_km=x / 10) for x in (0.125, 0.375, 2.675, 1.005, 8.345)),
+        *(prediction(f"tie-{x}", x, distance_km=x / 10) for x in ties),
         *(prediction(f"same-{x}", x, model_version="flat", **outcome) for x in (10.0, 12.0, 70.0)),
         prediction("zero", model_version="zero", actual_duration_min=0.0),
         prediction("skipped-hour", 45.0, pickup_datetime=datetime(2025, 3, 9, 1, 45)),
@@ -150,9 +151,10 @@ def _reports() -> list[dict]:
 
 def _http_calls() -> list[dict]:
     base = {"called_at_utc": at(), "http_method": "POST", "status_code": 200}
+    instant_batch = {**base, "endpoint": "/predict/batch", "latency_s": 0.0}
     return [
         *({**base, "endpoint": "", "latency_s": edge} for edge in (0.0, 0.005, 5.0, 5.000001)),
-        *({**base, "endpoint": "/predict/batch", "latency_s": 0.0, "trip_count": n} for n in (0, 999)),
+        *({**instant_batch, "trip_count": n} for n in (0, 999)),
     ]
 
 

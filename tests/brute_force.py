@@ -30,7 +30,8 @@ _LABELS = {
     "weather_condition": ["Clear", "Cloudy", "Rain", "Snow", "Fog"],
 }
 _WEATHER = ["weather_condition", "temperature_c", "precipitation_mm", "wind_kph"]
-_OPTIONAL = {"vendor_id": 1, "store_and_fwd_flag": "N", **dict.fromkeys(["passenger_count", *_WEATHER])}
+_OPTIONAL = {"vendor_id": 1, "store_and_fwd_flag": "N", "passenger_count": None}
+_OPTIONAL |= dict.fromkeys(_WEATHER)
 _KEYS = ["pickup_datetime", *_RANGES, *_LABELS]
 
 
@@ -90,7 +91,8 @@ def _typed(key: str, value):
 
 
 def ks_distance(first, second) -> float | None:
-    first, second = (np.sort(x[np.isfinite(x)]) for x in (np.array(first, float), np.array(second, float)))
+    sides = np.array(first, float), np.array(second, float)
+    first, second = (np.sort(side[np.isfinite(side)]) for side in sides)
     if not (len(first) and len(second)):
         return None
     points = np.concatenate([first, second])

@@ -74,7 +74,8 @@ def request_trip(without: Iterable[str] = (), **changes) -> dict:
 def call(body, endpoint: str = "/predict", **changes) -> dict:
     """A call whose body is given as JSON text, or as a value to be written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"request_id": "r", "received_at_utc": NOON, "endpoint": endpoint, "body": text, **changes}
+    usual = {"request_id": "r", "received_at_utc": NOON, "endpoint": endpoint, "body": text}
+    return usual | changes
 
 
 def calls(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:

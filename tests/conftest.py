@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tripgauge.operators import cuts, ks, quantiles, summaries
+from tests.running import as_if_large
 from tripgauge.queries.inputs import Inputs
 from tripgauge.session import start_session
 from tripgauge.sources.folders import Folder
@@ -18,7 +18,11 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # On tiny tables, describing plans and compiling them anew per session take most time.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = start_session("tripgauge tests", options)
@@ -63,21 +67,9 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def large_table_routes(spark, monkeypatch):
-    """Make a few rows count as many: nothing is broadcast, coalesced or sorted in one task."""
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
-    monkeypatch.setattr(ks, "SORTABLE_VALUES", 0)
-    monkeypatch.setattr(cuts, "SORTABLE_ROWS", 5)
-    monkeypatch.setattr(summaries, "MAX_BROADCAST_ROWS", 0)
-    options = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
-    for key in options:
-        spark.conf.unset(key)
+def large_table_routes(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

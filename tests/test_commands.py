@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.builders import QUICK_TRAINING, at, report
 from tripgauge.cli import main
+from tripgauge.commands import COMMANDS
+from tripgauge.concurrency import run_together
 from tripgauge.operators.summaries import from_records
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import FEEDBACK_EVENTS
 from tripgauge.streaming.tables import UpdatedTable
 
 CHANGES = "--writes in/prediction_writes --feedback in/feedback_events"
+STREAMS = [
+    ("stream-validate", "--trips in/trips_raw --baseline out/baseline", "outcomes"),
+    ("stream-drift", "--trips in/trips_raw --baseline out/baseline", "shifts"),
+    ("stream-score", "--requests in/trip_requests --registry out/models", "log"),
+    ("stream-upsert", "--writes in/prediction_writes", "predictions"),
+    ("stream-served", "--writes in/prediction_writes", "totals"),
+    ("stream-feedback", CHANGES, "joined"),
+    ("stream-live-error", f"{CHANGES} --prediction-log in/prediction_log", "signals"),
+    ("stream-rate", "--calls in/http_calls", "windows"),
+    ("stream-latency", "--calls in/http_calls", "windows"),
+    ("stream-errors", "--prediction-log in/prediction_log", "windows"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -93,26 +109,14 @@ def test_retraining_registers_the_next_version(run, work, trained):
     assert (work / "models").published().number == 2
 
 
-@pytest.mark.parametrize(
-    ("name", "options", "table"),
-    [
-        ("stream-validate", "--trips in/trips_raw --baseline out/baseline", "outcomes"),
-        ("stream-drift", "--trips in/trips_raw --baseline out/baseline", "shifts"),
-        ("stream-score", "--requests in/trip_requests --registry out/models", "log"),
-        ("stream-upsert", "--writes in/prediction_writes", "predictions"),
-        ("stream-served", "--writes in/prediction_writes", "totals"),
-        ("stream-feedback", CHANGES, "joined"),
-        ("stream-live-error", f"{CHANGES} --prediction-log in/prediction_log", "signals"),
-        ("stream-rate", "--calls in/http_calls", "windows"),
-        ("stream-latency", "--calls in/http_calls", "windows"),
-        ("stream-errors", "--prediction-log in/prediction_log", "windows"),
-    ],
-)
-def test_a_stream_catches_up_once(run, work, trained, name, options, table):
-    assert [run(name, options, f"--output out/{name}") for _ in range(2)] == [0, 0]
-    stored = UpdatedTable(work / name / table)
-    assert stored.updates() == 1
-    assert not stored.read().isEmpty()
+def test_every_stream_catches_up_once(spark, run, work, trained):
+    def run_twice(name: str, options: str, table: str) -> None:
+        assert [run(name, options, f"--output out/{name}") for _ in range(2)] == [0, 0], name
+        stored = UpdatedTable.open(work / name / table)
+        assert (stored.updates(), stored.read().isEmpty()) == (1, False), name
+
+    assert {name for name, *_ in STREAMS} == {name for name in COMMANDS if "stream" in name}
+    run_together(spark, *[partial(run_twice, *stream) for stream in STREAMS])
 
 
 def test_queries_run_by_name(run, small_dir, capsys):

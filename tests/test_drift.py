@@ -23,7 +23,8 @@ def test_known_interventions_get_the_expected_verdicts(inputs, baseline):
     case, luck = F.col("case"), F.pmod(F.xxhash64("trip_id"), F.lit(100))
 
     def altered(column: str, in_case: str, percent: int, value):
-        return {column: F.when((case == in_case) & (luck < percent), value).otherwise(F.col(column))}
+        chosen = (case == in_case) & (luck < percent)
+        return {column: F.when(chosen, value).otherwise(F.col(column))}
 
     traffic_sd = baseline.statistic("std_value")["traffic_index"]
     push = F.when(case == "busier", 1.5).when(case == "jammed", 2.5).otherwise(0) * traffic_sd

@@ -38,7 +38,8 @@ def evaluate(spark, expression, values, data_type="double") -> list:
 def test_distances_in_degrees_of_arc(spark, coordinates, direct, grid, bearing):
     trips = feed(spark, [trip(**dict(zip(COORDINATES, coordinates)))])
     row = trips.select([f(PICKUP, DROPOFF) for f in (haversine_km, manhattan_km, bearing_deg)])
-    assert tuple(row.first()) == pytest.approx((direct * ONE_DEGREE_KM, grid * ONE_DEGREE_KM, bearing))
+    expected = (direct * ONE_DEGREE_KM, grid * ONE_DEGREE_KM, bearing)
+    assert tuple(row.first()) == pytest.approx(expected)
 
 
 def test_opposite_points_are_half_the_globe_apart(spark):
@@ -90,7 +91,8 @@ def test_chi2_tail_keeps_its_precision_far_out(spark, degrees):
 
 
 def test_chi2_tail_at_tabulated_points(spark):
-    tails = [chi2_tail(F.lit(x), F.lit(k)) for x, k in ((3.841459, 1), (11.070498, 5), (18.307038, 10))]
+    five_percent_points = {1: 3.841459, 5: 11.070498, 10: 18.307038}
+    tails = [chi2_tail(F.lit(x), F.lit(degrees)) for degrees, x in five_percent_points.items()]
     assert tuple(spark.range(1).select(tails).first()) == pytest.approx((0.05,) * 3, abs=1e-7)
 
 

@@ -115,6 +115,13 @@ def test_rerunning_a_batch_replaces_it_and_leaves_the_others(spark, folder):
     assert by_key(reports, "batch_id", "drift_status") == {1: "skipped", 2: "skipped"}
 
 
+def test_a_trip_that_two_batches_kept_is_trained_on_once(spark, folder):
+    rows = [trip(batch_id=batch, trip_id=f"t{n + batch}") for batch in (1, 2) for n in range(10)]
+    admit_batches(feed(spark, rows), None, folder, RELAXED)
+    batches = by_key(ingestion.admitted_trips(folder), "trip_id", "batch_id")
+    assert batches == {f"t{n}": 1 for n in range(1, 11)} | {"t11": 2}
+
+
 @pytest.mark.parametrize(("block", "outcome"), [(True, "drift"), (False, "admitted")])
 def test_an_unfamiliar_batch_fails_the_drift_gate(spark, folder, baseline, block, outcome):
     settings = RELAXED.updated(gates={"block_on_drift": block})

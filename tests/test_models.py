@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import PlainRidge, archive_features
 from tests.builders import QUICK, by_key
+from tests.running import run_side_by_side
 from tripgauge.datasets.splits import BLOCK
 from tripgauge.errors import SettingsError
 from tripgauge.features.state import FEATURES
@@ -32,6 +34,18 @@ def train(table):
     return table[table["split_name"] == "train"]
 
 
+@pytest.fixture(scope="module")
+def tree_results(spark, small_dir, medium_dir):
+    return run_side_by_side(
+        {
+            "forest": partial(models.random_forest_model, spark, medium_dir),
+            "boosting": partial(models.boosted_trees_model, spark, medium_dir),
+            "importance": partial(models.tree_feature_importance, spark, small_dir),
+            "search": partial(models.tree_random_search, spark, small_dir),
+        }
+    )
+
+
 def test_ridge_equals_plain_least_squares(spark, medium_dir, table, train):
     found = by_key(models.ridge_model(spark, medium_dir), "trip_id", PREDICTION)
     expected = dict(zip(table["trip_id"], PlainRidge(train).predict(table)))
@@ -84,17 +98,17 @@ def test_a_model_is_the_same_after_saving_and_from_another_layout(inputs, kind,
     assert predictions(shuffled) == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("query", [models.random_forest_model, models.boosted_trees_model])
-def test_trees_beat_the_median_on_held_out_trips(spark, medium_dir, table, train, query):
-    rows = query(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("family", ["forest", "boosting"])
+def test_trees_beat_the_median_on_held_out_trips(tree_results, table, train, family):
+    rows = tree_results[family].result().to_pandas()
     assert sorted(rows["trip_id"]) == sorted(table["trip_id"][len(train) :])
     assert (rows[PREDICTION] > 0).all()
     median_error = (rows[LABEL] - train[LABEL].median()).abs().mean()
     assert (rows[LABEL] - rows[PREDICTION]).abs().mean() < 0.45 * median_error
 
 
-def test_the_forest_leans_on_distance(spark, small_dir):
-    ranked = models.tree_feature_importance(spark, small_dir).orderBy("importance_rank").toPandas()
+def test_the_forest_leans_on_distance(tree_results):
+    ranked = tree_results["importance"].result().sort_by("importance_rank").to_pandas()
     by_distance = ranked["feature"].str.contains("_km$|^expected_duration")
     assert len(ranked) == ranked["feature"].nunique() == 20
     assert ranked["importance"].is_monotonic_decreasing
@@ -112,8 +126,8 @@ def test_a_fold_is_fitted_without_its_future(inputs):
     assert after[2] > 5 * before[2]
 
 
-def test_the_tree_search_refits_the_best_of_each_family(spark, small_dir):
-    draws = models.tree_random_search(spark, small_dir).toPandas()
+def test_the_tree_search_refits_the_best_of_each_family(tree_results):
+    draws = tree_results["search"].result().to_pandas()
     assert draws.groupby("model_type").size().to_dict() == {"random_forest": 8, "boosted_trees": 20}
     assert draws["settings"].map(tuple).is_unique
     np.testing.assert_allclose(draws["cv_mae"], draws["fold_maes"].map(np.mean))

@@ -82,6 +82,13 @@ def test_a_cache_is_released_by_the_block_that_made_it(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_a_staged_table_lies_in_the_shared_folder_until_its_block_ends(spark):
+    shared = scratch.shared_folder(spark)
+    with scratch.staged(spark.range(3)) as rows:
+        assert (rows.count(), len(shared.matching("temporary-*"))) == (3, 1)
+    assert not shared.matching("temporary-*")
+
+
 def test_settings_change_only_what_is_named():
     changed = DEFAULTS.updated_from_toml("gates.max_quarantine_rate = 1\ndomain.vendors = [7]")
     assert (changed.gates.max_quarantine_rate, changed.domain.vendors) == (1.0, (7,))

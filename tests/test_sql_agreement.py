@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.running import as_if_large, run_side_by_side
 from tripgauge.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -19,6 +22,7 @@ STATEMENTS = {
 # One query for each way of using an operator that works differently on large tables.
 SIZE_DEPENDENT = [
     "attach_daily_weather",
+    "batch_numeric_drift",
     "batch_timeliness",
     "build_baseline_profile",
     "compare_batches_to_baseline",
@@ -36,11 +40,28 @@ SIZE_DEPENDENT = [
 ]
 
 
+def run_selected(request, test, spark, data_dir) -> dict[str, Future]:
+    """Run the queries that this session has selected for the test."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.obj is test]
+    return run_side_by_side({name: partial(QUERIES[name], spark, data_dir) for name in names})
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    return run_selected(request, test_query_agrees_with_sql, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def large_results(request, spark, awkward_dir):
+    with as_if_large(spark):
+        return run_selected(request, test_route_for_large_tables_agrees, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_sql(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+def test_query_agrees_with_sql(results, awkward_dir, name):
+    assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], awkward_dir))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_query_agrees_with_sql_as_on_large_tables(spark, awkward_dir, large_table_routes, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+def test_route_for_large_tables_agrees(large_results, awkward_dir, name):
+    assert_same_rows(large_results[name].result(), run_sql(STATEMENTS[name], awkward_dir))

@@ -163,5 +163,5 @@ def test_folding_parts_keeps_the_table_and_its_history(spark, folder, monkeypatc
     for after in (2, 6):
         rows = [(key, number) for number in range(after + 1) for key in range(number, number + 3)]
         expected = dict(rows).items() if keys else rows
-        assert sorted(table.read(after=after).collect()) == sorted(expected)
+        assert sorted(UpdatedTable.open(folder).read(after=after).collect()) == sorted(expected)
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3

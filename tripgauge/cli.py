@@ -27,11 +27,13 @@ _OPTION_READERS = {float: float, int | None: int, datetime | None: datetime.from
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     name, changes = options.pop("command"), options.pop("settings") + options.pop("set")
+    spark_options = dict(pair.partition("=")[::2] for pair in options.pop("spark"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         settings = reduce(Settings.updated_from_toml, changes, DEFAULTS)
-        COMMANDS[name](Context(start_session(f"tripgauge {name}"), settings), **options)
+        spark = start_session(f"tripgauge {name}", spark_options)
+        COMMANDS[name](Context(spark, settings), **options)
     except TripgaugeError as error:
         log.error("%s", error)
         return 1 if isinstance(error, CheckFailedError) else 2
@@ -43,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     many = {"action": "append", "default": []}
     shared.add_argument("--settings", type=_file_text, metavar="FILE", help="TOML settings", **many)
     shared.add_argument("--set", metavar="KEY=VALUE", help="one setting, after the files", **many)
+    shared.add_argument("--spark", metavar="KEY=VALUE", help="one option of the session", **many)
 
     parser = argparse.ArgumentParser(prog="tripgauge")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -53,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         for option in inspect.signature(function, eval_str=True).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
-                command.add_argument("--" + option.name.replace("_", "-"), **_option_details(option))
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, **_option_details(option))
     return parser
 
 

@@ -77,7 +77,7 @@ class Context:
         require_columns(trips, [SPLIT], path)
         return trips
 
-    def model(self, registry: str, number: int | None, holidays: str | None = None) -> DurationModel:
+    def model(self, registry: str, number: int | None, holidays: str | None) -> DurationModel:
         """A registered model, with a newer calendar than the one it was saved with if given."""
         model = DurationModel.load(self.newest(registry, number))
         if holidays is None:
@@ -116,10 +116,10 @@ def admit(run: Context, *, trips: str, output: str, baseline: str | None = None)
 def split(run: Context, *, trips: str, output: str, admitted: bool = False) -> None:
     """Cut validated trips into train, val and test by pickup time.
 
-    With --admitted, TRIPS is the output of admit, and all its admitted batches are read.
+    With --admitted, TRIPS is the output of admit, and each admitted trip is read once.
     """
     if admitted:
-        validated = ingestion.read_admitted(run.folder(trips), ingestion.VALIDATED)
+        validated = ingestion.admitted_trips(run.folder(trips))
     else:
         validated = run.validated(trips, ingestion.VALIDATED)
     preparation.publish_splits(validated, run.folder(output), run.settings)
@@ -247,13 +247,14 @@ def drift(
     since: datetime | None = None,
     until: datetime | None = None,
     model_version: int | None = None,
+    holidays: str | None = None,
 ) -> None:
     """Publish a report of performance and feature drift.
 
     Each delivery of the raw feed TRIPS is compared with the test split; without a feed, the test
     split is compared with val. SINCE and UNTIL limit the current trips by pickup time.
     """
-    model, saved = run.model(registry, model_version), Baseline.load(run.newest(baseline))
+    saved = run.model(registry, model_version, holidays), Baseline.load(run.newest(baseline))
     labelled = run.splits(splits)
     if trips:
         windows = monitoring.delivery_windows(run.table(trips, schemas.TRIPS_RAW), run.settings)
@@ -261,14 +262,16 @@ def drift(
         windows = monitoring.single_window(split_part(labelled, TEST))
     reference = split_part(labelled, reference_split or (TEST if trips else VAL))
     current = monitoring.in_period(windows, since, until)
-    monitoring.publish_drift_report(current, reference, model, saved, run.folder(output), run.settings)
+    monitoring.publish_drift_report(current, reference, *saved, run.folder(output), run.settings)
 
 
 @command
 def decide(run: Context, *, report: str, output: str, prediction_log: str | None = None) -> None:
     """Publish the verdict, observe or retrain, for each window of the newest drift report."""
     log_path = prediction_log and run.locate(prediction_log, serving.MERGED_LOG)
-    version = monitoring.publish_decision(run.newest(report), log_path, run.folder(output), run.settings)
+    version = monitoring.publish_decision(
+        run.newest(report), log_path, run.folder(output), run.settings
+    )
     for tally in to_records(version.read_table(monitoring.DECISIONS).groupBy("decision").count()):
         log.info("%(decision)s: %(count)d windows", tally)
 
@@ -278,7 +281,8 @@ def rebuild(
     run: Context, *, trips: str, holidays: str, output: str, prediction_log: str | None = None
 ) -> None:
     """Run all stages from a raw feed to the verdict, skipping those that are up to date."""
-    summary = Rebuild(Sources(trips, holidays, prediction_log), run.folder(output), run.settings).run()
+    log_path = prediction_log and run.locate(prediction_log, serving.MERGED_LOG)
+    summary = Rebuild(Sources(trips, holidays, log_path), run.folder(output), run.settings).run()
     if not summary["gates_passed"]:
         raise CheckFailedError("the feed failed a gate, so no later stage was run")
     log.info("%(best_model)s, test error %(best_test_mae).3f min: %(decision)s", summary)

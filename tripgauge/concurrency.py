@@ -30,6 +30,6 @@ def spread(scan: DataFrame) -> DataFrame:
     enough to occupy the cores by itself is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)

@@ -6,6 +6,7 @@ at the same moment may fall on both sides of a cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,20 +33,22 @@ _SHARE_TOLERANCE = 0.02
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """Trips labelled with their ``split_name``, and the number in each split.
+    """Trips labelled with their ``split_name``, and each split's size and condition.
 
-    The label is a comparison with two cut points, so no trip has been sorted or shuffled.
+    A condition compares with the two cut points. No trip has been sorted or shuffled, and the
+    filter of a single split is pushed down to the scan.
     """
 
     trips: DataFrame
     sizes: dict[str, int]
+    conditions: dict[str, Column]
 
     def part(self, name: str) -> DataFrame:
-        return split_part(self.trips, name)
+        return self.trips.where(self.conditions[name]).drop(SPLIT)
 
     def held_out(self) -> DataFrame:
         """The val and test trips, with their label."""
-        return self.trips.where(F.col(SPLIT) != TRAIN)
+        return self.trips.where(~self.conditions[TRAIN])
 
     def require_all_parts(self) -> TimeSplit:
         if empty := [name for name, size in self.sizes.items() if size <= 0]:
@@ -54,6 +57,7 @@ class TimeSplit:
 
 
 def split_part(labelled: DataFrame, name: str) -> DataFrame:
+    """One split of a stored table, of which only that split's folder is then read."""
     return labelled.where(F.col(SPLIT) == name).drop(SPLIT)
 
 
@@ -69,7 +73,8 @@ def split_by_time(trips: DataFrame, settings: SplitSettings) -> TimeSplit:
     sizes = split_sizes(order.row_count, settings)
     in_train, before_test = order.first_rows(sizes[TRAIN], sizes[TRAIN] + sizes[VAL])
     label = F.when(in_train, TRAIN).when(before_test, VAL).otherwise(TEST)
-    return TimeSplit(trips.withColumn(SPLIT, label), sizes)
+    conditions = {TRAIN: in_train, VAL: ~in_train & before_test, TEST: ~before_test}
+    return TimeSplit(trips.withColumn(SPLIT, label), sizes, conditions)
 
 
 def fold_block_sizes(train_rows: int, folds: int) -> list[int]:
@@ -154,7 +159,7 @@ def leakage_between(labelled: DataFrame, names: tuple[str, ...]) -> DataFrame:
         .agg(*[F.bool_or(member[name]).alias(name) for name in names])
     )
 
-    def per_pair(rows: DataFrame, counted: str, condition) -> DataFrame:
+    def per_pair(rows: DataFrame, counted: str, condition: Callable) -> DataFrame:
         records = [
             {
                 "earlier_set": F.lit(earlier),

@@ -25,7 +25,7 @@ _PARSERS = {
 def parse_text_delivery(lines: DataFrame) -> DataFrame:
     """Give an all-text delivery the feed's types. Other columns pass through.
 
-    What cannot be read becomes null, and ``unparsed_fields`` counts such fields that were not blank.
+    What cannot be read becomes null, and counts in ``unparsed_fields`` unless it was blank.
     """
     require_columns(lines, TRIP.names, "the text delivery")
     typed = [item for item in TRIP if item.dataType.simpleString() in _PARSERS]
@@ -55,7 +55,7 @@ def measure_trips(trips: DataFrame) -> DataFrame:
 
 
 def first_deliveries(trips: DataFrame) -> DataFrame:
-    """The first delivered row of each ``trip_id``, with its number of ``copies`` and ``batches``."""
+    """The first row of each ``trip_id``, with its number of ``copies`` and ``batches``."""
 
     def first(*names: str) -> list[Column]:
         return [F.min_by(name, "feed_seq").alias(name) for name in names]

@@ -1,4 +1,4 @@
-"""Numbered model versions. Each holds a regressor together with the state that it was trained on."""
+"""Numbered model versions. Each holds a regressor and the state that it was trained on."""
 
 from __future__ import annotations
 

@@ -78,8 +78,9 @@ class Ridge(Regressor):
         return cls(params, seed, weights.tolist(), slopes.tolist(), intercept)
 
     def predict(self, features: DataFrame) -> DataFrame:
-        terms = [f"({slope!r}D) * {name}" for slope, name in zip(self.slopes, FEATURES, strict=True)]
-        return features.withColumn(PREDICTION, F.expm1(self.intercept + F.expr(" + ".join(terms))))
+        pairs = zip(self.slopes, FEATURES, strict=True)
+        weighted_sum = F.expr(" + ".join(f"({slope!r}D) * {name}" for slope, name in pairs))
+        return features.withColumn(PREDICTION, F.expm1(weighted_sum + self.intercept))
 
     def importances(self) -> dict[str, float]:
         return dict(zip(FEATURES, map(abs, self.weights), strict=True))

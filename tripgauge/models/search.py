@@ -67,5 +67,6 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 def draw_settings(search: Search, seed: int) -> list[Params]:
     """Different combinations from the grid, in its order; all of them if there are few."""
     combinations = list(itertools.product(*search.grid.values()))
-    drawn = random.Random(seed).sample(range(len(combinations)), min(search.draws, len(combinations)))
+    count = min(search.draws, len(combinations))
+    drawn = random.Random(seed).sample(range(len(combinations)), count)
     return [dict(zip(search.grid, combinations[index], strict=True)) for index in sorted(drawn)]

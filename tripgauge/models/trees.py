@@ -34,6 +34,8 @@ STANDARD_FOREST = {"trees": 100, "max_depth": 10, "features_per_node": "sqrt"}
 STANDARD_BOOSTING = {"trees": 100, "max_depth": 3, "learning_rate": 0.1}
 
 _VECTOR, _LOG_LABEL = "_features", "_log_minutes"
+_MAX_ROWS_PER_TASK = 250_000
+_SMALL_TABLE_TASKS = 8
 _SHARED_PARAMS = {
     "max_depth": "maxDepth",
     "max_bins": "maxBins",
@@ -50,12 +52,13 @@ class TreeEnsemble(Regressor):
     estimator: ClassVar[Callable[..., Estimator]]
     fitted_type: ClassVar[type[Model]]
     spark_params: ClassVar[Mapping[str, str]]
+    min_rows_per_task: ClassVar[int]
 
     trees: Model
 
     @classmethod
     def fit(cls, train: DataFrame, params: Params, seed: int) -> Self:
-        return cls._grow(_in_fixed_layout(train, train.count()), params, seed)
+        return cls._grow(cls._in_fixed_layout(train, train.count()), params, seed)
 
     @classmethod
     def tune(cls, folds: Folds, draws: Sequence[Params], seed: int) -> Tuning:
@@ -63,7 +66,7 @@ class TreeEnsemble(Regressor):
 
         A fit is a long chain of short jobs, so several run side by side on one prepared table.
         """
-        rows = _in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])
+        rows = cls._in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])
 
         def fold_error(params: Params, fold: int) -> float:
             model = cls._grow(rows.where(F.col(BLOCK) < fold), params, seed)
@@ -75,6 +78,20 @@ class TreeEnsemble(Regressor):
         trials = [Trial(params, tuple(next(errors) for _ in folds.numbers)) for params in draws]
         return Tuning(trials, cls._grow(rows, best_trial(trials).params, seed))
 
+    @classmethod
+    def _in_fixed_layout(cls, train: DataFrame, rows: int, keep: Sequence[str] = ()) -> DataFrame:
+        """Feature vectors in partitions and an order that depend on the trips alone.
+
+        Spark draws each tree's rows by partition and position. Fixing both makes a seed give the
+        same trees on any cluster and from any files. The checkpoint spares each of a fit's
+        hundreds of jobs from shipping the whole feature plan to its tasks.
+        """
+        worthwhile = min(math.ceil(rows / cls.min_rows_per_task), _SMALL_TABLE_TASKS)
+        partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+        ordered = train.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
+        log_minutes = F.log1p(LABEL).alias(_LOG_LABEL)
+        return checkpoint(_with_vector(ordered).select(*keep, _VECTOR, LABEL, log_minutes))
+
     @classmethod
     def _grow(cls, vectors: DataFrame, params: Params, seed: int) -> Self:
         if unknown := sorted(set(params) - set(cls.spark_params)):
@@ -112,26 +129,15 @@ class RandomForest(TreeEnsemble):
     estimator = staticmethod(partial(RandomForestRegressor, cacheNodeIds=True))
     fitted_type = RandomForestRegressionModel
     spark_params = {**_SHARED_PARAMS, "trees": "numTrees"}
+    min_rows_per_task = 5_000
 
 
 class BoostedTrees(TreeEnsemble):
     model_type = "boosted_trees"
     estimator, fitted_type = GBTRegressor, GBTRegressionModel
     spark_params = {**_SHARED_PARAMS, "trees": "maxIter", "learning_rate": "stepSize"}
+    min_rows_per_task = 20_000  # A job grows one tree by one level, which is little work per row.
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=_VECTOR).transform(features)
-
-
-def _in_fixed_layout(train: DataFrame, row_count: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Feature vectors in partitions and an order that depend on the trips alone.
-
-    Spark draws each tree's rows by partition and position. Fixing both makes a seed give the same
-    trees on any cluster and from any files. The checkpoint spares each of a fit's hundreds of
-    jobs from shipping the whole feature plan to its tasks.
-    """
-    partitions = max(1, min(8, row_count // 5_000), math.ceil(row_count / 250_000))
-    ordered = train.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
-    log_minutes = F.log1p(LABEL).alias(_LOG_LABEL)
-    return checkpoint(_with_vector(ordered).select(*keep, _VECTOR, LABEL, log_minutes))

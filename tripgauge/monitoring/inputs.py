@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgauge.concurrency import spread
 from tripgauge.drift.checks import mean_shift
 from tripgauge.features.stateless import calendar_columns, geometry_columns
 from tripgauge.functions.clock import date_of
@@ -29,11 +30,12 @@ def _logged_numbers(names: Sequence[str]) -> Column:
     return parse_json(F.col("features_json"), f"struct<{fields}>")
 
 
-def daily_input_drift(log: DataFrame, moments: Sequence[Record], limits: DriftSettings) -> DataFrame:
+def daily_input_drift(
+    log: DataFrame, moments: Sequence[Record], limits: DriftSettings
+) -> DataFrame:
     """Per day and numeric input: how far its logged mean lies from the train mean."""
-    days = log.select(
-        date_of("predicted_at_utc").alias("log_date"), _logged_numbers(INPUT_NUMBERS).alias("logged")
-    ).select("log_date", "logged.*")
+    parsed = spread(log).withColumn("logged", _logged_numbers(INPUT_NUMBERS))
+    days = parsed.select(date_of("predicted_at_utc").alias("log_date"), "logged.*")
     shift = mean_shift(F.col("mean_value"), moments)
     status = grade_level(
         shift, warn_from=limits.mean_shift_sd_warn, fail_from=limits.mean_shift_sd_fail
@@ -56,7 +58,8 @@ def serving_skew(log: DataFrame, holidays: Sequence[date], rush_hours: Sequence[
     recomputed = {**geometry_columns(), **calendar_columns(holidays, rush_hours)}
     logged = F.col("logged")
     gaps = (
-        log.withColumn("logged", _logged_numbers([*COORDINATES, *recomputed]))
+        spread(log)
+        .withColumn("logged", _logged_numbers([*COORDINATES, *recomputed]))
         .withColumns({name: logged[name] for name in COORDINATES})
         .select(
             "model_version",

@@ -81,7 +81,7 @@ class TimeOrder:
         return F.floor(elapsed / (span.high - span.low).total_seconds() * parts)
 
     def _id_part(self, span: _Span) -> Column:
-        """The id up to the second byte in which ids differ, which gives about 65,536 parts at most."""
+        """The id up to the second byte in which ids differ: at most about 65,536 parts."""
         shared_bytes = len(os.path.commonprefix([span.low.encode(), span.high.encode()]))
         return F.substring(self._id.cast("binary"), 1, shared_bytes + 2)
 

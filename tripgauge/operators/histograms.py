@@ -35,7 +35,7 @@ class Buckets:
         return F.col(self.counters[-1])
 
     def quantile(self, fraction: float) -> Column:
-        """Interpolate within the bucket that holds the quantile; beyond all, give the last bound."""
+        """Interpolate within the quantile's bucket; in the unbounded one, give the last bound."""
         rank = self.total() * fraction
         estimates, lower, below = [], 0.0, F.lit(0)
         for upper, counter in zip(self.bounds, map(F.col, self.counters), strict=False):

@@ -151,42 +151,51 @@ def _widest_gaps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each slice finds its own widest gaps, which are then shifted by what the cell's earlier slices
     leave. The sliced rows are used once only, so their sampled bounds need no checkpoint.
     """
-    count, is_base = F.col("value_count"), F.col("_is_base")
-    base_count = F.when(is_base, count).otherwise(0)
-    sliced = values.repartitionByRange("_column", "value").withColumn(
-        "_slice", F.spark_partition_id()
-    )
 
-    so_far = Window.orderBy("value", is_base.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    merged, piece = so_far.partitionBy(*_CELL, "_slice"), [*_CELL, "_slice", "_is_base", *keys]
-    tied = F.max(F.when(is_base, F.col("value"))).over(merged) == F.col("value")
-    last_base_count = F.last(F.when(is_base, count), ignorenulls=True).over(merged)
-    placed = sliced.withColumns(
-        {"_base": F.sum(base_count).over(merged), "_tied": F.when(tied, last_base_count).otherwise(0)}
-    ).withColumn("_own", F.sum(count).over(so_far.partitionBy(*piece)))
-
-    own, base = F.col("_own"), F.col("_base")
-    pieces = placed.groupBy(*piece, "_own_total", "_base_total", "_lead").agg(
-        F.sum(count).alias("value_count"),
-        F.max(_gap(own, base)).alias("_ahead"),
-        F.max(-_gap(own - count, base - F.col("_tied"))).alias("_behind"),
-    )
-
-    def in_earlier_slices(amount: Column, *within: str) -> Column:
+    def in_earlier_slices(count: Column, *within: str) -> Column:
         earlier = Window.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(amount).over(earlier.partitionBy(*_CELL, *within)), F.lit(0))
+        return F.coalesce(F.sum(count).over(earlier.partitionBy(*_CELL, *within)), F.lit(0))
 
-    carried = _gap(in_earlier_slices(count, "_is_base", *keys), in_earlier_slices(base_count))
-    lead = F.col("_lead") + F.col("_carried")
-    widest = F.greatest(F.col("_ahead") + lead, F.col("_behind") - lead)
+    ranged = values.repartitionByRange("_column", "value")
+    pieces = _gaps_within_slices(ranged.withColumn("_slice", F.spark_partition_id()), keys)
+    own_before = in_earlier_slices(F.col("value_count"), "_is_base", *keys)
+    lead = F.col("_lead") + _gap(own_before, in_earlier_slices(_base_count()))
+    widest = F.greatest(F.col("_ahead") + F.col("_lead"), F.col("_behind") - F.col("_lead"))
     return (
-        pieces.withColumn("_carried", carried)
+        pieces.withColumn("_lead", lead)
         .where(F.col("_base_total") > 0)
         .groupBy(*keys, "_column")
         .agg(F.max(widest / (F.col("_own_total") * F.col("_base_total"))).alias("ks_statistic"))
     )
 
 
+def _gaps_within_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How far each group gets ``_ahead`` and ``_behind``, counting from a slice of a cell."""
+    count, is_base = F.col("value_count"), F.col("_is_base")
+    so_far = Window.orderBy("value", is_base.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    both_sides = so_far.partitionBy(*_CELL, "_slice")
+    last_base_value = F.max(F.when(is_base, F.col("value"))).over(both_sides)
+    last_base_count = F.last(F.when(is_base, count), ignorenulls=True).over(both_sides)
+    tied = F.when(last_base_value == F.col("value"), last_base_count).otherwise(0)
+
+    piece = [*_CELL, "_slice", "_is_base", *keys]
+    own, base = F.col("_own"), F.col("_base")
+    return (
+        sliced.withColumns({"_base": F.sum(_base_count()).over(both_sides), "_tied": tied})
+        .withColumn("_own", F.sum(count).over(so_far.partitionBy(*piece)))
+        .groupBy(*piece, "_own_total", "_base_total", "_lead")
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.max(_gap(own, base)).alias("_ahead"),
+            F.max(-_gap(own - count, base - F.col("_tied"))).alias("_behind"),
+        )
+    )
+
+
+def _base_count() -> Column:
+    return F.when(F.col("_is_base"), F.col("value_count")).otherwise(0)
+
+
 def _gap(own: Column, base: Column) -> Column:
     """How far a group is ahead of the baseline after so many values of each."""
     return own * F.col("_base_total") - base * F.col("_own_total")

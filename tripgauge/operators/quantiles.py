@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripgauge.functions.numeric import ColumnOrName, any_of, as_column
@@ -36,54 +36,56 @@ def exact_quantiles(
 
     Among n sorted values counted from 0, fraction p is read at position p * (n - 1), between its
     two neighbours. Without ``interpolate`` it is the value at position p * n, rounded down. Null
-    values are ignored; without ``others``, a group that has no further value gets no row.
+    values are ignored; without ``others``, a group that has only nulls gets no row.
+
+    The rows are read several times, and must be the same each time.
     """
     size = F.col("_size")
     positions = {
         name: (size - 1) * fraction if interpolate else F.least(F.floor(size * fraction), size - 1)
         for name, fraction in fractions.items()
     }
-
-    def quantiles(value_at: Callable[[Column], Column], share: Callable = as_column) -> list[Column]:
-        return [
-            _between(value_at(F.floor(at)), value_at(F.ceil(at)), share(at % 1)).alias(name)
-            for name, at in positions.items()
-        ]
-
     rows = rows.withColumn("_value", as_column(value).cast("double"))
-    values = rows.select(*keys, "_value").dropna(subset="_value")
+    values = rows.select(*keys, "_value").where(F.isnotnull("_value"))
     if has_at_most(rows, SORTABLE_VALUES):
-        ordered = F.sort_array(F.collect_list("_value")).alias("_sorted")
-        groups = (rows if others else values).groupBy(*keys)
-        gathered = groups.agg(*others, F.count("_value").alias("_size"), ordered)
-        return gathered.select(*gathered.columns[:-2], *quantiles(lambda at: F.get("_sorted", at)))
+        return _by_sorting(rows if others else values, keys, positions, others)
+    quantiles = _by_narrowing(values, keys, positions)
+    return attach(rows.groupBy(*keys).agg(*others), quantiles, keys) if others else quantiles
 
-    wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
-    cells = _single_value_cells(values, keys, wanted).groupBy(*keys)
-    found = cells.agg(*quantiles(lambda at: F.max(F.when(_holds(at), F.col("_low"))), F.max))
-    return attach(rows.groupBy(*keys).agg(*others), found, keys) if others else found
+
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], positions: Mapping[str, Column], others: Sequence[Column]
+) -> DataFrame:
+    ordered = F.sort_array(F.collect_list("_value")).alias("_sorted")
+    groups = rows.groupBy(*keys).agg(*others, F.count("_value").alias("_size"), ordered)
+    quantiles = _read_at(positions, lambda position: F.get("_sorted", position))
+    return groups.select("*", *quantiles).drop("_size", "_sorted")
 
 
-def _single_value_cells(values: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
-    """The wanted cells: ``_rows`` values from ``_low`` to ``_high``, after ``_before`` others."""
+def _by_narrowing(
+    values: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]
+) -> DataFrame:
+    """A cell is ``_rows`` values from ``_low`` to ``_high``, after ``_before`` smaller ones."""
+    wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
     values = values.withColumn("_band", _band(F.col("_value")))
-    group = Window.partitionBy(*keys)
-    bands = values.groupBy(*keys, "_band").agg(*_cell_extent())
-    placed = bands.withColumns(
-        {"_size": F.sum("_rows").over(group), "_before": _rows_before(group)}
-    )
-    cells = pin(placed.where(wanted))
+    cells = pin(_first_cells(values, keys).where(wanted))
     while not cells.where("_low < _high").isEmpty():
         parts = _divide_open_cells(values, cells, keys).where(wanted)
         cells = pin(parts.unionByName(cells.where("_low = _high")))
-    return cells
+    quantiles = _read_at(positions, lambda at: F.max(F.when(_holds(at), F.col("_low"))))
+    return cells.groupBy(*keys, "_size").agg(*quantiles).drop("_size")
+
+
+def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    bands = values.groupBy(*keys, "_band").agg(*_cell_extent())
+    return bands.withColumns({"_size": F.sum("_rows").over(group), "_before": _rows_before(group)})
 
 
 def _divide_open_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    inside = attach(values, cells, [*keys, "_band"], "inner").where(
-        (low < high) & value.between(low, high)
-    )
+    in_band = attach(values, cells, [*keys, "_band"], "inner")
+    inside = in_band.where((low < high) & value.between(low, high))
     even_part = F.rint((value - low) / (high - low) * _PARTS_PER_CELL)
     part = F.when(F.col("_rows") <= SORTABLE_VALUES, value).otherwise(even_part)
     cell = [*keys, "_band", "_size", "_before"]
@@ -106,7 +108,7 @@ def _cell_extent() -> list[Column]:
     ]
 
 
-def _rows_before(siblings: Window) -> Column:
+def _rows_before(siblings: WindowSpec) -> Column:
     return F.sum("_rows").over(siblings.orderBy("_low")) - F.col("_rows")
 
 
@@ -114,5 +116,11 @@ def _holds(position: Column) -> Column:
     return (position - F.col("_before")).between(0, F.col("_rows") - 1)
 
 
-def _between(below: Column, above: Column, share: Column) -> Column:
-    return F.when(below == above, below).otherwise(below + (above - below) * share)
+def _read_at(positions: Mapping[str, Column], value_at: Callable[[Column], Column]) -> list[Column]:
+    """The value at each position, interpolated where the position is not a whole number."""
+    quantiles = []
+    for name, position in positions.items():
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        between = below + (above - below) * (position % 1)
+        quantiles.append(F.when(below == above, below).otherwise(between).alias(name))
+    return quantiles

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.numeric import is_finite
 
+Fields = Mapping[str, Column]
 
-def record(fields: Mapping[str, Column]) -> Column:
+
+def record(fields: Fields) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def stack(rows: DataFrame, keep: Sequence[str], records: Sequence[Mapping[str, Column]]) -> DataFrame:
+def stack(rows: DataFrame, keep: Sequence[str], records: Sequence[Fields]) -> DataFrame:
     """One output row per input row and record, each with the ``keep`` columns."""
     return rows.select(*keep, F.inline(F.array(*map(record, records))))
 
 
-def one_row_each(groups: GroupedData, records: Sequence[Mapping[str, Column]]) -> DataFrame:
+def one_row_each(groups: GroupedData, records: Sequence[Fields]) -> DataFrame:
     """Compute many records of aggregates in one pass, and return a row per group and record.
 
     Aggregating side by side and stacking afterwards spares the input from being multiplied.

@@ -59,16 +59,20 @@ def local_if_small(summary: DataFrame) -> DataFrame | None:
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary now, so that later uses do not go back to the rows behind it.
 
-    One that proves small becomes a local table. A larger one is checkpointed, and joined by shuffle.
+    One that proves small becomes a local table. A larger one is checkpointed instead.
     """
     local = local_if_small(summary)
     return checkpoint(summary) if local is None else local
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Give each row the other columns of its group's summary. Null keys match each other.
 
-    Without keys the summary is a single row, and is read by a scalar subquery.
+    A local summary is broadcast. Any other is left to adaptive execution, which measures it and
+    splits the partitions of hot keys. Without keys the summary is a single row, and is read by a
+    scalar subquery.
     """
     if not keys:
         only_row = summary.select(F.struct("*")).scalar()

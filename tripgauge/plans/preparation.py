@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
-from tripgauge.datasets.splits import SPLIT, SPLITS, TRAIN, period_and_size, split_by_time, split_part
+from tripgauge.datasets.splits import (
+    SPLIT,
+    SPLITS,
+    TRAIN,
+    period_and_size,
+    split_by_time,
+    split_part,
+)
 from tripgauge.drift.baseline import Baseline, draw_sample, numeric_quantiles
 from tripgauge.features.clustering import learn_zones
 from tripgauge.features.state import FEATURES, INPUT_COLUMNS, FeatureState
@@ -23,6 +30,7 @@ from tripgauge.sources.schemas import LABEL, NUMERIC_COLUMNS
 from tripgauge.sources.tables import require_columns
 
 SPLIT_TRIPS, FEATURE_TABLE, SAMPLE = "trips", "features", "sample"
+FEATURE_SUMMARY = "feature_summary"
 
 # What a feature table holds besides the features.
 FEATURE_TABLE_EXTRAS = (LABEL, "pickup_datetime", "trip_id", SPLIT)
@@ -50,7 +58,7 @@ def publish_features(
     Zones are learned unless given. The tables are made with the state as read back from storage,
     which is the state that scoring will get.
     """
-    require_columns(labelled, {*INPUT_COLUMNS, *FEATURE_TABLE_EXTRAS}, "the split table")
+    require_columns(labelled, sorted({*INPUT_COLUMNS, *FEATURE_TABLE_EXTRAS}), "the split table")
     train = split_part(labelled, TRAIN)
     zones = zones or zones_from(learn_zones(train, settings.features.zones, settings.seed))
     with output.publish() as version:
@@ -64,7 +72,7 @@ def publish_features(
             F.avg(LABEL).alias("label_mean"),
             F.stddev_samp(LABEL).alias("label_std"),
         )
-        write_report(version, "feature_summary", splits=_in_split_order(summary))
+        write_report(version, FEATURE_SUMMARY, splits=_in_split_order(summary))
     return version
 
 

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tripgauge.concurrency import run_together, spread
+from tripgauge.concurrency import spread
 from tripgauge.errors import TripgaugeError
 from tripgauge.models.registry import DurationModel
 from tripgauge.operators.summaries import to_records
@@ -39,11 +39,8 @@ def score_calls(
     with staged(check_calls(spread(calls), settings)) as checked:
         scored = score_trips(accepted_trips(checked), model, settings.serving)
         with output.publish() as version:
-            run_together(
-                calls.sparkSession,
-                lambda: version.write_table(RESPONSES, scored.select(*RESPONSE_COLUMNS)),
-                lambda: version.write_table(REJECTED, call_errors(checked)),
-            )
+            responses = scored.select(*RESPONSE_COLUMNS)
+            version.write_tables({RESPONSES: responses, REJECTED: call_errors(checked)})
         try:
             table = scoring_log(log_folder)
             table.apply(table.updates(), log_entries(scored))
@@ -64,11 +61,10 @@ def update_log(
     stored: DataFrame, writes: DataFrame, reports: DataFrame, output: Folder, settings: Settings
 ) -> Version:
     """Publish the log with the writes and reports merged in, and the reports that were no use."""
+    limits = settings.serving
     with output.publish() as version:
-        merged = version.write_table(MERGED_LOG, merge_log(stored, writes, reports, settings.serving))
-        unusable = version.write_table(
-            UNUSABLE_FEEDBACK, unusable_reports(reports, merged, settings.serving)
-        )
+        merged = version.write_table(MERGED_LOG, merge_log(stored, writes, reports, limits))
+        unusable = version.write_table(UNUSABLE_FEEDBACK, unusable_reports(reports, merged, limits))
         problems = to_records(unusable.groupBy("problem").count().orderBy("problem"))
         write_report(version, "merge_report", unusable_feedback=problems)
     return version

@@ -20,7 +20,7 @@ from tripgauge.sources.scratch import new_scratch_folder
 
 
 def split_trips_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive as train, val and test; every trip's split, or no rows if one is empty."""
+    """Publish the archive as train, val and test; each trip's split, unless one is empty."""
     archive = Inputs(spark, data_dir).table("trips_archive")
     try:
         trips = publish_splits(archive, new_scratch_folder(spark), DEFAULTS).read_table(SPLIT_TRIPS)

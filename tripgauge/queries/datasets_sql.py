@@ -30,7 +30,8 @@ pairs AS (
            (SELECT count(DISTINCT trip_id) FROM members x JOIN members y USING (trip_id)
             WHERE x.split_name = a.set_name AND y.split_name = b.set_name) AS shared_ids,
            (SELECT count(*) FROM members WHERE split_name = b.set_name AND pickup_datetime <
-               (SELECT max(pickup_datetime) FROM members WHERE split_name = a.set_name)) AS early_rows
+               (SELECT max(pickup_datetime) FROM members WHERE split_name = a.set_name))
+               AS early_rows
     FROM set_order a JOIN set_order b ON a.place < b.place)
 SELECT *, shared_ids = 0 AND early_rows = 0 AS leak_free FROM pairs
 """
@@ -56,7 +57,8 @@ train_values AS (SELECT * FROM {long_numbers("train", "")} WHERE x IS NOT NULL),
 extents AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM train_values GROUP BY 1),
 binned AS (
     SELECT column_name, x,
-           CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) / (hi - lo) * 50), 49) END AS bin_index
+           CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) / (hi - lo) * 50), 49) END
+               AS bin_index
     FROM train_values JOIN extents USING (column_name))
 SELECT column_name, bin_index, lo + bin_index * (hi - lo) / 50 AS bin_start,
        lo + (bin_index + 1) * (hi - lo) / 50 AS bin_end, count(x) AS value_count
@@ -79,7 +81,8 @@ FROM (SELECT *, row_number() OVER (ORDER BY sample_variance DESC, feature) AS pl
 FEATURE_CORRELATIONS = f"""
 WITH {FEATURE_STATE},
 features AS (
-    SELECT f.*, trip_duration_min FROM {all_features("train", "trip_id")} f JOIN train USING (trip_id)),
+    SELECT f.*, trip_duration_min
+    FROM {all_features("train", "trip_id")} f JOIN train USING (trip_id)),
 cells AS (UNPIVOT features ON * EXCLUDE (trip_id) INTO NAME feature VALUE x),
 chosen AS (
     SELECT * FROM cells WHERE feature IN (

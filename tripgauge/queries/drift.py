@@ -73,7 +73,8 @@ def sampled_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     exact = Baseline.measure(inputs.train, INPUT_NUMBERS, categorical=())
     baseline = exact.with_sample(_sample(inputs.train, exact), DEFAULTS.profile.sample_size)
-    checks = numeric_checks(inputs.table("trips_raw"), BATCH, baseline, DEFAULTS.drift, INPUT_NUMBERS)
+    raw = inputs.table("trips_raw")
+    checks = numeric_checks(raw, BATCH, baseline, DEFAULTS.drift, INPUT_NUMBERS)
     sample_rows = F.col("baseline_rows").alias("sample_rows")
     return checks.select(*BATCH, "column_name", "observed_rows", sample_rows, "ks_statistic")
 

@@ -44,9 +44,11 @@ steps AS (
     SELECT {key}, column_name, sum(own) OVER up AS own_so_far, sum(1 - own) OVER up AS train_so_far
     FROM pooled WHERE x IS NOT NULL WINDOW up AS (PARTITION BY {key}, column_name ORDER BY x)),
 distances AS (
-    SELECT {key}, column_name, max(abs(own_so_far * n - train_so_far * m)) / (n * m) AS ks_statistic,
+    SELECT {key}, column_name,
+           max(abs(own_so_far * n - train_so_far * m)) / (n * m) AS ks_statistic,
            sqrt(n * m / (n + m)) AS root
-    FROM steps JOIN shifts USING ({key}, column_name) WHERE m > 0 GROUP BY {key}, column_name, n, m),
+    FROM steps JOIN shifts USING ({key}, column_name) WHERE m > 0
+    GROUP BY {key}, column_name, n, m),
 tails AS (
     SELECT {key}, column_name, ks_statistic,
            CASE WHEN (root + 0.12 + 0.11 / root) * ks_statistic < 0.05 THEN 1 ELSE least(1, sum(
@@ -88,7 +90,8 @@ tests AS (
 integrals AS (
     SELECT {key}, column_name,
            sum(CASE WHEN step = 0 THEN 1 WHEN step % 2 = 1 THEN 4 ELSE 2 END / 3000
-               * exp((k - 2) * ln(t) - t * t / 2 - (k - 3) / 2 * ln(2) - lgamma((k - 1) / 2))) AS area
+               * exp((k - 2) * ln(t) - t * t / 2 - (k - 3) / 2 * ln(2) - lgamma((k - 1) / 2)))
+           AS area
     FROM (SELECT *, greatest(sqrt(chi2) + step / 1000, 1e-300) AS t
           FROM (SELECT {key}, column_name, k, chi2, unnest(range(20000)) AS step
                 FROM tests WHERE k > 1 AND chi2 IS NOT NULL))
@@ -121,7 +124,8 @@ WITH {SPLITS}, {_KEPT}, {_numeric_checks("kept", "batch_id")} SELECT * FROM nume
 """
 
 COMPARE_BATCHES_TO_BASELINE = f"""
-WITH {SPLITS}, {_KEPT}, {_numeric_checks("kept", "batch_id")}, {category_checks("kept", "batch_id")},
+WITH {SPLITS}, {_KEPT},
+{_numeric_checks("kept", "batch_id")}, {category_checks("kept", "batch_id")},
 due AS (
     SELECT batch_id, count(*) - count(quarantine_reason) AS batch_rows,
            unnest((SELECT list(column_name) FROM train_moments)
@@ -129,7 +133,8 @@ due AS (
     FROM judged GROUP BY batch_id),
 checks AS (
     SELECT due.*, coalesce(status, 'fail') AS result
-    FROM due LEFT JOIN (SELECT * FROM numeric_checks UNION ALL BY NAME SELECT * FROM category_checks)
+    FROM due
+    LEFT JOIN (SELECT * FROM numeric_checks UNION ALL BY NAME SELECT * FROM category_checks)
          USING (batch_id, column_name))
 SELECT batch_id, batch_rows,
        {each("(count(*) FILTER (result = '@'))::INT AS n_@", ("pass", "warn", "fail"))},

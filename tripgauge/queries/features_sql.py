@@ -28,7 +28,8 @@ def geometry_of(table: str, key: str) -> str:
 
 
 def calendar_of(table: str, key: str) -> str:
-    cycles = each("sin(2 * pi() * @_turn) AS @_sin, cos(2 * pi() * @_turn) AS @_cos", ("hour", "dow", "month"))
+    on_circle = "sin(2 * pi() * @_turn) AS @_sin, cos(2 * pi() * @_turn) AS @_cos"
+    cycles = each(on_circle, ("hour", "dow", "month"))
     return f"""(
     SELECT {key}, {cycles}, (dow >= 5)::DOUBLE AS is_weekend,
            (h IN (7, 8, 9, 16, 17, 18) AND dow < 5)::DOUBLE AS is_rush_hour,
@@ -60,7 +61,8 @@ months AS (SELECT *, unnest([0, month(pickup_datetime)::INT]) AS pickup_month FR
 modes AS (
     SELECT pickup_month, weather_condition FROM months WHERE weather_condition IS NOT NULL
     GROUP BY pickup_month, weather_condition
-    QUALIFY 1 = row_number() OVER (PARTITION BY pickup_month ORDER BY count(*) DESC, weather_condition)),
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY pickup_month ORDER BY count(*) DESC, weather_condition)),
 fills AS (
     SELECT column_name, pickup_month, NULL::VARCHAR AS fill_text, median(x) AS fill_number
     FROM {long_numbers("months", "pickup_month,", ("passenger_count", *WEATHER_NUMBERS))}
@@ -77,7 +79,8 @@ priors AS (
            median(avg_speed_kmph) AS speed_kmph
     FROM (SELECT *, hour(pickup_datetime)::INT AS pickup_hour FROM train)
          JOIN {_zones("train", "trip_id")} USING (trip_id)
-    GROUP BY GROUPING SETS ((pickup_zone, pickup_hour), (pickup_zone, dropoff_zone), (pickup_zone), ())
+    GROUP BY GROUPING SETS (
+        (pickup_zone, pickup_hour), (pickup_zone, dropoff_zone), (pickup_zone), ())
     HAVING count(*) > 0)"""
 
 
@@ -88,8 +91,8 @@ def _finite(table: str, key: str) -> str:
 
 def _conditions(table: str, key: str) -> str:
     def fill(field: str) -> str:
-        return f"""(SELECT max_by({field}, pickup_month) FROM fills
-            WHERE column_name = '@' AND pickup_month IN (0, coalesce(month(t.pickup_datetime), 0)))"""
+        return f"""(SELECT max_by({field}, pickup_month) FROM fills WHERE column_name = '@'
+            AND pickup_month IN (0, coalesce(month(t.pickup_datetime), 0)))"""
 
     number = f"coalesce(CASE WHEN NOT isnan(t.@) THEN t.@ END, {fill('fill_number')}) AS @"
     weather = each(f"coalesce(@, {fill('fill_text')})", ["weather_condition"])

@@ -58,8 +58,8 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def admit_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit or refuse each delivery; its row counts and the gate that it failed, if any."""
     inputs = Inputs(spark, data_dir)
-    baseline = inputs.saved_baseline(keep_all_values=False)
-    version = admit_batches(inputs.table("trips_raw"), baseline, new_scratch_folder(spark), DEFAULTS)
+    raw, baseline = inputs.table("trips_raw"), inputs.saved_baseline(keep_all_values=False)
+    version = admit_batches(raw, baseline, new_scratch_folder(spark), DEFAULTS)
     return version.read_table(OUTCOMES).select(
         *BATCH, "rows_in", "rows_validated", "rows_quarantined", "outcome"
     )
@@ -131,7 +131,7 @@ def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each delivery's trips are beside its newest, which exposes backlogs and bad clocks."""
+    """How old each delivery's trips are beside its newest, to expose backlogs and bad clocks."""
     return quality.timeliness(_raw(spark, data_dir), BATCH, DEFAULTS.quality)
 
 

@@ -69,7 +69,8 @@ ATTACH_DAILY_WEATHER = f"""
 SELECT feed_seq, pickup_datetime::DATE AS pickup_date, report_seq,
        w.weather_condition AS day_condition, {each("w.@ AS day_@", WEATHER_NUMBERS)}
 FROM trips_raw LEFT JOIN (
-    SELECT * FROM weather_daily QUALIFY report_seq = max(report_seq) OVER (PARTITION BY weather_date)
+    SELECT * FROM weather_daily
+    QUALIFY report_seq = max(report_seq) OVER (PARTITION BY weather_date)
 ) w ON weather_date = pickup_datetime::DATE
 """
 
@@ -120,7 +121,8 @@ WITH {JUDGED}
 SELECT count(*) AS rows_in, count(*) FILTER (kept) AS rows_validated,
        count(*) FILTER (NOT starts_with(quarantine_reason, 'BR_')) AS level2_rows,
        count(*) FILTER (starts_with(quarantine_reason, 'BR_')) AS level4_rows,
-       CASE WHEN rows_in = 0 THEN 1 ELSE (level2_rows + level4_rows) / rows_in END AS quarantine_rate,
+       CASE WHEN rows_in = 0 THEN 1 ELSE (level2_rows + level4_rows) / rows_in END
+           AS quarantine_rate,
        count(*) FILTER (kept AND weather_condition IS NULL) AS missing_weather,
        count(*) FILTER (kept AND passenger_count IS NULL) AS missing_passengers,
        {duration_summary("CASE WHEN kept THEN trip_duration_min END")}
@@ -156,13 +158,15 @@ QUALIFY row_number() OVER (PARTITION BY quarantine_reason ORDER BY feed_seq) <=
 _FIELD_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {name in _REQUIRED} AS is_required,
                count(*) - count({name}) AS missing_rows,
-               count({name}) / nullif(count(*), 0) AS non_null_rate, {listed} AS listed FROM trips"""
+               count({name}) / nullif(count(*), 0) AS non_null_rate, {listed} AS listed
+        FROM trips"""
     for listed, name in enumerate(_EXPECTED)
 )
 
 COLUMN_COMPLETENESS = f"""
 WITH trips AS {measured("trips_raw")}
-SELECT * EXCLUDE (listed), (row_number() OVER (ORDER BY missing_rows DESC, listed))::INT AS worst_rank
+SELECT * EXCLUDE (listed),
+       (row_number() OVER (ORDER BY missing_rows DESC, listed))::INT AS worst_rank
 FROM ({_FIELD_COUNTS})
 """
 

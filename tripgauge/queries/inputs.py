@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.concurrency import run_together
-from tripgauge.datasets.splits import SPLIT, TRAIN, TimeSplit, split_by_time, split_part
+from tripgauge.datasets.splits import SPLIT, TRAIN, TimeSplit, split_by_time
 from tripgauge.drift.baseline import Baseline
 from tripgauge.features.state import FeatureState
 from tripgauge.features.stateless import holiday_dates
@@ -24,6 +24,8 @@ from tripgauge.sources.schemas import LABEL, TABLES
 from tripgauge.sources.scratch import new_scratch_folder
 from tripgauge.sources.tables import read_stream, read_table
 
+_BESIDE_FEATURES = ("trip_id", "pickup_datetime", LABEL)
+
 
 class Inputs:
     """The inputs of one query. Each derived value is computed once, and only if it is used."""
@@ -60,18 +62,19 @@ class Inputs:
     @cached_property
     def state(self) -> FeatureState:
         """Feature state from the train split, for the hand-placed zones."""
-        parts = run_together(self.spark, lambda: self.train, lambda: self.zones, lambda: self.holidays)
-        return FeatureState.fit(*parts, DEFAULTS.features.rush_hours)
+        train, zones, holidays = run_together(
+            self.spark, lambda: self.train, lambda: self.zones, lambda: self.holidays
+        )
+        return FeatureState.fit(train, zones, holidays, DEFAULTS.features.rush_hours)
 
     @cached_property
     def features(self) -> DataFrame:
         """The archive's features under ``state``, with id, pickup time, split and label."""
-        state = self.state
-        return state.transform(self.split.trips, ["trip_id", "pickup_datetime", SPLIT, LABEL])
+        return self.state.transform(self.split.trips, [*_BESIDE_FEATURES, SPLIT])
 
     @property
     def train_features(self) -> DataFrame:
-        return split_part(self.features, TRAIN)
+        return self.state.transform(self.train, _BESIDE_FEATURES)
 
     def fit(self, kind: type[Regressor], params: Params) -> Regressor:
         return kind.fit(self.train_features, params, DEFAULTS.seed)

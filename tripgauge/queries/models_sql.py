@@ -12,7 +12,8 @@ GROUP BY split_name, predicted_duration_min
 
 _CANDIDATES = """
 candidates AS (
-    SELECT *, train_metrics.mae AS train_mae, val_metrics.mae AS val_mae, test_metrics.mae AS test_mae,
+    SELECT *, train_metrics.mae AS train_mae, val_metrics.mae AS val_mae,
+           test_metrics.mae AS test_mae,
            (count(*) OVER (PARTITION BY training_id))::INT AS candidate_count,
            (row_number() OVER (PARTITION BY training_id ORDER BY val_metrics.mae,
                list_position(['baseline', 'ridge', 'random_forest', 'boosted_trees'], model_type)
@@ -28,9 +29,11 @@ FROM candidates
 
 SELECT_BEST_RUNS = f"""
 WITH {_CANDIDATES}
-SELECT training_id, candidate_count, run_id AS best_run_id, model_type AS best_model, val_mae, test_mae,
+SELECT training_id, candidate_count, run_id AS best_run_id, model_type AS best_model,
+       val_mae, test_mae,
        coalesce(list_sort([p.param_name || '=' || p.param_value FOR p IN params
-                           IF p.param_name IS NOT NULL AND p.param_value IS NOT NULL]), []) AS settings,
+                           IF p.param_name IS NOT NULL AND p.param_value IS NOT NULL]), [])
+           AS settings,
        row_number() OVER (ORDER BY started_at_utc, run_id) AS model_version,
        model_version = count(*) OVER () AS is_serving
 FROM candidates WHERE val_rank = 1

@@ -43,8 +43,10 @@ FROM (SELECT *, min_by(current_mae, week_start) OVER () AS reference_mae FROM we
 
 
 def _logged_number(key: str) -> str:
-    value = f"json_extract(CASE WHEN json_valid(features_json) THEN features_json END, '$.' || {key})"
-    return f"CASE WHEN json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN {value}::DOUBLE END"
+    readable = "CASE WHEN json_valid(features_json) THEN features_json END"
+    value = f"json_extract({readable}, '$.' || {key})"
+    is_number = f"json_type({value}) IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN {value}::DOUBLE END"
 
 
 LOGGED_INPUT_DRIFT = f"""

@@ -2,7 +2,7 @@
 
 The statements take the plainest route, such as one window over a whole table, and spell out
 their own thresholds. They share no code with the queries, so agreement between the two is
-evidence. Upper-case constants that end in a parenthesis are common table expressions.
+evidence.
 """
 
 COORDINATES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
@@ -20,7 +20,8 @@ def each(template: str, names, separator: str = ", ") -> str:
 def arc_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""(2 * 6371.0088 * asin(sqrt(least(1, greatest(0,
         sin(radians({lat2} - {lat1}) / 2) ^ 2
-        + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ^ 2)))))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+        * sin(radians({lon2} - {lon1}) / 2) ^ 2)))))"""
 
 
 LOCATED = each("isfinite(@)", COORDINATES, " AND ")
@@ -49,7 +50,8 @@ FIELD_RULES = {
     "SPEED_OUT_OF_RANGE": "(avg_speed_kmph BETWEEN 1 AND 120) IS NOT TRUE",
     "INVALID_PASSENGER_COUNT": "passenger_count NOT BETWEEN 1 AND 6",
     "INVALID_VENDOR": "(vendor_id IN (1, 2, 3)) IS NOT TRUE",
-    "UNKNOWN_WEATHER_CATEGORY": "weather_condition NOT IN ('Clear', 'Cloudy', 'Rain', 'Snow', 'Fog')",
+    "UNKNOWN_WEATHER_CATEGORY": """weather_condition
+        NOT IN ('Clear', 'Cloudy', 'Rain', 'Snow', 'Fog')""",
     "BR_PRECIPITATION_WITHOUT_WET_WEATHER": """precipitation_mm > 0
         AND weather_condition NOT IN ('Rain', 'Snow')""",
     "BR_SNOW_ABOVE_FREEZING": "weather_condition = 'Snow' AND temperature_c > 5",
@@ -57,17 +59,15 @@ FIELD_RULES = {
         + {each("(@ IS NULL)::INT", WEATHER_NUMBERS, " + ")} IN (1, 2, 3)""",
     "BR_STATIONARY_LONG_TRIP": "straight_line_km < 0.05 AND trip_duration_min > 60",
 }
-
-
-def field_reason() -> str:
-    return f"CASE {' '.join(f'WHEN {test} THEN {code!r}' for code, test in FIELD_RULES.items())} END"
+_RULE_BRANCHES = " ".join(f"WHEN {test} THEN '{code}'" for code, test in FIELD_RULES.items())
+FIELD_REASON = f"CASE {_RULE_BRANCHES} END"
 
 
 def judged(scope: str) -> str:
     """The raw feed with its reasons, where rows are duplicates within ``scope``."""
     return f"""judged AS (
     SELECT *, CASE WHEN feed_seq > min(feed_seq) OVER (PARTITION BY {scope})
-                   THEN 'DUPLICATE_TRIP_ID' ELSE {field_reason()} END AS quarantine_reason
+                   THEN 'DUPLICATE_TRIP_ID' ELSE {FIELD_REASON} END AS quarantine_reason
     FROM {measured("trips_raw")})"""
 
 
@@ -122,8 +122,8 @@ def duration_summary(value: str) -> str:
 
 def buckets(*bounds: float) -> str:
     """A table of buckets, each holding the values above ``low`` and up to ``high``."""
-    edges = ["-inf", *bounds, "inf"]
-    rows = [f"({at}, '{edges[at - 1]}'::DOUBLE, '{edges[at]}'::DOUBLE)" for at in range(1, len(edges))]
+    edges = [f"'{edge}'::DOUBLE" for edge in ("-inf", *bounds, "inf")]
+    rows = [f"({at}, {edges[at - 1]}, {edges[at]})" for at in range(1, len(edges))]
     return f"(VALUES {', '.join(rows)}) AS buckets(bucket_index, low, high)"
 
 

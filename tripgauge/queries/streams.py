@@ -42,7 +42,12 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RequestScoring(new_scratch_folder(spark), inputs.deployed_model(), DEFAULTS)
     logged = job.catch_up(inputs.stream("trip_requests")).result()
     return logged.select(
-        "request_id", "request_seq", "predicted_at_utc", PREDICTION, "distance_km", "weather_imputed"
+        "request_id",
+        "request_seq",
+        "predicted_at_utc",
+        PREDICTION,
+        "distance_km",
+        "weather_imputed",
     )
 
 
@@ -87,7 +92,7 @@ def stream_live_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live-error signal after new predictions and outcomes have streamed into the log."""
     inputs = Inputs(spark, data_dir)
     job = LiveError(new_scratch_folder(spark), inputs.table("prediction_log"), DEFAULTS)
-    return job.catch_up(inputs.stream("prediction_writes"), inputs.stream("feedback_events")).result()
+    return job.catch_up(*map(inputs.stream, ("prediction_writes", "feedback_events"))).result()
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:

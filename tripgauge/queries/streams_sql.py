@@ -7,12 +7,12 @@ from tripgauge.queries.serving_sql import MERGE_PREDICTION_LOG
 from tripgauge.queries.shared_sql import (
     ABSOLUTE_ERROR,
     ERROR_BUCKETS,
+    FIELD_REASON,
     JUDGED_PER_BATCH,
     LATENCY_BUCKETS,
     SPLITS,
     TRAIN_MOMENTS,
     VALID_REPORT,
-    field_reason,
     long_numbers,
     measured,
 )
@@ -27,7 +27,7 @@ STREAM_WINDOW_DRIFT = f"""
 WITH {SPLITS}, {TRAIN_MOMENTS},
 sound AS (
     SELECT *, date_trunc('week', pickup_datetime)::DATE AS week_start
-    FROM {measured("trips_raw")} WHERE {field_reason()} IS NULL),
+    FROM {measured("trips_raw")} WHERE {FIELD_REASON} IS NULL),
 {category_checks("sound", "week_start")},
 shifts AS (
     SELECT week_start, column_name, count(x) AS observed_rows,
@@ -35,7 +35,8 @@ shifts AS (
     FROM {long_numbers("sound", "week_start,")} LEFT JOIN train_moments USING (column_name)
     GROUP BY week_start, column_name, mean_value, spread
     UNION ALL
-    SELECT week_start, column_name, observed_rows, max_frequency_shift, 0.05, 0.15 FROM category_checks)
+    SELECT week_start, column_name, observed_rows, max_frequency_shift, 0.05, 0.15
+    FROM category_checks)
 SELECT * EXCLUDE (warn_from, fail_from),
        CASE WHEN shift < warn_from THEN 'pass' WHEN shift < fail_from THEN 'warn'
             ELSE 'fail' END AS status
@@ -46,7 +47,8 @@ STREAM_PREDICTION_UPSERT = """
 SELECT request_id, write_seq, predicted_at_utc, pickup_datetime, model_version,
        predicted_duration_min, weather_condition
 FROM prediction_writes
-QUALIFY 1 = row_number() OVER (PARTITION BY request_id ORDER BY predicted_at_utc DESC, write_seq DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY request_id ORDER BY predicted_at_utc DESC, write_seq DESC)
 """
 
 STREAM_PREDICTIONS_SERVED = """
@@ -62,7 +64,8 @@ SELECT write_seq, w.request_id, predicted_duration_min, feedback_seq, feedback_a
 FROM prediction_writes w LEFT JOIN (FROM feedback_events WHERE {VALID_REPORT}) f
      ON f.request_id = w.request_id
      AND feedback_at_utc BETWEEN predicted_at_utc AND predicted_at_utc + INTERVAL 24 HOUR
-QUALIFY 1 = row_number() OVER (PARTITION BY write_seq ORDER BY feedback_at_utc DESC, feedback_seq DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY write_seq ORDER BY feedback_at_utc DESC, feedback_seq DESC)
 """
 
 STREAM_LIVE_ERROR = live_error_of(f"({MERGE_PREDICTION_LOG})")
@@ -71,7 +74,8 @@ STREAM_LIVE_ERROR = live_error_of(f"({MERGE_PREDICTION_LOG})")
 def _in_windows(table: str, time: str, seconds: int) -> str:
     return f"""(
     SELECT *, time_bucket(INTERVAL 15 SECOND, {time}) - to_seconds(back) AS window_start
-    FROM (SELECT *, unnest(range(0, {seconds}, 15)) AS back FROM {table} WHERE {time} IS NOT NULL))"""
+    FROM (SELECT *, unnest(range(0, {seconds}, 15)) AS back
+          FROM {table} WHERE {time} IS NOT NULL))"""
 
 
 STREAM_REQUEST_RATE = f"""

@@ -109,7 +109,9 @@ def answer_reports(
     )
 
 
-def with_newest_report(writes: DataFrame, reports: DataFrame, settings: ServingSettings) -> DataFrame:
+def with_newest_report(
+    writes: DataFrame, reports: DataFrame, settings: ServingSettings
+) -> DataFrame:
     """Give each write the newest valid report made for its id within the waiting time, if any."""
     fields = [*REPORT_ORDER, ACTUAL]
     matched = best_as_of(

@@ -154,8 +154,9 @@ _FOREST_GRID = {
 }
 _BOOSTING_GRID = {
     "trees": (8, 12, 16),
-    "learning_rate": (0.1, 0.2, 0.3),
+    "learning_rate": (0.2, 0.3, 0.4),
     "max_depth": (3, 4, 5),
+    "max_bins": (64,),
     "min_leaf_rows": (5, 10, 20, 40),
     "row_share": (0.7, 0.85, 1.0),
     "features_per_node": (0.7, 0.85, 1.0),

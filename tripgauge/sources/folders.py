@@ -81,7 +81,9 @@ class Folder:
         self._require(name)
         return self.spark.read.parquet((self / name).path)
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write a new Parquet table, and return a frame that reads what was written."""
         path = (self / name).path
         rows.write.partitionBy(*partition_by).parquet(path)

@@ -136,7 +136,8 @@ class LiveError(StreamJob):
         reported = self.reports.read(after=number, only=lambda rows: rows.where(recent))
         stored = self._stored_log.where(recent)
         ids = pin(reported.select("request_id").union(stored.select("request_id")).distinct())
-        return self.log(number, lambda rows: attach(rows, ids, ids.columns, "left_semi")).where(recent)
+        merged = self.log(number, only=lambda rows: attach(rows, ids, ["request_id"], "left_semi"))
+        return merged.where(recent)
 
     def _signal_of(self, number: int) -> DataFrame:
         return self.signals.read(after=number).where(F.col("micro_batch") == number)

@@ -40,8 +40,15 @@ class UpdatedTable:
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, folder: Folder) -> UpdatedTable:
+        """A table that some stream has written, for a reader that knows only its folder."""
+        table = cls(folder)
+        commit = table._commit(table.updates() - 1)
+        return cls(folder, commit["keys"], commit["order"])
+
     def apply(self, number: int, rows: DataFrame) -> None:
-        """Make update ``number``, unless it has been made. Without ``order``, keys must be unique."""
+        """Make update ``number``, unless it exists. Without ``order``, its keys must be unique."""
         if self.folder.has(_commit_name(number)):
             return
         parts = self._commit(number - 1)["parts"] if number else []
@@ -56,11 +63,13 @@ class UpdatedTable:
         name = f"part-{number:09d}-{uuid.uuid4().hex[:8]}"
         self.folder.write_table(name, self._newest(rows) if folded or self.order else rows)
         parts.append({"name": name, "updates": updates})
-        self.folder.write_json(_commit_name(number), {"schema": rows.schema.jsonValue(), "parts": parts})
+        layout = {"keys": self.keys, "order": self.order, "schema": rows.schema.jsonValue()}
+        self.folder.write_json(_commit_name(number), {"parts": parts, **layout})
 
     def updates(self) -> int:
         """How many updates have been made, which is also the number of the next."""
-        return len(self.folder.matching("commit-*.json"))
+        names = self.folder.matching("commit-*.json")
+        return int(names[-1].removeprefix("commit-").removesuffix(".json")) + 1 if names else 0
 
     def read(self, *, after: int | None = None, only: RowFilter = all_rows) -> DataFrame:
         """The table after the given or the newest update.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.concurrency import run_together
@@ -83,21 +83,26 @@ class WeeklyDrift(StreamJob):
 
     def _shifts(self, totals: DataFrame) -> DataFrame:
         limits, is_number = self._settings.drift, F.col("column_name").isin(*NUMERIC_COLUMNS)
-        numbers = totals.where(is_number).select(
-            *_WEEK,
-            "column_name",
-            F.col("value_count").alias("observed_rows"),
-            mean_shift(F.try_divide("total", "value_count"), self._baseline.moments).alias("shift"),
+        moments, known = self._baseline.moments, self._baseline.categories
+        numbers = _graded(
+            totals.where(is_number).withColumnRenamed("value_count", "observed_rows"),
+            mean_shift(F.try_divide("total", "observed_rows"), moments),
+            warn_from=limits.mean_shift_sd_warn,
+            fail_from=limits.mean_shift_sd_fail,
         )
-        categories = category_checks(
-            totals.where(~is_number), _WEEK, self._baseline.categories, limits
-        ).withColumnRenamed("max_frequency_shift", "shift")
-        status = grade_level(
-            F.col("shift"),
-            warn_from=F.when(is_number, limits.mean_shift_sd_warn).otherwise(limits.category_shift_warn),
-            fail_from=F.when(is_number, limits.mean_shift_sd_fail).otherwise(limits.category_shift_fail),
+        categories = _graded(
+            category_checks(totals.where(~is_number), _WEEK, known, limits),
+            F.col("max_frequency_shift"),
+            warn_from=limits.category_shift_warn,
+            fail_from=limits.category_shift_fail,
         )
-        return numbers.union(categories.select(numbers.columns)).withColumn("status", status)
+        return numbers.union(categories)
 
     def result(self) -> DataFrame:
         return self.shifts.read()
+
+
+def _graded(columns: DataFrame, shift: Column, *, warn_from: float, fail_from: float) -> DataFrame:
+    status = grade_level(shift, warn_from=warn_from, fail_from=fail_from)
+    figures = ["observed_rows", shift.alias("shift"), status.alias("status")]
+    return columns.select(*_WEEK, "column_name", *figures)
