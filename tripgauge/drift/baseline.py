@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripgauge.concurrency import run_together
 from tripgauge.errors import IncompatibleInputError, TooFewRowsError
 from tripgauge.functions.numeric import constant, finite_or_null
+from tripgauge.operators.ks import Outline
 from tripgauge.operators.metrics import column_moments
 from tripgauge.operators.quantiles import exact_quantiles
 from tripgauge.operators.reshape import finite_values, one_row_each
@@ -65,6 +66,13 @@ class Baseline:
         counts = self.statistic("value_count")
         return {name: min(count, self.sample_size or count) for name, count in counts.items()}
 
+    def outlines(self) -> dict[str, Outline]:
+        means, deviations = self.statistic("mean_value"), self.statistic("std_value")
+        return {
+            name: Outline(count, means[name], deviations[name] or 1.0)
+            for name, count in self.value_totals().items()
+        }
+
     def with_sample(self, sample: DataFrame, size: int) -> Baseline:
         """This baseline with the rows of ``draw_sample`` in place of all values."""
         column, value = F.col("column_name"), F.col("sample_value")
@@ -77,7 +85,7 @@ class Baseline:
             _PROFILE_FILE,
             {
                 "version": PROFILE_VERSION,
-                "row_count": max(self.statistic("row_count").values(), default=0),
+                "row_count": max(self.statistic("row_count").values()),
                 "moments": self.moments,
                 "categories": self.categories,
                 "category_columns": self.category_columns,

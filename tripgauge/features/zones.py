@@ -16,6 +16,9 @@ from tripgauge.operators.summaries import to_records
 # A zone's slot is its index in the list of zones, which is sorted by id.
 PICKUP_SLOT, DROPOFF_SLOT = "pickup_slot", "dropoff_slot"
 
+# Centres and the priors of all routes between them become literals in the plan.
+MAX_ZONES = 300
+
 
 class Zone(NamedTuple):
     zone_id: int
@@ -25,7 +28,7 @@ class Zone(NamedTuple):
 
 def zones_from(centres: DataFrame) -> tuple[Zone, ...]:
     """The zones of a table of centres, sorted by id."""
-    rows = to_records(centres.select(*Zone._fields), "the table of zone centres")
+    rows = to_records(centres.select(*Zone._fields), "the table of zone centres", MAX_ZONES)
     if not rows:
         raise TooFewRowsError("there are no zone centres")
     return tuple(sorted(Zone(**row) for row in rows))

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 
 from tripgauge.errors import IncompatibleInputError
 from tripgauge.features.state import FEATURES, FeatureState, require_same_features
-from tripgauge.models.regressor import MedianBaseline, Regressor
+from tripgauge.models.regressor import PREDICTION, MedianBaseline, Regressor
 from tripgauge.models.ridge import Ridge
 from tripgauge.models.trees import BoostedTrees, RandomForest
+from tripgauge.operators.metrics import error_metrics
+from tripgauge.operators.summaries import pin
 from tripgauge.sources.folders import Folder, Version
+from tripgauge.sources.schemas import LABEL
+from tripgauge.sources.scratch import cached
 
 _FAMILIES = {kind.model_type: kind for kind in (MedianBaseline, Ridge, RandomForest, BoostedTrees)}
 _MODEL_FILE = "model.json"
@@ -36,6 +40,12 @@ class DurationModel:
         """The ``keep`` columns, the features and the prediction. Shuffles nothing."""
         return self.regressor.predict(self.state.transform(trips, keep))
 
+    def errors(self, trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The error metrics on labelled trips, per group. They are computed at once."""
+        kept = [*keys, LABEL]
+        with cached(self.predict(trips, kept).select(*kept, PREDICTION)) as scored:
+            return pin(error_metrics(scored, keys, LABEL, PREDICTION))
+
     def register(self, registry: Folder, metadata: Mapping | None = None) -> Version:
         """Save as the registry's next version. Earlier versions stay as they are."""
         with registry.publish() as version:

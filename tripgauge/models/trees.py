@@ -82,8 +82,8 @@ class TreeEnsemble(Regressor):
     def _in_fixed_layout(cls, train: DataFrame, rows: int, keep: Sequence[str] = ()) -> DataFrame:
         """Feature vectors in partitions and an order that depend on the trips alone.
 
-        Spark draws each tree's rows by partition and position. Fixing both makes a seed give the
-        same trees on any cluster and from any files. The checkpoint spares each of a fit's
+        Spark draws each tree's rows by partition and position. Fixing both makes a seed draw the
+        same rows on any cluster and from any files. The checkpoint spares each of a fit's
         hundreds of jobs from shipping the whole feature plan to its tasks.
         """
         worthwhile = min(math.ceil(rows / cls.min_rows_per_task), _SMALL_TABLE_TASKS)

@@ -8,27 +8,24 @@ both sides, which makes them whole numbers and the result the same for any parti
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.numeric import constant, finite_or_null, is_finite
-from tripgauge.operators.summaries import attach, has_at_most, pin
+from tripgauge.functions.numeric import finite_or_null
+from tripgauge.operators.ks_cells import compare_in_cells
+from tripgauge.operators.summaries import has_at_most
 
 # The most values of one column that one task is ever given to sort, from either side.
 SORTABLE_VALUES = 1_000_000
 
-_CELLS_PER_DEVIATION = 1024
-_OUTERMOST_CELL = 8192
-_CELL = ["_cell", "_column"]
-
 
 class Outline(NamedTuple):
-    """Roughly how many baseline values a column has, and where. It affects only the speed."""
+    """How many baseline values a column has, and roughly where. A poor guess only costs time."""
 
     size: int
     centre: float
@@ -46,21 +43,15 @@ def ks_distances(
     largest = max(outline.size for outline in columns.values())
     if largest <= SORTABLE_VALUES and has_at_most(rows, SORTABLE_VALUES):
         return _compare_whole_columns(rows, keys, baseline, list(columns))
-
-    def in_cells(table: DataFrame, *keep: str) -> DataFrame:
-        stacked = table.select(*keep, F.posexplode(F.array(*columns)).alias("_column", "value"))
-        return stacked.where(is_finite("value")).withColumn("_cell", _cell(columns.values()))
-
-    observed, expected = in_cells(rows, *keys), in_cells(baseline)
-    open_cells = pin(_open_cells(observed, _count_all_cells(expected, len(columns)), keys))
-    widest = _widest_gaps(_values_in(open_cells, observed, expected, keys), keys)
-    name = F.get(F.lit(list(columns)), "_column").alias("column_name")
-    return widest.select(*keys, name, "ks_statistic")
+    scales = {name: (outline.centre, outline.spread) for name, outline in columns.items()}
+    return compare_in_cells(rows, keys, baseline, scales)
 
 
 def _compare_whole_columns(
     rows: DataFrame, keys: Sequence[str], baseline: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
+    """Each task gets one column: a list of values per group, and one for the baseline."""
+
     def compare(groups: pa.Table, expected: pa.Table) -> pa.Table:
         base, distances = np.sort(expected["values"].combine_chunks().flatten()), []
         for listed in groups["values"]:
@@ -78,124 +69,3 @@ def _compare_whole_columns(
     schema = observed.drop("values").withColumn("ks_statistic", F.lit(None).cast("double")).schema
     paired = observed.groupBy("column_name").cogroup(expected.groupBy("column_name"))
     return paired.applyInArrow(compare, schema).dropna(subset="ks_statistic")
-
-
-def _cell(outlines: Iterable[Outline]) -> Column:
-    """Cells in value order: fine around the column's centre, and wider the further out."""
-    _, *positions = zip(*outlines)
-    centre, spread = (F.get(constant(each, "array<double>"), "_column") for each in positions)
-    deviations = (F.col("value") - centre) / spread
-    steps_out = F.floor(F.log(1 + F.abs(deviations)) * _CELLS_PER_DEVIATION)
-    return (F.signum(deviations) * F.least(steps_out, F.lit(_OUTERMOST_CELL))).cast("int")
-
-
-def _count_all_cells(expected: DataFrame, columns: int) -> DataFrame:
-    """The baseline's ``_base`` count in every cell of every column, empty cells included."""
-    cells = expected.sparkSession.range(-_OUTERMOST_CELL, _OUTERMOST_CELL + 1, numPartitions=1)
-    zeros = cells.select(F.col("id").cast("int"), F.explode(F.lit(list(range(columns)))), F.lit(0))
-    ones = expected.select(*_CELL, F.lit(1).alias("_base"))
-    return ones.union(zeros).groupBy(*_CELL).agg(F.sum("_base").alias("_base"))
-
-
-def _open_cells(observed: DataFrame, base_cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cells in which a group's widest gap may lie, each with the ``_lead`` it starts from.
-
-    The gaps at the cells' edges are exact. A cell stays open if the widest of them could be
-    matched inside it, were all values of one side to come before those of the other.
-    """
-    own_cells = observed.groupBy(*keys, *_CELL).agg(F.count("*").alias("_own"))
-    test = [*keys, "_column"]
-    both = own_cells.join(_cumulative(base_cells, ["_column"], "_base"), _CELL)
-    cells = _cumulative(both, test, "_own")
-
-    own_before, base_before = F.col("_own_before"), F.col("_base_before")
-    own_after, base_after = own_before + F.col("_own"), base_before + F.col("_base")
-    lead = _gap(own_before, base_before)
-    certain = F.max(F.greatest(F.abs(lead), F.abs(_gap(own_after, base_after))))
-    possible = F.greatest(_gap(own_after, base_before), -_gap(own_before, base_after))
-    return (
-        cells.withColumn("_open", possible >= certain.over(Window.partitionBy(*test)))
-        .where("_open")
-        .select(*keys, *_CELL, "_own_total", "_base_total", lead.alias("_lead"))
-    )
-
-
-def _cumulative(cells: DataFrame, series: Sequence[str], count: str) -> DataFrame:
-    whole = Window.partitionBy(*series)
-    before = F.sum(count).over(whole.orderBy("_cell")) - F.col(count)
-    total = F.sum(count).over(whole).cast("double")
-    return cells.withColumns({f"{count}_before": before, f"{count}_total": total})
-
-
-def _values_in(
-    open_cells: DataFrame, observed: DataFrame, expected: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The distinct values of both sides that fall in open cells, with their counts."""
-
-    def counted(values: DataFrame) -> DataFrame:
-        return values.groupBy(*values.columns).agg(F.count("*").alias("value_count"))
-
-    def if_open(values: DataFrame) -> DataFrame:
-        return attach(values, open_cells, [*keys, *_CELL], "inner")
-
-    # Where the cells are too many to broadcast, repeated values are merged before the shuffle.
-    own = counted(if_open(observed)) if open_cells.isLocal() else if_open(counted(observed))
-    base = counted(attach(expected, open_cells, _CELL, "left_semi"))
-    both = own.unionByName(base, allowMissingColumns=True)
-    return both.withColumn("_is_base", F.isnull("_lead"))
-
-
-def _widest_gaps(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge both sides in value order, in slices of equal size however full a cell is.
-
-    Each slice finds its own widest gaps, which are then shifted by what the cell's earlier slices
-    leave. The sliced rows are used once only, so their sampled bounds need no checkpoint.
-    """
-
-    def in_earlier_slices(count: Column, *within: str) -> Column:
-        earlier = Window.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(count).over(earlier.partitionBy(*_CELL, *within)), F.lit(0))
-
-    ranged = values.repartitionByRange("_column", "value")
-    pieces = _gaps_within_slices(ranged.withColumn("_slice", F.spark_partition_id()), keys)
-    own_before = in_earlier_slices(F.col("value_count"), "_is_base", *keys)
-    lead = F.col("_lead") + _gap(own_before, in_earlier_slices(_base_count()))
-    widest = F.greatest(F.col("_ahead") + F.col("_lead"), F.col("_behind") - F.col("_lead"))
-    return (
-        pieces.withColumn("_lead", lead)
-        .where(F.col("_base_total") > 0)
-        .groupBy(*keys, "_column")
-        .agg(F.max(widest / (F.col("_own_total") * F.col("_base_total"))).alias("ks_statistic"))
-    )
-
-
-def _gaps_within_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How far each group gets ``_ahead`` and ``_behind``, counting from a slice of a cell."""
-    count, is_base = F.col("value_count"), F.col("_is_base")
-    so_far = Window.orderBy("value", is_base.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    both_sides = so_far.partitionBy(*_CELL, "_slice")
-    last_base_value = F.max(F.when(is_base, F.col("value"))).over(both_sides)
-    last_base_count = F.last(F.when(is_base, count), ignorenulls=True).over(both_sides)
-    tied = F.when(last_base_value == F.col("value"), last_base_count).otherwise(0)
-
-    piece = [*_CELL, "_slice", "_is_base", *keys]
-    own, base = F.col("_own"), F.col("_base")
-    return (
-        sliced.withColumns({"_base": F.sum(_base_count()).over(both_sides), "_tied": tied})
-        .withColumn("_own", F.sum(count).over(so_far.partitionBy(*piece)))
-        .groupBy(*piece, "_own_total", "_base_total", "_lead")
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.max(_gap(own, base)).alias("_ahead"),
-            F.max(-_gap(own - count, base - F.col("_tied"))).alias("_behind"),
-        )
-    )
-
-
-def _base_count() -> Column:
-    return F.when(F.col("_is_base"), F.col("value_count")).otherwise(0)
-
-
-def _gap(own: Column, base: Column) -> Column:
-    """How far a group is ahead of the baseline after so many values of each."""
-    return own * F.col("_base_total") - base * F.col("_own_total")

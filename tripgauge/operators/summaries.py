@@ -31,11 +31,13 @@ def from_records(
     return spark.createDataFrame(table, schema)
 
 
-def to_records(summary: DataFrame, what: str = "a summary") -> list[Record]:
+def to_records(
+    summary: DataFrame, what: str = "a summary", max_rows: int = MAX_COLLECTED_ROWS
+) -> list[Record]:
     """All rows of a table that must be small. A larger one is refused, never cut short."""
-    rows = summary.take(MAX_COLLECTED_ROWS + 1)
-    if len(rows) > MAX_COLLECTED_ROWS:
-        raise TooManyRowsError(f"{what} has more than {MAX_COLLECTED_ROWS} rows")
+    rows = summary.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise TooManyRowsError(f"{what} has more than {max_rows} rows")
     return [row.asDict(recursive=True) for row in rows]
 
 

@@ -127,7 +127,8 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that measures the feed on six dimensions of quality."""
-    return quality.measure_quality(_judged(spark, data_dir), DEFAULTS.quality)
+    measures = quality.measure_quality(_judged(spark, data_dir), DEFAULTS.quality)
+    return measures.drop("newest_pickup", "oldest_pickup", "span_days")
 
 
 def batch_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
