@@ -120,8 +120,8 @@ def test_a_fold_is_fitted_without_its_future(inputs):
     folds = Folds.of(inputs.train_features, QUICK.training)
     slower = F.col(LABEL) * F.when(F.col(BLOCK) == 3, 5).otherwise(1)
     altered = dataclasses.replace(folds, rows=folds.rows.withColumn(LABEL, slower))
-    before = RandomForest.tune(folds, [SMALL_TREES], seed=1).best.fold_maes
-    after = RandomForest.tune(altered, [SMALL_TREES], seed=1).best.fold_maes
+    before = RandomForest.tune(folds, [SMALL_TREES], seed=1).trials[0].fold_maes
+    after = RandomForest.tune(altered, [SMALL_TREES], seed=1).trials[0].fold_maes
     assert after[:2] == pytest.approx(before[:2], rel=1e-12)
     assert after[2] > 5 * before[2]
 

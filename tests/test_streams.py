@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, by_key, prediction, report
 from tests.compare import assert_same_rows, run_sql
-from tripgauge.errors import MissingInputError
+from tripgauge.errors import IncompatibleInputError, MissingInputError
 from tripgauge.operators.summaries import from_records
 from tripgauge.queries import serving, streams, streams_sql
 from tripgauge.queries.inputs import Inputs
@@ -150,6 +150,30 @@ def test_the_log_holds_each_ids_newest_score(spark, run_roughly, folder, inputs,
     assert_same_rows(job.rejected.read().select(errors.columns), errors)
 
 
+def test_a_stream_waits_for_its_first_file_but_not_for_its_folder(spark, folder, tmp_path):
+    inbox, schema = tmp_path / "inbox", TABLES["http_calls"]
+    with pytest.raises(MissingInputError):
+        read_stream(spark, str(inbox), schema)
+    inbox.mkdir()
+    job = RequestRate(folder).catch_up(read_stream(spark, str(inbox), schema))
+    assert job.windows.updates() == 0
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, inputs, folder):
+    job = PredictionUpsert(folder)
+    job.process(from_records(spark, [prediction("a", write_seq=1)], PREDICTION_WRITES), 0)
+    with pytest.raises(IncompatibleInputError, match="no checkpoint"):
+        job.catch_up(inputs.stream("prediction_writes"))
+
+
+def test_a_micro_batch_without_usable_rows_changes_nothing(spark, folder):
+    labelled = prediction("a", actual_duration_min=12.0, feedback_at_utc=at())
+    job = ErrorQuantiles(folder)
+    for number, rows in enumerate([[], [labelled], [prediction("b")]]):
+        job.process(from_records(spark, rows, PREDICTION_LOG), number)
+    assert [row.labelled for row in job.result().collect()] == [1] * 20
+
+
 @pytest.mark.parametrize("keys", [[], ["id"]])
 def test_folding_parts_keeps_the_table_and_its_history(spark, folder, monkeypatch, keys):
     monkeypatch.setattr(tables, "PARTS_TO_FOLD", 2)

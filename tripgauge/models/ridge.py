@@ -60,7 +60,7 @@ class Ridge(Regressor):
             Trial(params, tuple(sums[fold, draw] / folds.sizes[fold] for fold in folds.numbers))
             for draw, params in enumerate(draws)
         ]
-        return Tuning(trials, cls._solve(everything, best_trial(trials).params, seed))
+        return Tuning(cls._solve(everything, best_trial(trials).params, seed), trials)
 
     @classmethod
     def _solve(cls, moments: CoMoments, params: Params, seed: int) -> Self:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tripgauge.datasets.splits import with_fold_blocks
 from tripgauge.models.regressor import Params, Regressor
+from tripgauge.operators.summaries import Record
 from tripgauge.settings import Search, TrainingSettings
 
 
@@ -49,14 +50,27 @@ class Trial:
 
 @dataclass(frozen=True)
 class Tuning:
-    """All trials of a search, and the best one's settings refitted on the whole train split."""
+    """A model fitted on the whole train split, and the trials that chose its settings, if any."""
 
-    trials: Sequence[Trial]
     model: Regressor
+    trials: Sequence[Trial] = ()
 
     @property
-    def best(self) -> Trial:
-        return best_trial(self.trials)
+    def cv_mae(self) -> float | None:
+        return best_trial(self.trials).cv_mae if self.trials else None
+
+    def trial_records(self) -> list[Record]:
+        """Per ``draw``: ``params``, ``fold_maes``, ``cv_mae`` and whether it was ``selected``."""
+        return [
+            {
+                "draw": draw,
+                "params": trial.params,
+                "fold_maes": trial.fold_maes,
+                "cv_mae": trial.cv_mae,
+                "selected": trial is best_trial(self.trials),
+            }
+            for draw, trial in enumerate(self.trials, start=1)
+        ]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -76,7 +76,7 @@ class TreeEnsemble(Regressor):
         fits = [partial(fold_error, params, fold) for params in draws for fold in folds.numbers]
         errors = iter(run_together(rows.sparkSession, *fits, at_once=folds.parallel_fits))
         trials = [Trial(params, tuple(next(errors) for _ in folds.numbers)) for params in draws]
-        return Tuning(trials, cls._grow(rows, best_trial(trials).params, seed))
+        return Tuning(cls._grow(rows, best_trial(trials).params, seed), trials)
 
     @classmethod
     def _in_fixed_layout(cls, train: DataFrame, rows: int, keep: Sequence[str] = ()) -> DataFrame:

@@ -178,6 +178,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if not self.candidates or not set(self.candidates) <= set(MODEL_TYPES):
             raise SettingsError(f"candidates must be some of {', '.join(MODEL_TYPES)}")
+        if min(self.folds, self.parallel_fits) < 1:
+            raise SettingsError("folds and parallel_fits must be at least 1")
 
 
 @dataclass(frozen=True)

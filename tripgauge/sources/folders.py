@@ -41,6 +41,9 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 

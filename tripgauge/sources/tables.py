@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +63,15 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 0
 ) -> DataFrame:
     """The files that arrive in a folder, or a single file, as a stream."""
-    try:
+    source = Folder(spark, path)
+    if not source.exists():
+        raise MissingInputError(f"there is no folder or table at {path}")
+    with suppress(MissingInputError):  # The first file may be yet to arrive.
         require_columns(read_as_stored(spark, path), schema.names, path)
-    except MissingInputError:
-        pass  # Nothing has arrived yet.
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if Folder(spark, path).is_file():
+    if source.is_file():
         # The file source accepts folders and patterns only.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")

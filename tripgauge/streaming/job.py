@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripgauge.errors import IncompatibleInputError
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.scratch import cached
 from tripgauge.streaming.tables import UpdatedTable, touched_by
 
+_CHECKPOINT = "checkpoint"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in ``output``.
@@ -42,13 +45,16 @@ class StreamJob(ABC):
 
         Several sources are stacked, with nulls in the columns that one of them lacks.
         """
+        if self.output.matching("*") and not self.output.has(_CHECKPOINT):
+            # Micro-batches would be numbered from 0 again, and be taken for replays.
+            raise IncompatibleInputError(f"{self.output} is not empty, but holds no checkpoint")
         rows, *others = sources
         for other in others:
             rows = rows.unionByName(other, allowMissingColumns=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", (self.output / "checkpoint").path)
+            .option("checkpointLocation", (self.output / _CHECKPOINT).path)
             .trigger(**trigger)
             .start()
         )
