@@ -89,6 +89,8 @@ class Folder:
     ) -> DataFrame:
         """Write a new Parquet table, and return a frame that reads what was written."""
         path = (self / name).path
+        if rows.isLocal():  # Small by construction, yet Spark would write a file per core.
+            rows = rows.coalesce(1)
         rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
