@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tripgauge.queries import features, monitoring
 from tripgauge.serving.requests import accepted_trips, call_errors, check_calls
 from tripgauge.serving.scoring import score_trips
 from tripgauge.settings import DEFAULTS
+from tripgauge.streaming.outcomes import FeedbackJoin
+from tripgauge.streaming.predictions import PredictionsServed
+from tripgauge.streaming.windows import ErrorQuantiles
 
 HOT_ROWS = 40_000
 
@@ -63,6 +67,23 @@ def test_scans_read_only_the_columns_that_are_used(spark, small_dir):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ErrorQuantiles, ["prediction_log"]),
+        (PredictionsServed, ["prediction_writes"]),
+        (partial(FeedbackJoin, settings=DEFAULTS), ["prediction_writes", "feedback_events"]),
+    ],
+)
+def test_streams_do_not_read_the_logged_features(inputs, folder, capsys, job, tables):
+    query = job(folder).start(*map(inputs.stream, tables))
+    query.awaitTermination()
+    query.explain()
+    scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out))
+    assert "predicted_" in scanned
+    assert "features_json" not in scanned
+
+
 def test_few_duplicates_are_marked_without_moving_the_feed(inputs):
     plan = physical_plan(judge_trips(inputs.table("trips_raw"), DEFAULTS.domain))
     assert "BroadcastHashJoin" in plan

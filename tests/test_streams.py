@@ -170,7 +170,7 @@ def test_a_micro_batch_without_usable_rows_changes_nothing(spark, folder):
     labelled = prediction("a", actual_duration_min=12.0, feedback_at_utc=at())
     job = ErrorQuantiles(folder)
     for number, rows in enumerate([[], [labelled], [prediction("b")]]):
-        job.process(from_records(spark, rows, PREDICTION_LOG), number)
+        job.process(job.prepare(from_records(spark, rows, PREDICTION_LOG)), number)
     assert [row.labelled for row in job.result().collect()] == [1] * 20
 
 

@@ -32,9 +32,13 @@ class StreamJob(ABC):
     def __init__(self, output: Folder) -> None:
         self.output = output
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Filter and narrow the stream itself. Only what is done here reaches the Parquet scan."""
+        return rows
+
     @abstractmethod
     def process(self, rows: DataFrame, number: int) -> None:
-        """Apply one micro-batch. After a stop, the same one may be given again."""
+        """Apply one prepared micro-batch. After a stop, the same one may be given again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -53,7 +57,8 @@ class StreamJob(ABC):
             rows = rows.unionByName(other, allowMissingColumns=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(self.process)
+            self.prepare(rows)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", (self.output / _CHECKPOINT).path)
             .trigger(**trigger)
             .start()

@@ -6,6 +6,7 @@ Both take two sources, the writes and the reports, in either order.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tripgauge.models.regressor import PREDICTION
 from tripgauge.monitoring.signals import live_error
 from tripgauge.operators.summaries import attach, pin
 from tripgauge.serving.feedback import (
+    ACTUAL,
     REPORT_ORDER,
     WRITE_ORDER,
     is_valid_report,
@@ -30,10 +32,13 @@ from tripgauge.sources.schemas import FEEDBACK_EVENTS, PREDICTION_WRITES
 from tripgauge.streaming.job import StreamJob
 from tripgauge.streaming.tables import RowFilter, UpdatedTable, all_rows
 
+_JOINED_WRITE = ("request_id", *WRITE_ORDER, PREDICTION)
 
-def _writes_and_reports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def _unstack(rows: DataFrame, write_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The writes and the reports of a micro-batch."""
     return (
-        rows.dropna(subset="write_seq").select(PREDICTION_WRITES.names),
+        rows.dropna(subset="write_seq").select(*write_columns),
         rows.dropna(subset="feedback_seq").select(FEEDBACK_EVENTS.names),
     )
 
@@ -51,9 +56,11 @@ class FeedbackJoin(StreamJob):
         self.joined = UpdatedTable(output / "joined", ["write_seq"], REPORT_ORDER)
         self.reports = UpdatedTable(output / "reports", ["feedback_seq"], ["matched"])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*_JOINED_WRITE, *REPORT_ORDER, ACTUAL)
+
     def process(self, rows: DataFrame, number: int) -> None:
-        writes, reports = _writes_and_reports(rows)
-        writes = writes.select("request_id", *WRITE_ORDER, PREDICTION)
+        writes, reports = _unstack(rows, _JOINED_WRITE)
         writes = writes.withColumn("day", date_of("predicted_at_utc"))
         reports = reports.withColumn("day", date_of("feedback_at_utc"))
         if number:
@@ -104,7 +111,7 @@ class LiveError(StreamJob):
         self.signals = UpdatedTable(output / "signals")
 
     def process(self, rows: DataFrame, number: int) -> None:
-        writes, reports = _writes_and_reports(rows)
+        writes, reports = _unstack(rows, PREDICTION_WRITES.names)
         valid = reports.where(is_valid_report(self._settings.serving))
         run_together(
             rows.sparkSession,

@@ -69,8 +69,11 @@ class PredictionsServed(StreamJob):
         self.counted = UpdatedTable(output / "counted_writes")
         self.totals = UpdatedTable(output / "totals", ["model_version"])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select("write_seq", "model_version", "predicted_at_utc")
+
     def process(self, rows: DataFrame, number: int) -> None:
-        fresh = rows.select("write_seq", "model_version", "predicted_at_utc").distinct()
+        fresh = rows.distinct()
         if number:
             known = self.counted.read(after=number - 1, only=touched_by(rows, ["write_seq"]))
             fresh = fresh.join(known, "write_seq", "left_anti")

@@ -66,11 +66,13 @@ class WeeklyDrift(StreamJob):
         self.totals = UpdatedTable(output / "totals", [*_WEEK, "column_name", "category"])
         self.shifts = UpdatedTable(output / "shifts", [*_WEEK, "column_name"])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        sound = validated_trips(check_fields(rows, self._settings.domain))
+        week = week_of("pickup_datetime").alias("week_start")
+        return sound.select(week, *NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
+
     def process(self, rows: DataFrame, number: int) -> None:
-        sound = validated_trips(check_fields(rows, self._settings.domain)).select(
-            week_of("pickup_datetime").alias("week_start"), *NUMERIC_COLUMNS, *CATEGORY_COLUMNS
-        )
-        with cached(sound):
+        with cached(rows) as sound:
             total = (F.col("mean_value") * F.col("value_count")).alias("total")
             numbers = column_moments(sound, _WEEK, NUMERIC_COLUMNS).select(
                 *_WEEK, "column_name", "value_count", total

@@ -69,6 +69,9 @@ class RequestRate(SlidingWindows):
             measures={"calls": F.col("calls"), "calls_per_second": F.col("calls") / seconds},
         )
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select("called_at_utc", "endpoint", "status_code")
+
 
 class LatencyQuantiles(SlidingWindows):
     """Each endpoint's p95 and p99 latency over the last five minutes, from histogram buckets."""
@@ -87,6 +90,9 @@ class LatencyQuantiles(SlidingWindows):
             },
         )
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select("called_at_utc", "endpoint", "latency_s")
+
 
 class ErrorQuantiles(SlidingWindows):
     """Median and p90 error of the outcomes reported in the last five minutes, from buckets."""
@@ -97,7 +103,7 @@ class ErrorQuantiles(SlidingWindows):
             time="feedback_at_utc",
             seconds=seconds,
             groups=[],
-            counters=ERROR_BUCKETS.count(absolute_error()),
+            counters=ERROR_BUCKETS.count(F.col("error")),
             measures={
                 "labelled": ERROR_BUCKETS.total(),
                 "p50_error_min": ERROR_BUCKETS.quantile(0.5),
@@ -105,5 +111,5 @@ class ErrorQuantiles(SlidingWindows):
             },
         )
 
-    def process(self, rows: DataFrame, number: int) -> None:
-        super().process(labelled(rows), number)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return labelled(rows).select("feedback_at_utc", absolute_error().alias("error"))
