@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tripgauge.errors import TooManyRowsError
 from tripgauge.sources.scratch import checkpoint
@@ -46,6 +46,18 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return not rows.select().offset(count).take(1)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. The executors measure it; no row is collected."""
+    size = F.lit(8 * len(table.columns))
+    for item in table.schema:
+        if isinstance(item.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(item.name), F.lit(0))
+        elif isinstance(item.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(item.name)), F.lit(0))
+    rows, total = table.agg(F.count("*"), F.sum(size)).first()
+    return rows <= MAX_BROADCAST_ROWS and (total or 0) <= MAX_BROADCAST_BYTES
+
+
 def local_if_small(summary: DataFrame) -> DataFrame | None:
     """The summary as a local table, which ``attach`` broadcasts; None if it is too large."""
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()

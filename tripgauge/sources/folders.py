@@ -41,6 +41,11 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, which names the same place on every machine."""
+        return self._file_system.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
