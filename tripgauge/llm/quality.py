@@ -55,7 +55,7 @@ class Training(NamedTuple):
     dimensions: int = 8
     epochs: int = 3
     min_steps: int = 3_000
-    learning_rate: float = 0.1
+    learning_rate: float = 0.5
     seed: int = 0
 
 
