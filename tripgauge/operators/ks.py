@@ -63,9 +63,12 @@ def _compare_whole_columns(
             distances.append(max(ahead.max(), behind.max()) / sizes if sizes else None)
         return groups.drop("values").append_column("ks_statistic", pa.array(distances, "double"))
 
-    lists = [F.collect_list(finite_or_null(name)).alias(name) for name in columns]
-    observed = rows.groupBy(*keys).agg(*lists).unpivot(list(keys), None, "column_name", "values")
-    expected = baseline.agg(*lists).unpivot([], None, "column_name", "values")
+    def listed(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+        values = table.unpivot(list(groups), list(columns), "column_name", "value")
+        finite = F.collect_list(finite_or_null("value")).alias("values")
+        return values.groupBy(*groups, "column_name").agg(finite)
+
+    observed, expected = listed(rows, keys), listed(baseline, [])
     schema = observed.drop("values").withColumn("ks_statistic", F.lit(None).cast("double")).schema
     paired = observed.groupBy("column_name").cogroup(expected.groupBy("column_name"))
     return paired.applyInArrow(compare, schema).dropna(subset="ks_statistic")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.operators.summaries import is_small
+from tripgauge.operators.summaries import store_and_measure
 from tripgauge.sources.scratch import checkpoint
 
 ROWS_PER_SALT = 100_000
@@ -26,8 +26,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     A table that proves small is broadcast, so that the rows stay where they are. A larger one
     meets them in ``salted_join``.
     """
-    table = checkpoint(table)
-    if is_small(table):
+    table, is_small = store_and_measure(table)
+    if is_small:
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 

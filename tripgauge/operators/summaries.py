@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
@@ -46,37 +46,38 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return not rows.select().offset(count).take(1)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table may be broadcast. The executors measure it; no row is collected."""
-    size = F.lit(8 * len(table.columns))
+def store_and_measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a table once, into a checkpoint, and tell whether it is small enough to broadcast.
+
+    The tasks that store it measure it, so no row is collected before its size is known.
+    """
+    row_bytes, size = F.lit(8 * len(table.columns)), Observation()
     for item in table.schema:
         if isinstance(item.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(item.name), F.lit(0))
+            row_bytes += F.coalesce(F.octet_length(item.name), F.lit(0))
         elif isinstance(item.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(item.name)), F.lit(0))
-    rows, total = table.agg(F.count("*"), F.sum(size)).first()
-    return rows <= MAX_BROADCAST_ROWS and (total or 0) <= MAX_BROADCAST_BYTES
-
-
-def local_if_small(summary: DataFrame) -> DataFrame | None:
-    """The summary as a local table, which ``attach`` broadcasts; None if it is too large."""
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    fields = [
-        StructField(item.name, item.dataType, nullable=column.null_count > 0)
-        for item, column in zip(summary.schema, head.columns, strict=True)
-    ]
-    return summary.sparkSession.createDataFrame(head, StructType(fields))
+            row_bytes += F.coalesce(F.octet_length(F.col(item.name).cast("string")), F.lit(0))
+    fits = (F.count("*") <= MAX_BROADCAST_ROWS) & (F.sum(row_bytes) <= MAX_BROADCAST_BYTES)
+    stored = checkpoint(table.observe(size, F.coalesce(fits, F.lit(True)).alias("is_small")))
+    return stored, size.get["is_small"]
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary now, so that later uses do not go back to the rows behind it.
+    """Compute a summary now and once, so that later uses do not go back to the rows behind it.
 
-    One that proves small becomes a local table. A larger one is checkpointed instead.
+    One that proves small becomes a local table. A larger one stays a checkpoint.
     """
-    local = local_if_small(summary)
-    return checkpoint(summary) if local is None else local
+    if summary.isLocal():
+        return summary
+    stored, is_small = store_and_measure(summary)
+    if not is_small:
+        return stored
+    rows = stored.toArrow()
+    fields = [
+        StructField(item.name, item.dataType, nullable=column.null_count > 0)
+        for item, column in zip(summary.schema, rows.columns, strict=True)
+    ]
+    return summary.sparkSession.createDataFrame(rows, StructType(fields))
 
 
 def attach(
