@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.operators.summaries import attach, local_if_small
+from tripgauge.operators.lookups import salted_join
+from tripgauge.operators.summaries import store_and_measure
+from tripgauge.sources.scratch import checkpoint
+
+MAX_FILTER_WORDS = 2**22
+_MEMBERS_PER_WORD = 2
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,15 +25,33 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def mark_repeats(rows: DataFrame, keys: Sequence[str], sequence: str, name: str) -> DataFrame:
     """Flag the rows whose keys also occur at a lower value of the unique column ``sequence``.
 
-    Null keys match each other. If few keys repeat, they are broadcast and the rows stay where they
-    are. Otherwise first rows are looked up by their sequence number rather than by key, which
-    spreads the copies of a hot key evenly over the tasks.
+    Null keys match each other. The repeats are found now, once, from keys and sequence numbers
+    alone; using the result shuffles nothing. If few keys repeat, they are broadcast. Otherwise the
+    later copies are sought by their sequence number, which spreads a hot key over the tasks.
+    """
+    keyed, is_later = rows.withColumn("_key", F.struct(*keys)), F.col(sequence) > F.col("_first")
+    extents = keyed.groupBy("_key").agg(F.min(sequence).alias("_first"), F.count("*").alias("_n"))
+    repeated, are_few = store_and_measure(extents.where("_n > 1").drop("_n"))
+    if are_few:
+        joined = keyed.join(F.broadcast(repeated), "_key", "left")
+        return joined.withColumn(name, F.coalesce(is_later, F.lit(False))).drop("_key", "_first")
+    later = salted_join(keyed.select("_key", sequence), repeated, "_key", "inner").where(is_later)
+    return _mark_members(rows, checkpoint(later.select(sequence).distinct()), sequence, name)
+
+
+def _mark_members(rows: DataFrame, members: DataFrame, column: str, name: str) -> DataFrame:
+    """Flag the rows whose ``column`` is among the stored members, moving few of the others.
+
+    The members set three bits each in a word of a Bloom filter, which has ``MAX_FILTER_WORDS`` at
+    most and is broadcast. Only rows that pass it are joined, and these are stored with their flag.
     """
-    position, first = F.col(sequence), F.col("_first")
-    extents = rows.groupBy(*keys).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
-    repeated = local_if_small(extents.where("_rows > 1").drop("_rows"))
-    if repeated is None:
-        joined = rows.join(extents.select(first), position == first, "left")
-        return joined.withColumn(name, first.isNull()).drop("_first")
-    is_later = first.isNotNull() & (position > first)
-    return attach(rows, repeated, keys).withColumn(name, is_later).drop("_first")
+    words = min(members.count() // _MEMBERS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(xxhash64({column}), 18), {words})").alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({column}) >> {at} & 63))" for at in (0, 6, 12))
+    bloom = checkpoint(members.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("_bits")))
+
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0")
+    suspects = probed.where(passes).join(members.withColumn(name, F.lit(True)), column, "left")
+    marked = checkpoint(suspects.select(*rows.columns, F.isnotnull(name).alias(name)))
+    return probed.where(~passes).select(*rows.columns, F.lit(False).alias(name)).union(marked)
