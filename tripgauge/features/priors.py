@@ -6,6 +6,7 @@ Speeds derive from the label, so they are learned from train trips only and then
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,17 @@ from tripgauge.errors import TooFewRowsError
 from tripgauge.features.zones import DROPOFF_SLOT, PICKUP_SLOT, Zone, with_zone_slots, zone_id_at
 from tripgauge.functions.geo import DROPOFF, PICKUP, haversine_km
 from tripgauge.functions.numeric import constant, is_finite
+from tripgauge.operators.lookups import look_up
 from tripgauge.operators.quantiles import exact_quantiles
 from tripgauge.operators.summaries import Record, to_records
 from tripgauge.sources.schemas import LABEL
+from tripgauge.sources.scratch import checkpoint
 
 PRIOR_RANGE_KMPH = (1.0, 120.0)
 
+# With more possible routes than this, their priors stay a table instead of entering the plan.
+LITERAL_ROUTES = 10_000
+
 _LEVELS = {
     "zone_hour": ("pickup_zone", "pickup_hour"),
     "route": ("pickup_zone", "dropoff_zone"),
@@ -29,6 +35,14 @@ _LEVELS = {
 _PLACES = ("pickup_zone", "dropoff_zone", "pickup_hour")
 _KEYS = ["prior_level", *_PLACES]
 _HOURS = 24
+_ROUTE_SPEED = "_route_speed"
+
+
+class SpeedPriors(NamedTuple):
+    """The rows of ``learn_speed_priors``. Those of the routes are a table if there may be many."""
+
+    records: Sequence[Record]
+    routes: DataFrame | None = None
 
 
 def learn_speed_priors(train: DataFrame, zones: Sequence[Zone]) -> DataFrame:
@@ -37,12 +51,16 @@ def learn_speed_priors(train: DataFrame, zones: Sequence[Zone]) -> DataFrame:
     return exact_quantiles(speeds, _KEYS, "speed", {"speed_kmph": 0.5}, count)
 
 
-def prior_records(train: DataFrame, zones: Sequence[Zone]) -> list[Record]:
-    """The rows of ``learn_speed_priors``, for ``prior_columns``."""
-    priors = to_records(learn_speed_priors(train, zones), "the table of speed priors")
-    if not priors:
+def fit_priors(train: DataFrame, zones: Sequence[Zone]) -> SpeedPriors:
+    """Learn the priors in the form that ``locate_trips`` and ``prior_columns`` use."""
+    priors, routes = learn_speed_priors(train, zones), None
+    if len(zones) ** 2 > LITERAL_ROUTES:
+        stored, is_route = checkpoint(priors), F.col("prior_level") == "route"
+        priors, routes = stored.where(~is_route), stored.where(is_route)
+    at_most = LITERAL_ROUTES + (_HOURS + 2) * len(zones) + 1
+    if not (records := to_records(priors, "the table of speed priors", at_most)):
         raise TooFewRowsError("there are no train trips to learn speeds from")
-    return priors
+    return SpeedPriors(records, routes)
 
 
 def estimate_speed_priors(train: DataFrame, zones: Sequence[Zone], rank_error: float) -> DataFrame:
@@ -79,15 +97,28 @@ def _at_every_level(speeds: DataFrame) -> DataFrame:
     return repeated.withColumns({place: if_used(place) for place in _PLACES})
 
 
+def locate_trips(trips: DataFrame, priors: SpeedPriors, zones: Sequence[Zone]) -> DataFrame:
+    """Add what ``prior_columns`` needs: the zone slots, and a route's speed if it is in a table."""
+    located = with_zone_slots(trips, zones)
+    if priors.routes is None:
+        return located
+    route = F.array([zone_id_at(zones, slot) for slot in (PICKUP_SLOT, DROPOFF_SLOT)])
+    speeds = priors.routes.select(F.array(*_LEVELS["route"]), "speed_kmph")
+    located, speeds = located.withColumn("_route", route), speeds.toDF("_route", _ROUTE_SPEED)
+    if trips.isStreaming:
+        return located.join(speeds, "_route", "left")
+    return look_up(located, speeds, "_route")
+
+
 def prior_columns(
-    priors: Sequence[Record], zones: Sequence[Zone], distance_km: Column
+    priors: SpeedPriors, zones: Sequence[Zone], distance_km: Column
 ) -> dict[str, Column]:
-    """A trip's two priors, and how long it would take at each. Needs the zone slots.
+    """A trip's two priors, and how long it would take at each. Needs ``locate_trips``.
 
     An unseen hour or route takes its pickup zone's prior, and an unseen zone the global one.
     These fallbacks are resolved here once, so that each lookup is an index into an array.
     """
-    speeds = {tuple(prior[key] for key in _KEYS): prior["speed_kmph"] for prior in priors}
+    speeds = {tuple(prior[key] for key in _KEYS): prior["speed_kmph"] for prior in priors.records}
     slowest, fastest = PRIOR_RANGE_KMPH
 
     def speed(level: str, pickup: int, dropoff: int | None, hour: int | None) -> float:
@@ -96,11 +127,16 @@ def prior_columns(
 
     ids, hours = [zone.zone_id for zone in zones], [*range(_HOURS), None]
     by_hour = [speed("zone_hour", start, None, hour) for start in ids for hour in hours]
-    by_route = [speed("route", start, end, None) for start in ids for end in ids]
-
     start_slot, hour_slot = F.col(PICKUP_SLOT), F.coalesce(F.hour("pickup_datetime"), F.lit(_HOURS))
     zone_hour = F.get(constant(by_hour, "array<double>"), start_slot * len(hours) + hour_slot)
-    route = F.get(constant(by_route, "array<double>"), start_slot * len(ids) + F.col(DROPOFF_SLOT))
+    if priors.routes is None:
+        by_route = [speed("route", start, end, None) for start in ids for end in ids]
+        route_slot = start_slot * len(ids) + F.col(DROPOFF_SLOT)
+        route = F.get(constant(by_route, "array<double>"), route_slot)
+    else:
+        by_zone = constant([speed("zone", start, None, None) for start in ids], "array<double>")
+        unclipped = F.coalesce(_ROUTE_SPEED, F.get(by_zone, start_slot))
+        route = F.least(F.greatest(unclipped, F.lit(slowest)), F.lit(fastest))
     return {
         "zone_hour_speed_prior": zone_hour,
         "route_speed_prior": route,

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tripgauge.concurrency import run_together
 from tripgauge.errors import IncompatibleInputError
 from tripgauge.features.imputation import condition_columns, learn_fill_values
-from tripgauge.features.priors import prior_columns, prior_records
+from tripgauge.features.priors import SpeedPriors, fit_priors, locate_trips, prior_columns
 from tripgauge.features.stateless import calendar_columns, geometry_columns
-from tripgauge.features.zones import Zone, with_zone_slots, zone_columns
+from tripgauge.features.zones import Zone, zone_columns
 from tripgauge.functions.numeric import finite_or_null
 from tripgauge.operators.summaries import Record
 from tripgauge.sources.folders import Folder
@@ -23,7 +23,7 @@ from tripgauge.sources.schemas import COORDINATES, TRIP
 from tripgauge.sources.tables import require_columns
 
 STATE_VERSION = 1
-_STATE_FILE = "feature_state.json"
+_STATE_FILE, _ROUTES_TABLE = "feature_state.json", "route_priors"
 
 # All that is known when a trip starts. Nothing else may enter a feature.
 INPUT_COLUMNS = tuple(name for name in TRIP.names if name not in ("trip_id", "dropoff_datetime"))
@@ -82,12 +82,13 @@ class FeatureState:
     """Zones, fill values, speed priors and the calendar.
 
     Its size depends on the number of zones and not on the number of trips. It enters the plan as
-    literals, so ``transform`` has no join and no shuffle, and works on streams too.
+    literals, so ``transform`` has no join and no shuffle, and works on streams too. Only with over
+    a hundred zones are the routes' priors a table, which is joined.
     """
 
     zones: Sequence[Zone]
     fills: Sequence[Record]
-    priors: Sequence[Record]
+    priors: SpeedPriors
     holidays: Sequence[date]
     rush_hours: Sequence[int]
 
@@ -104,14 +105,14 @@ class FeatureState:
         fills, priors = run_together(
             train.sparkSession,
             lambda: learn_fill_values(train),
-            lambda: prior_records(train, zones),
+            lambda: fit_priors(train, zones),
         )
         return cls(zones, fills, priors, holidays, rush_hours)
 
     def transform(self, trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, then the features in order. Every feature is finite."""
         require_columns(trips, [*keep, *INPUT_COLUMNS], "the table of trips")
-        return with_zone_slots(trips, self.zones).select(*keep, *self._columns)
+        return locate_trips(trips, self.priors, self.zones).select(*keep, *self._columns)
 
     @cached_property
     def _columns(self) -> list[Column]:
@@ -127,6 +128,8 @@ class FeatureState:
         return zero_filled({name: derived[name] for name in FEATURES})
 
     def save(self, folder: Folder) -> None:
+        if self.priors.routes is not None:
+            folder.write_table(_ROUTES_TABLE, self.priors.routes)
         folder.write_json(
             _STATE_FILE,
             {
@@ -134,7 +137,7 @@ class FeatureState:
                 "features": FEATURES,
                 "zones": [zone._asdict() for zone in self.zones],
                 "fills": self.fills,
-                "priors": self.priors,
+                "priors": self.priors.records,
                 "holidays": self.holidays,
                 "rush_hours": self.rush_hours,
             },
@@ -147,10 +150,11 @@ class FeatureState:
         if saved.get("version") != STATE_VERSION:
             raise IncompatibleInputError(f"the state in {folder} is not of version {STATE_VERSION}")
         require_same_features(saved, folder)
+        routes = folder.read_table(_ROUTES_TABLE) if folder.has(_ROUTES_TABLE) else None
         return cls(
             zones=tuple(Zone(**zone) for zone in saved["zones"]),
             fills=saved["fills"],
-            priors=saved["priors"],
+            priors=SpeedPriors(saved["priors"], routes),
             holidays=tuple(map(date.fromisoformat, saved["holidays"])),
             rush_hours=tuple(saved["rush_hours"]),
         )

@@ -16,8 +16,8 @@ from tripgauge.operators.summaries import to_records
 # A zone's slot is its index in the list of zones, which is sorted by id.
 PICKUP_SLOT, DROPOFF_SLOT = "pickup_slot", "dropoff_slot"
 
-# Centres and the priors of all routes between them become literals in the plan.
-MAX_ZONES = 300
+# Up to this many distances are written out for code generation; more are found in a loop.
+UNROLLED_ZONES = 64
 
 
 class Zone(NamedTuple):
@@ -28,7 +28,7 @@ class Zone(NamedTuple):
 
 def zones_from(centres: DataFrame) -> tuple[Zone, ...]:
     """The zones of a table of centres, sorted by id."""
-    rows = to_records(centres.select(*Zone._fields), "the table of zone centres", MAX_ZONES)
+    rows = to_records(centres.select(*Zone._fields), "the table of zone centres")
     if not rows:
         raise TooFewRowsError("there are no zone centres")
     return tuple(sorted(Zone(**row) for row in rows))
@@ -44,7 +44,17 @@ def with_nearest_slots(rows: DataFrame, zones: Sequence[Zone], **points: Point)
     def squared(axis: str, centre: float) -> str:
         return f"(_{axis} - ({centre!r}D)) * (_{axis} - ({centre!r}D))"
 
+    def nearest_in_loop(point: Point) -> Column:
+        def ranked(centre: Column, slot: Column) -> Column:
+            north, east = (F.col(f"_{axis}") - centre[at] for at, axis in enumerate(point))
+            return F.struct((north * north + east * east).alias("distance"), slot.alias("slot"))
+
+        centres = constant([zone[1:] for zone in zones], "array<array<double>>")
+        return F.array_min(F.transform(centres, ranked))["slot"]
+
     def nearest(point: Point) -> Column:
+        if len(zones) > UNROLLED_ZONES:
+            return nearest_in_loop(point)
         distances = ", ".join(
             f"{squared(point.latitude, zone.latitude)} + {squared(point.longitude, zone.longitude)}"
             for zone in zones

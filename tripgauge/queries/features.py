@@ -101,7 +101,7 @@ def approx_speed_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip's two speed priors, and the durations that they lead one to expect."""
     inputs = Inputs(spark, data_dir)
-    learned = priors.prior_records(inputs.train, inputs.zones)
+    learned = priors.fit_priors(inputs.train, inputs.zones)
     columns = priors.prior_columns(learned, inputs.zones, haversine_km(PICKUP, DROPOFF))
-    located = zones.with_zone_slots(inputs.table("trips_raw"), inputs.zones)
+    located = priors.locate_trips(inputs.table("trips_raw"), learned, inputs.zones)
     return located.select("feed_seq", *zero_filled(columns))
