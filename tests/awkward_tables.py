@@ -94,6 +94,9 @@ def awkward_calls() -> list[dict]:
     unreadable += [text.replace("0.4", "NaN"), text[:-1] + ",}"]
     times = ["2025-02-30T10:00:00", "2025-06-01", "2025-06-01T10:00:00+25:00", 20250601, None]
     times += ["2025-03-09T02:30:00Z", "2025-06-01T10:00:00.25-04:00", "2025-06-01T10:00+0530"]
+    times += ["20240715T083000", "2024-07-15T08:30:00,5", "2024-07-15 08:30:00", "2024-07-15T08"]
+    times += ["20240715T0830-04", "2024-0715T08:30", "20240230T083000", "2024-W29-1T08:30:00"]
+    times += ["2020W537T23", "2024-W53-1T08:30", "2025-W01-1T00:00"]
     singles = [
         *unreadable,
         f"\n {text}\t",
@@ -117,7 +120,9 @@ def awkward_calls() -> list[dict]:
         *({"trips": value} for value in (None, sound, f"[{text}]", [sound, None], [[sound]])),
         {"trips": [sound, request_trip(wind_kph=-1), {}]},
         {"trips": [sound], "note": None},
-        f'{{"trips": [{{}}], "trips": [{text}]}}',
+        *(f'{{"trips": {first}, "trips": [{text}]}}' for first in ("[{}]", 5, [1], '"x"', "null")),
+        *(f'{{"trips": [{text}], "trips": {last}}}' for last in (5, [1], json.dumps(f"[{text}]"))),
+        *(f'{{"trips": 5, "trips": {last}}}' for last in (text, [], f"[{text}, 1]", f"[[{text}]]")),
     ]
     return [*map(call, singles), *(call(body, "/predict/batch") for body in batches)]
 

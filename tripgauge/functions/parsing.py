@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-_DATE_TO_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_SECONDS = r":[0-5][0-9]"
-_OFFSET = r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)"
-_PLAIN_TIME = rf"\A(?!0000)({_DATE_TO_MINUTE}{_SECONDS}(?:\.[0-9]{{1,6}})?)\z"
-_ISO_TIME = rf"\A(?!0000)({_DATE_TO_MINUTE}(?:{_SECONDS}(?:\.[0-9]++)?)?){_OFFSET}?\z"
+_HOUR, _SIXTY = "(?:[01][0-9]|2[0-3])", "[0-5][0-9]"
+_DATE, _CLOCK = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", f"{_HOUR}:{_SIXTY}:{_SIXTY}"
+_OFFSET = f"(?:Z|[+-]{_HOUR}(?::?{_SIXTY})?)?"
+_PLAIN_TIME = rf"\A({_DATE}[T ]{_CLOCK}(?:\.[0-9]{{1,6}})?)\z"
+_USUAL_ISO_TIME = rf"\A({_DATE}T{_CLOCK}(?:\.[0-9]++)?){_OFFSET}\z"
+# A calendar, week or ordinal date, then a time to the hour or finer, with or without separators.
+_ANY_ISO_TIME = (
+    r"\A((?!0000)[0-9]{4}(-?)(?:[0-9]{2}\2[0-9]{2}|W[0-9]{2}\2[1-7]|[0-9]{3})"
+    rf"T{_HOUR}(?:(:?){_SIXTY}(?:\3{_SIXTY}(?:[.,][0-9]++)?)?)?){_OFFSET}\z"
+)
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -36,7 +41,32 @@ def parse_plain_time(text: Column) -> Column:
 
 def parse_iso_wall_clock(text: Column) -> Column:
     """The wall clock written in an ISO 8601 date-time; an offset is dropped, not applied."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    usual = F.regexp_extract(text, _USUAL_ISO_TIME, 1).try_cast("timestamp_ntz")
+    bare = F.translate(F.regexp_extract(text, _ANY_ISO_TIME, 1), ",-:", ".")
+    return F.coalesce(usual, F.transform(F.array(bare), _without_separators)[0])
+
+
+def _without_separators(text: Column) -> Column:
+    """The moment in ``20240715T0830``, ``2024W291T08`` or ``2024197T083000.5``, if it exists."""
+    date, clock = F.substring_index(text, "T", 1), F.substring_index(text, "T", -1)
+
+    def number(start: int, digits: int) -> Column:
+        return F.substring(date, start, digits).try_cast("int")
+
+    def in_year(month: Column, day: Column) -> Column:
+        return F.concat_ws("-", F.substring(date, 1, 4), month, day).try_cast("date")
+
+    fourth = in_year(F.lit(1), F.lit(4))  # The 4th of January always lies in week 1.
+    by_week = F.date_add(fourth, 7 * (number(6, 2) - 1) + number(8, 1) - 1 - F.weekday(fourth))
+    by_count = F.date_add(fourth, number(5, 3) - 4)
+    day = (
+        F.when(date.contains("W"), F.when(F.weekofyear(by_week) == number(6, 2), by_week))
+        .when(F.length(date) == 7, F.when(F.year(by_count) == number(1, 4), by_count))
+        .when(F.length(date) == 8, in_year(number(5, 2), number(7, 2)))
+    )
+    digits = F.rpad(clock, F.greatest(F.length(clock), F.lit(6)), "0")
+    time = F.regexp_replace(digits, "^(..)(..)", " $1:$2:")
+    return F.concat(day.cast("string"), time).try_cast("timestamp_ntz")
 
 
 def parse_json(text: Column, data_type: str) -> Column:

@@ -27,6 +27,7 @@ from tripgauge.sources.tables import require_columns
 SINGLE_ENDPOINT, BATCH_ENDPOINT = "/predict", "/predict/batch"
 
 _TRIP_OBJECT = "map<string, string>"
+_TRIP_LIST = f"array<{_TRIP_OBJECT}>"
 
 
 @dataclass(frozen=True)
@@ -126,10 +127,15 @@ def _trip_objects(max_trips: int) -> Column:
     def well_formed(trips: Column) -> Column:
         return F.size(trips).between(1, max_trips) & F.forall(trips, F.isnotnull)
 
-    batch = parse_json(body, f"map<string, array<{_TRIP_OBJECT}>>")
-    candidate = F.when(
-        F.col("endpoint") == SINGLE_ENDPOINT, F.array(F.array(parse_json(body, _TRIP_OBJECT)))
-    ).otherwise(F.transform(F.array(batch), listed_trips))
+    def last_value(of_type: str) -> Column:
+        return F.transform(F.array(parse_json(body, f"map<string, {of_type}>")), listed_trips)[0]
+
+    # An earlier value of a repeated key may have any type. Then the last is taken as text, and is
+    # an array rather than a quoted one only if the body ends with its bracket.
+    as_text = F.when(body.rlike(r"\]\s*\}\s*\z"), last_value("string"))
+    batch = F.coalesce(last_value(_TRIP_LIST), F.from_json(as_text, _TRIP_LIST))
+    single = F.array(parse_json(body, _TRIP_OBJECT))
+    candidate = F.array(F.when(F.col("endpoint") == SINGLE_ENDPOINT, single).otherwise(batch))
     return F.get(F.filter(candidate, well_formed), 0)
 
 
