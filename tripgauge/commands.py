@@ -88,7 +88,10 @@ class Context:
     def run_stream(self, job: StreamJob, *sources: tuple[str, StructType]) -> None:
         pace = self.settings.streaming
         streams = [read_stream(self.spark, *source, pace.files_per_trigger) for source in sources]
-        job.start(*streams, every=pace.trigger_every).awaitTermination()
+        if pace.trigger_every:
+            job.start(*streams, every=pace.trigger_every).awaitTermination()
+        else:
+            job.catch_up(*streams)
 
 
 @command
@@ -342,7 +345,7 @@ def stream_feedback(run: Context, *, writes: str, feedback: str, output: str) ->
     job = FeedbackJoin(run.folder(output), run.settings)
     run.run_stream(job, (writes, schemas.PREDICTION_WRITES), (feedback, schemas.FEEDBACK_EVENTS))
     if job.reports.updates():
-        log.info("%d reports match no write", job.unmatched_reports())
+        log.info("%d reports match no write", job.report_counts().first().unmatched_reports)
 
 
 @command

@@ -16,27 +16,27 @@ from tripgauge.operators.ks import Outline
 from tripgauge.operators.metrics import column_moments
 from tripgauge.operators.quantiles import exact_quantiles
 from tripgauge.operators.reshape import finite_values, one_row_each
-from tripgauge.operators.summaries import Record, to_records
+from tripgauge.operators.summaries import Record, attach, pin, to_records
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 
-PROFILE_VERSION = 1
+PROFILE_VERSION = 2
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
-_PROFILE_FILE, _VALUES_TABLE = "profile.json", "values"
+_PROFILE_FILE, _VALUES_TABLE, _CATEGORIES_TABLE = "profile.json", "values", "categories"
 
 
 @dataclass(frozen=True)
 class Baseline:
     """Everything that the drift checks need to know about the train trips.
 
-    ``moments`` are rows of ``numeric_moments`` and ``categories`` rows of ``category_profile``.
-    ``values`` has the numeric columns, with all train values or a sample of ``sample_size`` in
-    each. It stays a distributed table.
+    ``moments`` are rows of ``numeric_moments``. ``categories`` is the ``category_profile``, if
+    there are categorical columns. ``values`` has the numeric columns, with all train values or a
+    sample of ``sample_size`` in each. Both stay tables, of any size.
     """
 
     moments: Sequence[Record]
-    categories: Sequence[Record]
+    categories: DataFrame | None
     values: DataFrame
     category_columns: Sequence[str] = CATEGORY_COLUMNS
     sample_size: int | None = None
@@ -52,7 +52,7 @@ class Baseline:
         moments, categories = run_together(
             train.sparkSession,
             lambda: to_records(numeric_moments(train, numeric)),
-            lambda: known_categories(train, categorical),
+            lambda: pin(category_profile(train, categorical)) if categorical else None,
         )
         if not moments:
             raise TooFewRowsError("there are no train trips to profile")
@@ -80,14 +80,14 @@ class Baseline:
         return replace(self, values=sample.select(drawn), sample_size=size)
 
     def save(self, folder: Folder) -> None:
-        folder.write_table(_VALUES_TABLE, self.values)
+        tables = {_VALUES_TABLE: self.values, _CATEGORIES_TABLE: self.categories}
+        folder.write_tables({name: rows for name, rows in tables.items() if rows is not None})
         folder.write_json(
             _PROFILE_FILE,
             {
                 "version": PROFILE_VERSION,
                 "row_count": max(self.statistic("row_count").values()),
                 "moments": self.moments,
-                "categories": self.categories,
                 "category_columns": self.category_columns,
                 "sample_size": self.sample_size,
             },
@@ -100,7 +100,7 @@ class Baseline:
             raise IncompatibleInputError(f"{folder} holds no profile of version {PROFILE_VERSION}")
         return cls(
             moments=saved["moments"],
-            categories=saved["categories"],
+            categories=folder.read_table(_CATEGORIES_TABLE) if saved["category_columns"] else None,
             values=folder.read_table(_VALUES_TABLE),
             category_columns=saved["category_columns"],
             sample_size=saved["sample_size"],
@@ -166,26 +166,26 @@ def estimate_quantiles(train: DataFrame, columns: Sequence[str], rank_error: flo
     )
 
 
+def category_totals(counts: DataFrame, keys: Sequence[str], rows: str, present: str) -> DataFrame:
+    """Per group and column of ``count_categories``: all its rows, and those with a value."""
+    with_value = F.when(F.isnotnull("category"), F.col("value_count")).otherwise(0)
+    totals = [F.sum("value_count").alias(rows), F.sum(with_value).alias(present)]
+    return counts.groupBy(*keys, "column_name").agg(*totals)
+
+
 def category_profile(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and frequency of every category, with its column's null rate."""
-    column, count = Window.partitionBy("column_name"), F.col("value_count")
-    all_rows = F.sum(count).over(column)
-    present = F.sum(F.when(F.isnotnull("category"), count)).over(column)
+    counts = pin(count_categories(train, [], columns))
+    totals = F.broadcast(category_totals(counts, [], "rows", "present"))  # One row per column.
     return (
-        count_categories(train, [], columns)
-        .withColumns({"frequency": count / present, "null_rate": (all_rows - present) / all_rows})
-        .dropna(subset="category")
+        counts.dropna(subset="category")
+        .join(totals, "column_name")
+        .withColumn("frequency", F.expr("value_count / present"))
+        .withColumn("null_rate", F.expr("(rows - present) / rows"))
+        .drop("rows", "present")
     )
 
 
-def known_categories(train: DataFrame, columns: Sequence[str]) -> list[Record]:
-    """The rows of ``category_profile``, in order."""
-    if not columns:
-        return []
-    rows = to_records(category_profile(train, columns), "the list of baseline categories")
-    return sorted(rows, key=lambda row: (row["column_name"], row["category"]))
-
-
 def draw_sample(
     train: DataFrame, value_counts: Mapping[str, int], size: int, seed: int
 ) -> DataFrame:

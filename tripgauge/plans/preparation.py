@@ -32,6 +32,9 @@ from tripgauge.sources.tables import require_columns
 SPLIT_TRIPS, FEATURE_TABLE, SAMPLE = "trips", "features", "sample"
 FEATURE_SUMMARY = "feature_summary"
 
+# The readable report shows this many; the profile's table has all.
+REPORTED_CATEGORIES = 100
+
 # What a feature table holds besides the features.
 FEATURE_TABLE_EXTRAS = (LABEL, "pickup_datetime", "trip_id", SPLIT)
 
@@ -87,7 +90,9 @@ def publish_profile(train: DataFrame, output: Folder, settings: Settings) -> Ver
         by_column = {item["column_name"]: item for item in quantiles}
         numbers = [{**item, **by_column[item["column_name"]]} for item in baseline.moments]
         dataclasses.replace(baseline, moments=numbers).save(version)
-        write_report(version, "profile_report", numbers=numbers, categories=baseline.categories)
+        by_size = baseline.categories.orderBy(F.desc("value_count"), "column_name", "category")
+        largest = to_records(by_size.limit(REPORTED_CATEGORIES))
+        write_report(version, "profile_report", numbers=numbers, largest_categories=largest)
     return version
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripgauge.datasets.splits import SPLIT, TRAIN
 from tripgauge.drift import baseline as profile
 from tripgauge.drift.baseline import Baseline
-from tripgauge.drift.checks import category_checks, numeric_checks
+from tripgauge.drift.checks import DETAILS, category_checks, numeric_checks
+from tripgauge.drift.direction import drift_directions
 from tripgauge.ingest.admission import BATCH
 from tripgauge.ingest.rules import is_kept
 from tripgauge.operators.summaries import from_records, pin
@@ -31,7 +32,7 @@ def _sample(train: DataFrame, baseline: Baseline) -> DataFrame:
 
 def build_baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the train split's profile; moments and exact quantiles of each numeric column."""
-    baseline = Inputs(spark, data_dir).saved_baseline(keep_all_values=True)
+    baseline = Inputs(spark, data_dir).saved_baseline()
     return from_records(spark, baseline.moments, _PROFILE_SCHEMA)
 
 
@@ -57,15 +58,15 @@ def continuous_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     split = Inputs(spark, data_dir).split
     baseline = Baseline.measure(split.part(TRAIN), categorical=())
     checks = numeric_checks(split.held_out(), [SPLIT], baseline, DEFAULTS.drift)
-    return checks.drop("row_count", "baseline_rows")
+    return checks.drop(*DETAILS)
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw delivery against train, per categorical column: new labels, shift, chi-squared."""
     inputs = Inputs(spark, data_dir)
-    known = profile.known_categories(inputs.train, CATEGORY_COLUMNS)
+    known = pin(profile.count_categories(inputs.train, [], CATEGORY_COLUMNS))
     counts = profile.count_categories(inputs.table("trips_raw"), BATCH, CATEGORY_COLUMNS)
-    return category_checks(counts, BATCH, known, DEFAULTS.drift).drop("row_count", "baseline_rows")
+    return category_checks(counts, BATCH, known, DEFAULTS.drift).drop("unseen_count", *DETAILS)
 
 
 def sampled_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +96,11 @@ def batch_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = Baseline.measure(inputs.train, categorical=())
     with cached(kept.select(*BATCH, *NUMERIC_COLUMNS)) as values:
         checks = numeric_checks(values, BATCH, baseline, DEFAULTS.drift)
-        return pin(checks.drop("row_count", "baseline_rows"))
+        return pin(checks.drop(*DETAILS))
+
+
+def drift_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way each delivery's kept trips moved from train: means, shares and null rates."""
+    inputs = Inputs(spark, data_dir)
+    windows = delivery_windows(inputs.table("trips_raw"), DEFAULTS)
+    return drift_directions(windows, BATCH, inputs.train, only=is_kept())

@@ -143,3 +143,37 @@ SELECT batch_id, batch_rows,
        CASE WHEN n_fail > 0 THEN 'fail' WHEN n_warn > 0 THEN 'warn' ELSE 'pass' END AS status
 FROM checks GROUP BY batch_id, batch_rows
 """
+
+DRIFT_DIRECTION = f"""
+WITH {SPLITS}, {_KEPT},
+batches AS (SELECT DISTINCT batch_id FROM trips_raw),
+expected AS (
+    SELECT column_name, avg(x) AS baseline_mean, 1 - count(x) / count(*) AS baseline_null_rate,
+           CASE WHEN count(x) = 1 THEN 0 ELSE stddev_samp(x) END AS baseline_std
+    FROM {long_numbers("train", "")} GROUP BY ALL),
+observed AS (
+    SELECT batch_id, column_name, avg(x) AS observed_mean,
+           1 - count(x) / count(*) AS observed_null_rate
+    FROM {long_numbers("kept", "batch_id,")} GROUP BY ALL),
+cells AS (
+    SELECT batch_id, column_name, category, sum(1 - own) AS a, sum(own) AS b
+    FROM (SELECT *, 1 AS own FROM {long_categories("kept", "batch_id,")}
+          UNION ALL SELECT *, 0 FROM batches, {long_categories("train", "")})
+    GROUP BY ALL),
+margins AS (
+    SELECT *, sum(a) OVER whole AS all_a, sum(b) OVER whole AS all_b,
+           sum(a * (category IS NOT NULL)::INT) OVER whole AS present_a,
+           sum(b * (category IS NOT NULL)::INT) OVER whole AS present_b
+    FROM cells WINDOW whole AS (PARTITION BY batch_id, column_name)),
+sides AS (
+    SELECT * FROM (FROM batches, expected) LEFT JOIN observed USING (batch_id, column_name)
+    UNION ALL BY NAME
+    SELECT batch_id, column_name, category,
+           a / nullif(present_a, 0) AS baseline_mean, b / nullif(present_b, 0) AS observed_mean,
+           1 - present_a / nullif(all_a, 0) AS baseline_null_rate,
+           1 - present_b / nullif(all_b, 0) AS observed_null_rate
+    FROM margins WHERE category IS NOT NULL)
+SELECT batch_id, column_name, category, baseline_mean, baseline_std, observed_mean,
+       observed_mean - baseline_mean AS mean_change, baseline_null_rate, observed_null_rate
+FROM sides
+"""

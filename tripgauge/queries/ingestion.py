@@ -18,10 +18,9 @@ from tripgauge.ingest.trips import (
 )
 from tripgauge.plans.ingestion import (
     OUTCOMES,
-    QUARANTINE,
-    VALIDATED,
     FeedRefusedError,
     admit_batches,
+    read_judged,
     validate_feed,
 )
 from tripgauge.queries.inputs import Inputs
@@ -50,15 +49,14 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         log.error("nothing was published, as %s", refusal)
         judged = judge_trips(raw, DEFAULTS.domain)
     else:
-        kept, rejected = version.read_table(VALIDATED), version.read_table(QUARANTINE)
-        judged = kept.unionByName(rejected, allowMissingColumns=True)
+        judged = read_judged(version)
     return judged.select("feed_seq", "trip_id", REASON)
 
 
 def admit_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit or refuse each delivery; its row counts and the gate that it failed, if any."""
     inputs = Inputs(spark, data_dir)
-    raw, baseline = inputs.table("trips_raw"), inputs.saved_baseline(keep_all_values=False)
+    raw, baseline = inputs.table("trips_raw"), inputs.saved_baseline()
     version = admit_batches(raw, baseline, new_scratch_folder(spark), DEFAULTS)
     return version.read_table(OUTCOMES).select(
         *BATCH, "rows_in", "rows_validated", "rows_quarantined", "outcome"
@@ -131,6 +129,12 @@ def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.drop("newest_pickup", "oldest_pickup", "span_days")
 
 
+def batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's distinct ids, its duplicate, invalid and inconsistent rows, and by rule."""
+    judged = judge_trips(_raw(spark, data_dir), DEFAULTS.domain, within=BATCH)
+    return quality.quality_counts(judged, BATCH)
+
+
 def batch_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each delivery's trips are beside its newest, to expose backlogs and bad clocks."""
     return quality.timeliness(_raw(spark, data_dir), BATCH, DEFAULTS.quality)

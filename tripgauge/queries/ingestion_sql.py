@@ -199,3 +199,23 @@ FROM (
                - epoch_us(pickup_datetime)) / 864e8 AS days_old FROM trips_raw)
 GROUP BY batch_id
 """
+
+BATCH_QUALITY_COUNTS = f"""
+WITH {JUDGED_PER_BATCH},
+ids AS (
+    SELECT batch_id, count(*) AS row_count, count(DISTINCT [trip_id]) AS distinct_keys
+    FROM trips_raw GROUP BY batch_id),
+by_rule AS (
+    SELECT batch_id, quarantine_reason AS rule_code, count(*) AS violations,
+           quarantine_reason IN ('GPS_OUT_OF_BOUNDS', 'DURATION_OUT_OF_RANGE', 'SPEED_OUT_OF_RANGE',
+               'INVALID_PASSENGER_COUNT', 'INVALID_VENDOR', 'UNKNOWN_WEATHER_CATEGORY') AS invalid,
+           quarantine_reason IN ('INVALID_TIMESTAMP_ORDER', 'BR_PRECIPITATION_WITHOUT_WET_WEATHER',
+               'BR_SNOW_ABOVE_FREEZING', 'BR_PARTIAL_WEATHER_RECORD') AS inconsistent
+    FROM judged GROUP BY batch_id, quarantine_reason)
+SELECT batch_id, row_count, distinct_keys, row_count - distinct_keys AS duplicate_rows,
+       coalesce(sum(violations) FILTER (invalid), 0)::BIGINT AS invalid_rows,
+       coalesce(sum(violations) FILTER (inconsistent), 0)::BIGINT AS inconsistent_rows,
+       coalesce(list(struct_pack(rule_code, violations) ORDER BY violations DESC, rule_code)
+                FILTER (invalid OR inconsistent), []) AS violations_by_rule
+FROM ids JOIN by_rule USING (batch_id) GROUP BY batch_id, row_count, distinct_keys
+"""

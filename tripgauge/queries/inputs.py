@@ -91,7 +91,6 @@ class Inputs:
         """The standard ridge model, saved and read back."""
         return self.saved_model(self.fit(Ridge, STANDARD_RIDGE))
 
-    def saved_baseline(self, *, keep_all_values: bool) -> Baseline:
-        """The profile of the train split, saved and read back."""
-        settings = DEFAULTS.updated(profile={"keep_all_values": keep_all_values})
-        return Baseline.load(publish_profile(self.train, new_scratch_folder(self.spark), settings))
+    def saved_baseline(self) -> Baseline:
+        """The profile of the whole train split, saved and read back."""
+        return Baseline.load(publish_profile(self.train, new_scratch_folder(self.spark), DEFAULTS))

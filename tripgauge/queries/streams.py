@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.ingest.rules import REASON
@@ -16,14 +14,11 @@ from tripgauge.streaming.predictions import PredictionsServed, PredictionUpsert,
 from tripgauge.streaming.trips import DeliveryValidation, WeeklyDrift
 from tripgauge.streaming.windows import ErrorQuantiles, LatencyQuantiles, RequestRate
 
-log = logging.getLogger(__name__)
-
 
 def stream_validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge deliveries as they arrive; every row of the admitted ones, with its reason."""
     inputs = Inputs(spark, data_dir)
-    baseline = inputs.saved_baseline(keep_all_values=False)
-    job = DeliveryValidation(new_scratch_folder(spark), baseline, DEFAULTS)
+    job = DeliveryValidation(new_scratch_folder(spark), inputs.saved_baseline(), DEFAULTS)
     rows = job.catch_up(inputs.stream("trips_raw")).result()
     return rows.select("feed_seq", "batch_id", "trip_id", REASON)
 
@@ -31,8 +26,7 @@ def stream_validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week of arriving trips against the saved baseline, by mean and by category share."""
     inputs = Inputs(spark, data_dir)
-    baseline = inputs.saved_baseline(keep_all_values=False)
-    job = WeeklyDrift(new_scratch_folder(spark), baseline, DEFAULTS)
+    job = WeeklyDrift(new_scratch_folder(spark), inputs.saved_baseline(), DEFAULTS)
     return job.catch_up(inputs.stream("trips_raw")).result()
 
 
@@ -72,12 +66,20 @@ def stream_predictions_served(spark: SparkSession, data_dir: str) -> DataFrame:
     return PredictionsServed(new_scratch_folder(spark)).catch_up(writes).result()
 
 
+def _joined_feedback(spark: SparkSession, data_dir: str) -> FeedbackJoin:
+    sources = map(Inputs(spark, data_dir).stream, ("prediction_writes", "feedback_events"))
+    return FeedbackJoin(new_scratch_folder(spark), DEFAULTS).catch_up(*sources)
+
+
+def unmatched_feedback_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many streamed reports match no write of the 24 hours before them, or are invalid."""
+    return _joined_feedback(spark, data_dir).report_counts()
+
+
 def stream_feedback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed write with the newest outcome reported within 24 hours of it, if any."""
-    sources = map(Inputs(spark, data_dir).stream, ("prediction_writes", "feedback_events"))
-    job = FeedbackJoin(new_scratch_folder(spark), DEFAULTS).catch_up(*sources)
-    log.info("%d reports match no write", job.unmatched_reports())
-    return job.result().select(
+    joined = _joined_feedback(spark, data_dir).result()
+    return joined.select(
         "write_seq",
         "request_id",
         PREDICTION,

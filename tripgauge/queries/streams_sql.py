@@ -68,6 +68,17 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY write_seq ORDER BY feedback_at_utc DESC, feedback_seq DESC)
 """
 
+UNMATCHED_FEEDBACK_COUNT = f"""
+SELECT count(*) AS reports, count(*) FILTER (NOT matched) AS unmatched_reports,
+       count(*) FILTER (NOT valid) AS invalid_reports
+FROM (
+    SELECT DISTINCT feedback_seq, {VALID_REPORT} IS TRUE AS valid, valid AND EXISTS (
+        FROM prediction_writes w WHERE w.request_id = f.request_id
+        AND feedback_at_utc BETWEEN predicted_at_utc AND predicted_at_utc + INTERVAL 24 HOUR
+    ) AS matched
+    FROM feedback_events f)
+"""
+
 STREAM_LIVE_ERROR = live_error_of(f"({MERGE_PREDICTION_LOG})")
 
 

@@ -97,13 +97,18 @@ class Folder:
         if rows.isLocal():  # Small by construction, yet Spark would write a file per core.
             rows = rows.coalesce(1)
         rows.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(rows.columns) if partition_by else stored
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """``write_table`` for several tables, side by side."""
         writes = [partial(self.write_table, name, rows) for name, rows in tables.items()]
         return run_together(self.spark, *writes)
 
+    def remove_own(self, name: str) -> None:
+        """Remove an entry. Only for what the caller itself has written in this run."""
+        self._file_system.delete(self._child(name), True)
+
     def versions(self) -> Iterator[Version]:
         """The committed versions in this folder, newest first."""
         for number in reversed(self._version_numbers()):

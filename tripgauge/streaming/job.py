@@ -2,13 +2,14 @@
 
 Late rows must always count, so no watermark can be set, and without one Spark's state store
 would hold every window and id for ever. The streams therefore keep their state in their output
-tables: a micro-batch reads back only the keys it touches, and writes only the rows it changes.
+tables: a micro-batch reads back only the keys it touches, and rewrites only their partitions.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripgauge.errors import IncompatibleInputError
+from tripgauge.operators.summaries import from_records
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.scratch import cached
-from tripgauge.streaming.tables import UpdatedTable, touched_by
+from tripgauge.streaming.tables import BEFORE_FIRST, UpdatedTable, touched_by
 
 _CHECKPOINT = "checkpoint"
 
@@ -52,23 +54,41 @@ class StreamJob(ABC):
         if self.output.matching("*") and not self.output.has(_CHECKPOINT):
             # Micro-batches would be numbered from 0 again, and be taken for replays.
             raise IncompatibleInputError(f"{self.output} is not empty, but holds no checkpoint")
-        rows, *others = sources
-        for other in others:
-            rows = rows.unionByName(other, allowMissingColumns=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(rows)
-            .writeStream.foreachBatch(self.process)
+            self.prepare(_stacked(sources))
+            .writeStream.foreachBatch(self._process_unless_done)
             .option("checkpointLocation", (self.output / _CHECKPOINT).path)
             .trigger(**trigger)
             .start()
         )
 
     def catch_up(self, *sources: DataFrame) -> Self:
-        """Process everything that has arrived, and wait until that is done."""
+        """Process everything that has arrived, and wait until that is done.
+
+        If nothing has ever arrived, the tables are those of a micro-batch without rows.
+        """
         self.start(*sources).awaitTermination()
+        updates = {table.updates() for table in self._tables()}
+        if updates == {0}:
+            nothing = from_records(self.output.spark, [], _stacked(sources).schema)
+            self.process(self.prepare(nothing), BEFORE_FIRST)
+        elif len(updates) == 1:
+            for table in self._tables():
+                table.remove_superseded(keep_from=max(updates) - 1)
         return self
 
+    def _process_unless_done(self, rows: DataFrame, number: int) -> None:
+        if any(table.updates() <= number for table in self._tables()):
+            self.process(rows, number)
+
+    def _tables(self) -> list[UpdatedTable]:
+        return [value for value in vars(self).values() if isinstance(value, UpdatedTable)]
+
+
+def _stacked(sources: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sources)
+
 
 def add_to_totals(
     table: UpdatedTable,
@@ -82,7 +102,7 @@ def add_to_totals(
     Columns are summed unless ``merge`` names another aggregate. ``derived`` columns are computed
     anew from the totals and stored beside them.
     """
-    if number == 0:
+    if number <= 0:
         table.apply(number, additions.withColumns(dict(derived or {})))
         return
     merged = [
@@ -91,6 +111,6 @@ def add_to_totals(
         if name not in table.keys
     ]
     with cached(additions):
-        stored = table.read(after=number - 1, only=touched_by(additions, table.keys))
+        stored = table.read(after=number - 1).transform(touched_by(additions, table.keys))
         both = additions.unionByName(stored.select(additions.columns))
         table.apply(number, both.groupBy(*table.keys).agg(*merged).withColumns(dict(derived or {})))

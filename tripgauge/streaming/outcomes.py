@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tripgauge.concurrency import run_together
 from tripgauge.functions.clock import date_of, wall_clock
 from tripgauge.models.regressor import PREDICTION
 from tripgauge.monitoring.signals import live_error
+from tripgauge.operators.lookups import look_up
 from tripgauge.operators.summaries import attach, pin
 from tripgauge.serving.feedback import (
     ACTUAL,
@@ -53,8 +55,9 @@ class FeedbackJoin(StreamJob):
     def __init__(self, output: Folder, settings: Settings) -> None:
         super().__init__(output)
         self._serving = settings.serving
-        self.joined = UpdatedTable(output / "joined", ["write_seq"], REPORT_ORDER)
-        self.reports = UpdatedTable(output / "reports", ["feedback_seq"], ["matched"])
+        by_day = partial(UpdatedTable, partition="unix_date(day)")
+        self.joined = by_day(output / "joined", ["write_seq"], REPORT_ORDER)
+        self.reports = by_day(output / "reports", ["feedback_seq"], ["matched"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*_JOINED_WRITE, *REPORT_ORDER, ACTUAL)
@@ -63,10 +66,11 @@ class FeedbackJoin(StreamJob):
         writes, reports = _unstack(rows, _JOINED_WRITE)
         writes = writes.withColumn("day", date_of("predicted_at_utc"))
         reports = reports.withColumn("day", date_of("feedback_at_utc"))
-        if number:
-            earlier = {"after": number - 1, "only": self._within_reach(rows)}
-            writes = writes.union(self.joined.read(**earlier).select(writes.columns))
-            reports = reports.union(self.reports.read(**earlier).select(reports.columns))
+        if number > 0:
+            near = self._within_reach(rows)
+            writes = writes.union(near(self.joined.read(after=number - 1)).select(writes.columns))
+            earlier_reports = near(self.reports.read(after=number - 1))
+            reports = reports.union(earlier_reports.select(reports.columns))
         # Both tables keep a row's best match so far, so a partial view can never undo one.
         run_together(
             rows.sparkSession,
@@ -84,14 +88,17 @@ class FeedbackJoin(StreamJob):
         days = math.ceil(self._serving.feedback_wait_hours / 24)
         first, last = rows.agg(F.date_sub(F.min(day), days), F.date_add(F.max(day), days)).first()
         ids = rows.select("request_id").distinct()
-        return lambda stored: stored.where(F.col("day").between(first, last)).join(
-            ids, "request_id", "left_semi"
+        in_time = F.col("day").between(first, last)
+        return lambda stored: look_up(stored.where(in_time), ids, "request_id", "left_semi")
+
+    def report_counts(self) -> DataFrame:
+        """One row: the distinct reports, those without a write so far, and the invalid of these."""
+        return self.reports.read().agg(
+            F.count("*").alias("reports"),
+            F.count_if(~F.col("matched")).alias("unmatched_reports"),
+            F.count_if(~is_valid_report(self._serving)).alias("invalid_reports"),
         )
 
-    def unmatched_reports(self) -> int:
-        """How many distinct reports, invalid ones included, match no write so far."""
-        return self.reports.read().where(~F.col("matched")).count()
-
     def result(self) -> DataFrame:
         return self.joined.read().drop("day")
 
@@ -130,7 +137,7 @@ class LiveError(StreamJob):
         limits = self._settings.decision
         full = F.count("feedback_at_utc") == limits.live_max_rows
         full_since = F.when(full, F.min("feedback_at_utc")).alias("full_since")
-        since = self._signal_of(number - 1).first().full_since if number else None
+        since = self._signal_of(number - 1).first().full_since if number > 0 else None
         if since is not None:
             signal = pin(live_error(self._labelled_since(since, number), limits, full_since))
             if signal.first().full_since is not None:
@@ -139,8 +146,7 @@ class LiveError(StreamJob):
 
     def _labelled_since(self, since: datetime, number: int) -> DataFrame:
         recent = F.col("feedback_at_utc") >= wall_clock(since)
-        # An id's newest report is recent if any is, so this filter may run before the parts merge.
-        reported = self.reports.read(after=number, only=lambda rows: rows.where(recent))
+        reported = self.reports.read(after=number).where(recent)
         stored = self._stored_log.where(recent)
         ids = pin(reported.select("request_id").union(stored.select("request_id")).distinct())
         merged = self.log(number, only=lambda rows: attach(rows, ids, ["request_id"], "left_semi"))
@@ -152,7 +158,7 @@ class LiveError(StreamJob):
     def log(self, after: int | None = None, only: RowFilter = all_rows) -> DataFrame:
         """The merged prediction log, as of the given or the last finished micro-batch."""
         after = self.signals.updates() - 1 if after is None else after
-        changes = (table.read(after=after, only=only) for table in (self.writes, self.reports))
+        changes = (only(table.read(after=after)) for table in (self.writes, self.reports))
         return merge_log(only(self._stored_log), *changes, self._settings.serving)
 
     def result(self) -> DataFrame:

@@ -67,15 +67,15 @@ class PredictionsServed(StreamJob):
     def __init__(self, output: Folder) -> None:
         super().__init__(output)
         self.counted = UpdatedTable(output / "counted_writes")
-        self.totals = UpdatedTable(output / "totals", ["model_version"])
+        self.totals = UpdatedTable(output / "totals", ["model_version"], partition="0")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select("write_seq", "model_version", "predicted_at_utc")
 
     def process(self, rows: DataFrame, number: int) -> None:
         fresh = rows.distinct()
-        if number:
-            known = self.counted.read(after=number - 1, only=touched_by(rows, ["write_seq"]))
+        if number > 0:
+            known = self.counted.read(after=number - 1).transform(touched_by(rows, ["write_seq"]))
             fresh = fresh.join(known, "write_seq", "left_anti")
         with cached(fresh):
             additions = fresh.groupBy("model_version").agg(

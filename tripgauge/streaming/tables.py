@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,14 @@ from pyspark.sql.types import StructType
 
 from tripgauge.errors import MissingInputError
 from tripgauge.operators.keyed import newest_per_key
-from tripgauge.operators.summaries import Record, attach
+from tripgauge.operators.summaries import Record, attach, to_records
 from tripgauge.sources.folders import Folder
+from tripgauge.sources.scratch import checkpoint
 
-_UPDATE = "_update"
-PARTS_TO_FOLD = 8
+# The update that shows a table before any micro-batch has run. Update 0 starts afresh.
+BEFORE_FIRST = -1
+
+_PART, _IS_NEW = "table_part", "_is_new"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -25,72 +27,97 @@ def all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
 class UpdatedTable:
-    """A table changed by updates numbered from 0.
+    """Plain Parquet, changed by updates numbered from 0. A commit file lists the live folders.
 
-    Without ``keys`` an update appends. With them, each key keeps the row that is last by ``order``
-    and then by update. An update writes only its own rows, as a new part, and then a small commit
-    file that lists the live parts. So readers see all of an update or none, and an update that is
-    replayed after a stop is recognised and skipped. Eight parts of the same size are folded into
-    one, which keeps both the number of parts and the rewrites of a row logarithmic.
-    """
+    Without ``keys`` an update appends. With them, the live files hold one row per key, the last by
+    ``order`` and then by update, and an update rewrites only the partitions that it changes.
+    ``partition`` is SQL for a whole number that is the same for all rows of a key; the default is a
+    hash of the keys into as many buckets as the first update's session has shuffle partitions.
 
-    folder: Folder
-    keys: Sequence[str] = ()
-    order: Sequence[str] = ()
+    Readers see all of an update or none, and one that is replayed after a stop is skipped.
+    """
 
-    @classmethod
-    def open(cls, folder: Folder) -> UpdatedTable:
-        """A table that some stream has written, for a reader that knows only its folder."""
-        table = cls(folder)
-        commit = table._commit(table.updates() - 1)
-        return cls(folder, commit["keys"], commit["order"])
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        partition: str = "",
+    ) -> None:
+        self.folder, self.keys, self._order, self._partition = folder, keys, order, partition
+        self._written: set[str] = set()
 
     def apply(self, number: int, rows: DataFrame) -> None:
         """Make update ``number``, unless it exists. Without ``order``, its keys must be unique."""
         if self.folder.has(_commit_name(number)):
             return
-        parts = self._commit(number - 1)["parts"] if number else []
-        folded, updates = [], 1
-        while [part["updates"] for part in parts].count(updates) == PARTS_TO_FOLD - 1:
-            folded += [parts.pop() for _ in range(PARTS_TO_FOLD - 1)]
-            updates *= PARTS_TO_FOLD
-
-        rows = rows.withColumn(_UPDATE, F.lit(number).cast("long"))
-        if folded:
-            rows = rows.unionByName(self._scan(folded, rows.schema))
-        name = f"part-{number:09d}-{uuid.uuid4().hex[:8]}"
-        self.folder.write_table(name, self._newest(rows) if folded or self.order else rows)
-        parts.append({"name": name, "updates": updates})
-        layout = {"keys": self.keys, "order": self.order, "schema": rows.schema.jsonValue()}
-        self.folder.write_json(_commit_name(number), {"parts": parts, **layout})
+        fresh = {"parts": {}, "partition": self._partition or self._hash_buckets()}
+        commit = self._commit(number - 1) if number > 0 else fresh
+        commit["schema"] = rows.schema.jsonValue()
+        name = f"table_update={number}-{uuid.uuid4().hex[:8]}"
+        if self.keys:
+            parts = self._upsert(name, rows, commit)
+        else:
+            self.folder.write_table(name, rows)
+            parts = {str(number): name}
+        commit["parts"] |= parts
+        self.folder.write_json(_commit_name(number), commit)
+        self._written |= {name, *parts.values(), _commit_name(number)}
+        self.remove_superseded(keep_from=number - 1)
 
     def updates(self) -> int:
         """How many updates have been made, which is also the number of the next."""
-        names = self.folder.matching("commit-*.json")
-        return int(names[-1].removeprefix("commit-").removesuffix(".json")) + 1 if names else 0
+        names = self.folder.matching("_commit-*.json")
+        return int(names[-1].removeprefix("_commit-").removesuffix(".json")) if names else 0
 
-    def read(self, *, after: int | None = None, only: RowFilter = all_rows) -> DataFrame:
-        """The table after the given or the newest update.
-
-        ``only`` picks rows before the parts are merged. It must keep all rows of a key or none.
-        """
+    def read(self, *, after: int | None = None) -> DataFrame:
+        """A plain scan of the table after the newest update, or the one before it."""
         commit = self._commit(self.updates() - 1 if after is None else after)
-        rows = only(self._scan(commit["parts"], StructType.fromJson(commit["schema"])))
-        return (self._newest(rows) if len(commit["parts"]) > 1 else rows).drop(_UPDATE)
+        return self._scan(commit, commit["parts"])
+
+    def remove_superseded(self, keep_from: int) -> None:
+        """Remove what this very object wrote and no update from ``keep_from`` on still needs."""
+        needed = set()
+        for name in filter(self.folder.has, map(_commit_name, range(keep_from, self.updates()))):
+            parts = self.folder.read_json(name)["parts"].values()
+            needed |= {name, *parts, *(part.partition("/")[0] for part in parts)}
+        for name in self._written - needed:
+            self.folder.remove_own(name)
+        self._written &= needed
+
+    def _upsert(self, name: str, rows: DataFrame, commit: Record) -> dict[str, str]:
+        """Write the partitions that the rows change, and return their folders."""
+        part = F.coalesce(F.expr(commit["partition"]), F.lit(0)).cast("string").alias(_PART)
+
+        def stored_beside(changes: DataFrame) -> DataFrame:
+            touched = to_records(changes.select(part).distinct(), "the list of partitions")
+            return self._scan(commit, {item[_PART] for item in touched} & set(commit["parts"]))
+
+        rows = newest_per_key(rows, self.keys, self._order) if self._order else rows
+        if commit["parts"]:
+            offered = checkpoint(rows)
+            rivals = attach(stored_beside(offered), offered, self.keys, "left_semi")
+            both = rivals.withColumn(_IS_NEW, F.lit(0)).union(offered.withColumn(_IS_NEW, F.lit(1)))
+            winners = newest_per_key(both, self.keys, [*self._order, _IS_NEW]).drop(_IS_NEW)
+            changes = checkpoint(winners.subtract(rivals))
+            rows = attach(stored_beside(changes), changes, self.keys, "left_anti").union(changes)
+        self.folder.write_table(name, rows.select("*", part).hint("rebalance", _PART), [_PART])
+        written = (self.folder / name).matching(f"{_PART}=*")
+        return {folder.partition("=")[2]: f"{name}/{folder}" for folder in written}
+
+    def _hash_buckets(self) -> str:
+        buckets = self.folder.spark.conf.get("spark.sql.shuffle.partitions")
+        return f"pmod(xxhash64({', '.join(self.keys)}), {buckets})" if self.keys else ""
 
     def _commit(self, number: int) -> Record:
-        if number < 0:
-            raise MissingInputError(f"nothing has been written to {self.folder}")
+        if not self.folder.has(_commit_name(number)):
+            raise MissingInputError(f"{self.folder} holds no table, or not the update asked for")
         return self.folder.read_json(_commit_name(number))
 
-    def _scan(self, parts: Sequence[Record], schema: StructType) -> DataFrame:
-        paths = [(self.folder / part["name"]).path for part in parts]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self.keys, [*self.order, _UPDATE]) if self.keys else rows
+    def _scan(self, commit: Record, parts: Iterable[str]) -> DataFrame:
+        paths = [(self.folder / commit["parts"][part]).path for part in parts]
+        return self.folder.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
 
 def touched_by(changes: DataFrame, keys: Sequence[str]) -> RowFilter:
@@ -102,11 +129,12 @@ def touched_by(changes: DataFrame, keys: Sequence[str]) -> RowFilter:
 
     def narrow(stored: DataFrame) -> DataFrame:
         low, high = changes.agg(F.min(keys[0]), F.max(keys[0])).first()
-        in_range = stored.where(F.col(keys[0]).between(low, high))
+        in_range = stored.where(F.col(keys[0]).between(low, high) | F.isnull(keys[0]))
         return attach(in_range, changes.select(*keys).distinct(), keys, "left_semi")
 
     return narrow
 
 
 def _commit_name(number: int) -> str:
-    return f"commit-{number:09d}.json"
+    """Commit files count the updates made so far."""
+    return f"_commit-{number + 1:09d}.json"

@@ -63,8 +63,9 @@ class WeeklyDrift(StreamJob):
     def __init__(self, output: Folder, baseline: Baseline, settings: Settings) -> None:
         super().__init__(output)
         self._baseline, self._settings = baseline, settings
-        self.totals = UpdatedTable(output / "totals", [*_WEEK, "column_name", "category"])
-        self.shifts = UpdatedTable(output / "shifts", [*_WEEK, "column_name"])
+        by_year = partial(UpdatedTable, partition="year(week_start)")
+        self.totals = by_year(output / "totals", [*_WEEK, "column_name", "category"])
+        self.shifts = by_year(output / "shifts", [*_WEEK, "column_name"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         sound = validated_trips(check_fields(rows, self._settings.domain))
@@ -80,7 +81,7 @@ class WeeklyDrift(StreamJob):
             categories = count_categories(sound, _WEEK, CATEGORY_COLUMNS)
             additions = numbers.unionByName(categories, allowMissingColumns=True)
             add_to_totals(self.totals, number, additions)
-            changed_weeks = self.totals.read(after=number, only=touched_by(sound, _WEEK))
+            changed_weeks = self.totals.read(after=number).transform(touched_by(sound, _WEEK))
             self.shifts.apply(number, self._shifts(changed_weeks))
 
     def _shifts(self, totals: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ class SlidingWindows(StreamJob):
         super().__init__(output)
         self._time, self._length, self._groups = time, f"{seconds} seconds", groups
         self._counters, self._measures = counters, measures
-        self.windows = UpdatedTable(output / "windows", ["window_date", "window_start", *groups])
+        keys = ["window_date", "window_start", *groups]
+        self.windows = UpdatedTable(output / "windows", keys, partition="unix_date(window_date)")
 
     def process(self, rows: DataFrame, number: int) -> None:
         pane = F.window(self._time, _SLIDE)["start"].alias("pane")
