@@ -15,7 +15,7 @@ from tripgauge.operators.summaries import to_records
 from tripgauge.plans.reports import write_report
 from tripgauge.serving.feedback import merge_log, unusable_reports
 from tripgauge.serving.requests import accepted_trips, call_errors, check_calls
-from tripgauge.serving.scoring import RESPONSE_COLUMNS, log_entries, score_trips
+from tripgauge.serving.scoring import RESPONSE_COLUMNS, answers, log_entries
 from tripgauge.settings import Settings
 from tripgauge.sources.folders import Folder, Version
 from tripgauge.sources.schemas import PREDICTION_WRITES
@@ -34,10 +34,13 @@ def score_calls(
 ) -> Version:
     """Publish the responses and the rejected calls, then log the predictions.
 
-    The responses are committed first: callers are not denied their answers by a broken log.
+    Each trip is scored once. The responses are committed first: callers are not denied their
+    answers by a broken log.
     """
-    with staged(check_calls(spread(calls), settings)) as checked:
-        scored = score_trips(accepted_trips(checked), model, settings.serving)
+    with (
+        staged(check_calls(spread(calls), settings)) as checked,
+        staged(answers(accepted_trips(checked), model, settings.serving)) as scored,
+    ):
         with output.publish() as version:
             responses = scored.select(*RESPONSE_COLUMNS)
             version.write_tables({RESPONSES: responses, REJECTED: call_errors(checked)})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.models.regressor import PREDICTION
 from tripgauge.operators.keyed import newest_per_key
+from tripgauge.operators.lookups import look_up
 from tripgauge.operators.ordering import best_as_of
 from tripgauge.settings import ServingSettings
 from tripgauge.sources.schemas import PREDICTION_FIELDS, PREDICTION_LOG
@@ -69,7 +70,8 @@ def merge_log(
 def unusable_reports(reports: DataFrame, log: DataFrame, settings: ServingSettings) -> DataFrame:
     """The reports that are ``invalid``, or name an id ``unknown`` to the log, as ``problem``."""
     distinct, valid = reports.distinct(), is_valid_report(settings)
-    unknown = distinct.where(valid).join(log.select("request_id"), "request_id", "left_anti")
+    unknown_ids = _reported_ids(reports, settings).join(log, "request_id", "left_anti")
+    unknown = look_up(distinct.where(valid), unknown_ids, "request_id", "left_semi")
     return (
         distinct.where(~valid)
         .unionByName(unknown)
@@ -77,20 +79,26 @@ def unusable_reports(reports: DataFrame, log: DataFrame, settings: ServingSettin
     )
 
 
+def _reported_ids(reports: DataFrame, settings: ServingSettings) -> DataFrame:
+    return reports.where(is_valid_report(settings)).select("request_id").distinct()
+
+
 def answer_reports(
     reports: DataFrame, log: DataFrame, writes: DataFrame, settings: ServingSettings
 ) -> DataFrame:
     """Per report: ``invalid``, ``unknown``, or ``recorded`` against the prediction then in force.
 
     That is the newest write made by the time of the report, or else the logged row if it was.
+    Predictions whose id no valid report names are dropped before anything is ordered.
     """
     columns = ["request_id", "predicted_at_utc", PREDICTION]
     predictions = writes.select(*columns, "write_seq").unionByName(
         log.select(columns), allowMissingColumns=True
     )
+    asked_for = look_up(predictions, _reported_ids(reports, settings), "request_id", "left_semi")
     matched = best_as_of(
         reports.distinct(),
-        predictions.withColumn("is_write", F.isnotnull("write_seq")),
+        asked_for.withColumn("is_write", F.isnotnull("write_seq")),
         key="request_id",
         probe_id="feedback_seq",
         probe_time="feedback_at_utc",

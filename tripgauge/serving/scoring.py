@@ -45,6 +45,12 @@ def score_trips(accepted: DataFrame, model: DurationModel, settings: ServingSett
     )
 
 
+def answers(accepted: DataFrame, model: DurationModel, settings: ServingSettings) -> DataFrame:
+    """``score_trips`` with only the columns that a response or a log entry needs."""
+    columns = dict.fromkeys([*RESPONSE_COLUMNS, *PREDICTION_FIELDS])
+    return score_trips(accepted, model, settings).select(*columns)
+
+
 def log_entries(scored: DataFrame) -> DataFrame:
     """The log's columns, and the call's ``request_seq`` to order entries of the same moment."""
     return scored.select("request_seq", *PREDICTION_FIELDS)
