@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, Model
@@ -28,13 +30,13 @@ from tripgauge.models.search import Folds, Trial, Tuning, best_trial
 from tripgauge.operators.summaries import Record
 from tripgauge.sources.folders import Folder
 from tripgauge.sources.schemas import LABEL
-from tripgauge.sources.scratch import checkpoint
+from tripgauge.sources.scratch import cached, checkpoint
 
 STANDARD_FOREST = {"trees": 100, "max_depth": 10, "features_per_node": "sqrt"}
 STANDARD_BOOSTING = {"trees": 100, "max_depth": 3, "learning_rate": 0.1}
 
 _VECTOR, _LOG_LABEL = "_features", "_log_minutes"
-_MAX_ROWS_PER_TASK = 250_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 250_000
 _SMALL_TABLE_TASKS = 8
 _SHARED_PARAMS = {
     "max_depth": "maxDepth",
@@ -52,13 +54,12 @@ class TreeEnsemble(Regressor):
     estimator: ClassVar[Callable[..., Estimator]]
     fitted_type: ClassVar[type[Model]]
     spark_params: ClassVar[Mapping[str, str]]
-    min_rows_per_task: ClassVar[int]
 
     trees: Model
 
     @classmethod
     def fit(cls, train: DataFrame, params: Params, seed: int) -> Self:
-        return cls._grow(cls._in_fixed_layout(train, train.count()), params, seed)
+        return cls._grow(_in_fixed_layout(train, train.count()), params, seed)
 
     @classmethod
     def tune(cls, folds: Folds, draws: Sequence[Params], seed: int) -> Tuning:
@@ -66,31 +67,18 @@ class TreeEnsemble(Regressor):
 
         A fit is a long chain of short jobs, so several run side by side on one prepared table.
         """
-        rows = cls._in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])
 
-        def fold_error(params: Params, fold: int) -> float:
+        def fold_error(rows: DataFrame, params: Params, fold: int) -> float:
             model = cls._grow(rows.where(F.col(BLOCK) < fold), params, seed)
             scored = model._apply(rows.where(F.col(BLOCK) == fold))
             return scored.agg(F.avg(F.abs(F.col(PREDICTION) - F.col(LABEL)))).first()[0]
 
-        fits = [partial(fold_error, params, fold) for params in draws for fold in folds.numbers]
-        errors = iter(run_together(rows.sparkSession, *fits, at_once=folds.parallel_fits))
-        trials = [Trial(params, tuple(next(errors) for _ in folds.numbers)) for params in draws]
-        return Tuning(cls._grow(rows, best_trial(trials).params, seed), trials)
-
-    @classmethod
-    def _in_fixed_layout(cls, train: DataFrame, rows: int, keep: Sequence[str] = ()) -> DataFrame:
-        """Feature vectors in partitions and an order that depend on the trips alone.
-
-        Spark draws each tree's rows by partition and position. Fixing both makes a seed draw the
-        same rows on any cluster and from any files. The checkpoint spares each of a fit's
-        hundreds of jobs from shipping the whole feature plan to its tasks.
-        """
-        worthwhile = min(math.ceil(rows / cls.min_rows_per_task), _SMALL_TABLE_TASKS)
-        partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
-        ordered = train.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
-        log_minutes = F.log1p(LABEL).alias(_LOG_LABEL)
-        return checkpoint(_with_vector(ordered).select(*keep, _VECTOR, LABEL, log_minutes))
+        with with_vectors(folds) as ready:
+            rows = ready.vectors
+            fits = [partial(fold_error, rows, *pair) for pair in product(draws, folds.numbers)]
+            errors = iter(run_together(rows.sparkSession, *fits, at_once=folds.parallel_fits))
+            trials = [Trial(draw, tuple(next(errors) for _ in folds.numbers)) for draw in draws]
+            return Tuning(cls._grow(rows, best_trial(trials).params, seed), trials)
 
     @classmethod
     def _grow(cls, vectors: DataFrame, params: Params, seed: int) -> Self:
@@ -129,14 +117,36 @@ class RandomForest(TreeEnsemble):
     estimator = staticmethod(partial(RandomForestRegressor, cacheNodeIds=True))
     fitted_type = RandomForestRegressionModel
     spark_params = {**_SHARED_PARAMS, "trees": "numTrees"}
-    min_rows_per_task = 5_000
 
 
 class BoostedTrees(TreeEnsemble):
     model_type = "boosted_trees"
     estimator, fitted_type = GBTRegressor, GBTRegressionModel
     spark_params = {**_SHARED_PARAMS, "trees": "maxIter", "learning_rate": "stepSize"}
-    min_rows_per_task = 20_000  # A job grows one tree by one level, which is little work per row.
+
+
+@contextmanager
+def with_vectors(folds: Folds) -> Iterator[Folds]:
+    """The folds with their ``vectors``, which all tree searches within the block share."""
+    if folds.vectors is not None:
+        yield folds
+        return
+    with cached(_in_fixed_layout(folds.rows, sum(folds.sizes), keep=[BLOCK])) as vectors:
+        yield replace(folds, vectors=vectors)
+
+
+def _in_fixed_layout(train: DataFrame, rows: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Feature vectors in partitions and an order that depend on the trips alone.
+
+    Spark draws each tree's rows by partition and position. Fixing both makes a seed draw the same
+    rows on any cluster and from any files. The checkpoint spares each of a fit's hundreds of jobs
+    from shipping the whole feature plan to its tasks.
+    """
+    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), _SMALL_TABLE_TASKS)
+    partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    ordered = train.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
+    log_minutes = F.log1p(LABEL).alias(_LOG_LABEL)
+    return checkpoint(_with_vector(ordered).select(*keep, _VECTOR, LABEL, log_minutes))
 
 
 def _with_vector(features: DataFrame) -> DataFrame:

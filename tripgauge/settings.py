@@ -147,14 +147,14 @@ class Selection:
 
 _RIDGE_GRID = {"alpha": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)}
 _FOREST_GRID = {
-    "trees": (20, 30, 40),
-    "max_depth": (6, 7, 8),
+    "trees": (100, 150, 200),
+    "max_depth": (10, 12),
     "min_leaf_rows": (1, 2, 4),
     "features_per_node": ("sqrt", "log2", 0.5),
 }
 _BOOSTING_GRID = {
-    "trees": (8, 12, 16),
-    "learning_rate": (0.2, 0.3, 0.4),
+    "trees": (100, 150),
+    "learning_rate": (0.05, 0.1, 0.2),
     "max_depth": (3, 4, 5),
     "max_bins": (64,),
     "min_leaf_rows": (5, 10, 20, 40),
