@@ -8,7 +8,10 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripgauge.operators.summaries import from_records
 from tripgauge.settings import DEFAULTS
@@ -107,6 +110,15 @@ def report(seq: int, request_id: str | None, minutes: float | None, when: dateti
     }
 
 
+def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:
+    """Store rows as a data folder. They are numbered, and get a trip id, unless they name one."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(schemas.TABLES[name])
+        whole = [{schema.names[0]: n, "trip_id": f"t{n:05d}", **row} for n, row in enumerate(rows)]
+        pq.write_table(pa.Table.from_pylist(whole, schema), data_dir / f"{name}.parquet")
+    return str(data_dir)
+
+
 def copy_tables(source_dir: str, target_dir: str, *names: str) -> None:
     for name in names:
         shutil.copyfile(Path(source_dir, f"{name}.parquet"), Path(target_dir, f"{name}.parquet"))

@@ -11,17 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripgauge.sources.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
@@ -52,7 +48,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
-        return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+        text = f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+        return text.replace(" not null", "")
 
     return [(item.name, describe(item.type)) for item in table.schema]
 

@@ -30,14 +30,20 @@ def spark():
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +64,7 @@ def model(inputs):
 
 @pytest.fixture(scope="session")
 def baseline(inputs):
-    return inputs.saved_baseline(keep_all_values=True)
+    return inputs.saved_baseline()
 
 
 @pytest.fixture

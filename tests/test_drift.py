@@ -64,12 +64,32 @@ def test_chi_squared_by_hand(spark, known, seen, statistic, pvalue, status):
         return [{"column_name": "c", "category": k, "value_count": n} for k, n in counts.items()]
 
     schema = "column_name string, category string, value_count long"
-    counts = from_records(spark, rows(seen), schema)
-    row = category_checks(counts, [], rows(known), DEFAULTS.drift).first()
+    counts, expected = (from_records(spark, rows(side), schema) for side in (seen, known))
+    row = category_checks(counts, [], expected, DEFAULTS.drift).first()
     assert (row.chi2_statistic, row.chi2_pvalue) == pytest.approx((statistic, pvalue))
     assert row.status == status
 
 
+def test_a_baseline_may_have_any_number_of_categories(spark, folder):
+    labels = spark.range(200_000).selectExpr("string(id) AS label", "double(id) AS number")
+    Baseline.measure(labels, ["number"], ["label"]).save(folder)
+    baseline = Baseline.load(folder)
+    half = labels.where("number < 100000").withColumn("batch", F.lit(1))
+    row = by_key(column_checks(half, ["batch"], baseline, DEFAULTS.drift), "column_name")["label"]
+    assert baseline.categories.count() == 200_000
+    assert (row.max_frequency_shift, row.chi2_statistic) == pytest.approx((1 / 200_000, 75_000))
+    assert (row.unseen_count, row.status) == (0, "pass")
+
+
+def test_a_check_shows_which_way_its_column_moved(spark):
+    train = spark.range(3).selectExpr("double(id) AS number", "'a' AS label")
+    later = spark.range(4).selectExpr("double(nullif(-id, 0)) AS number", "'b' AS label", "1 AS k")
+    baseline = Baseline.measure(train, ["number"], ["label"])
+    row = by_key(column_checks(later, ["k"], baseline, DEFAULTS.drift), "column_name")["number"]
+    moved = (row.baseline_mean, row.baseline_std, row.observed_mean, row.observed_null_rate)
+    assert moved == (1, 1, -2, 0.25)
+
+
 def test_the_sample_is_a_uniform_and_repeatable_draw(spark, inputs, medium_dir, baseline):
     sample = drift.draw_reference_sample(spark, medium_dir)
     train = inputs.train.toPandas().set_index("trip_id")
@@ -115,7 +135,7 @@ def test_a_profile_may_keep_only_its_sample(inputs, folder, baseline):
     settings = DEFAULTS.updated(profile={"sample_size": 50, "keep_all_values": False})
     version = publish_profile(inputs.train, folder, settings)
     saved = Baseline.load(version)
-    assert saved.categories == baseline.categories
+    assert_same_rows(saved.categories, baseline.categories)
     assert saved.statistic("q50") == baseline.statistic("q50")
     assert saved.values.agg(*map(F.count, NUMERIC_COLUMNS)).first() == (50,) * 11
     assert version.read_table(SAMPLE).count() == sum(saved.value_totals().values())

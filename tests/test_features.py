@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import NO_WEATHER, NOON, archive, by_key, copy_tables, feed, trip
-from tests.compare import assert_same_rows
+from tests.builders import NO_WEATHER, NOON, archive, by_key, copy_tables, feed, trip, write_tables
+from tests.compare import assert_same_rows, run_sql
 from tripgauge.errors import IncompatibleInputError, MissingInputError, SchemaError
 from tripgauge.features.clustering import learn_zones
 from tripgauge.features.imputation import condition_columns, learn_fill_values
 from tripgauge.features.priors import learn_speed_priors
 from tripgauge.features.state import FEATURES, FeatureState, zero_filled
 from tripgauge.features.zones import PICKUP_SLOT, Zone, with_zone_slots
-from tripgauge.queries import features
+from tripgauge.queries import features, features_sql
 from tripgauge.sources.schemas import COORDINATES
 
 
@@ -93,6 +93,29 @@ def test_points_closer_than_the_grid_still_get_their_own_zones(spark, distinct,
     assert zones == 20 or not any(zone.squared_error for zone in learned)
 
 
+def test_centres_settle_on_their_means_in_a_wide_area(inputs):
+    wide = inputs.train.withColumns({name: F.col(name) * 30 for name in COORDINATES})
+    points = wide.select(*COORDINATES).toPandas().to_numpy().reshape(-1, 2)
+    centres = learn_zones(wide, 20, seed=42).select("latitude", "longitude").toPandas().to_numpy()
+    owners, _ = brute_force.nearest_centres(points, centres)
+    means = np.array([points[owners == zone].mean(axis=0) for zone in range(20)])
+    assert np.hypot(*(means - centres).T).max() < 0.001
+
+
+def test_a_thousand_zones_give_what_comparing_with_all_gives(spark, small_dir, tmp_path):
+    centres = np.random.default_rng(0).uniform((40.6, -74.05), (40.9, -73.75), (999, 2)).tolist()
+    rows = [{"latitude": north, "longitude": east} for north, east in [*centres, centres[0]]]
+    data_dir = write_tables(tmp_path, zone_centres=rows)
+    copy_tables(small_dir, data_dir, "trips_raw", "trips_archive", "holidays")
+    for query in (
+        features.assign_zones,
+        features.speed_prior_features,
+        features.transform_with_saved_state,
+    ):
+        statement = getattr(features_sql, query.__name__.upper())
+        assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+
+
 def test_feature_tables_agree_with_their_own_learned_zones(spark, medium_dir, folder):
     table = features.build_feature_tables(spark, medium_dir)
     ends = [table.select(f"{end}_zone_lat", f"{end}_zone_lon") for end in ("pickup", "dropoff")]

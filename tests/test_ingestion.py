@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import INF, NAN, NO_WEATHER, by_key, feed, trip
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tripgauge.errors import MissingInputError, SchemaError
 from tripgauge.ingest.gates import gate_outcomes, validated_contract
 from tripgauge.ingest.quality import estimate_uniqueness
@@ -12,7 +12,8 @@ from tripgauge.ingest.reasons import audit_rules
 from tripgauge.ingest.rules import REASON, judge_trips
 from tripgauge.plans import ingestion
 from tripgauge.plans.ingestion import FeedRefusedError, admit_batches, read_admitted, validate_feed
-from tripgauge.queries.ingestion import approx_batch_uniqueness
+from tripgauge.queries.drift_sql import COMPARE_BATCHES_TO_BASELINE
+from tripgauge.queries.ingestion import admit_trip_batches, approx_batch_uniqueness
 from tripgauge.settings import DEFAULTS
 
 RELAXED = DEFAULTS.updated(gates={"min_rows": 10})
@@ -93,6 +94,9 @@ def test_validation_publishes_both_tables_and_reports_or_nothing(spark, folder):
     assert reasons(quarantine) == ["INVALID_TIMESTAMP_ORDER"]
     assert version.read_json("validation_report.json")["summary"]["missing_passengers"] == 1
     assert "| uniqueness_ratio | 1 |" in version.read_text("quality_report.md")
+    quality = version.read_json("quality_report.json")
+    assert list(quality["counts"].values()) == [12, 12, 0, 0, 1]
+    assert quality["violations_by_rule"] == [{"rule_code": reasons(quarantine)[0], "violations": 1}]
 
     with pytest.raises(FeedRefusedError, match="schema gate.*in_range on wind_kph"):
         validate_feed(feed(spark, [*sound, trip(wind_kph=INF)]), folder, RELAXED)
@@ -158,3 +162,13 @@ def test_uniqueness_estimates_hold_once_the_sketches_are_full(spark):
     estimates = estimate_uniqueness(spark.range(1_500_000).selectExpr(columns))
     found = by_key(estimates, "batch_id", "distinct_ids_so_far")
     assert found == pytest.approx({0: 500_000, 1: 1_000_000, 2: 1_200_000}, rel=0.02)
+
+
+def test_admission_warns_as_the_check_against_all_of_train(spark, inputs, medium_dir, folder):
+    assert inputs.split.sizes["train"] > DEFAULTS.profile.sample_size
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tripgauge.queries.ingestion.new_scratch_folder", lambda _: folder)
+        admit_trip_batches(spark, medium_dir)
+    stored = folder.published().read_table(ingestion.OUTCOMES).select("batch_id", "warned_columns")
+    exact = run_sql(COMPARE_BATCHES_TO_BASELINE, medium_dir)
+    assert_same_rows(stored, exact.select(stored.columns))

@@ -22,6 +22,8 @@ from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import LABEL
 
 SMALL_TREES = {"trees": 3, "max_depth": 4, "row_share": 0.8, "features_per_node": 0.5}
+_SMALL_GRID = {"grid": {"trees": [2, 3], "max_depth": [1, 2, 3], "min_leaf_rows": [1, 5, 10, 20]}}
+MANY_SMALL = DEFAULTS.updated(training={"random_forest": _SMALL_GRID, "boosted_trees": _SMALL_GRID})
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,7 @@ def tree_results(spark, small_dir, medium_dir):
             "forest": partial(models.random_forest_model, spark, medium_dir),
             "boosting": partial(models.boosted_trees_model, spark, medium_dir),
             "importance": partial(models.tree_feature_importance, spark, small_dir),
-            "search": partial(models.tree_random_search, spark, small_dir),
+            "search": partial(models.tree_random_search, spark, small_dir, MANY_SMALL),
         }
     )
 
@@ -136,6 +138,11 @@ def test_the_tree_search_refits_the_best_of_each_family(tree_results):
     assert draws["val_mae"].dropna().index.tolist() == best
 
 
+def test_the_default_searches_draw_full_sized_ensembles():
+    searches = (DEFAULTS.training.random_forest, DEFAULTS.training.boosted_trees)
+    assert min(trees for search in searches for trees in search.grid["trees"]) >= 100
+
+
 def test_draws_depend_on_the_seed_alone():
     search = dataclasses.replace(DEFAULTS.training.boosted_trees, draws=20)
     assert draw_settings(search, 1) == draw_settings(search, 1) != draw_settings(search, 2)

@@ -12,8 +12,11 @@ from tests.compare import physical_plan
 from tripgauge.concurrency import spread
 from tripgauge.ingest.rules import judge_trips
 from tripgauge.operators.keyed import mark_repeats
+from tripgauge.operators.lookups import look_up
 from tripgauge.operators.ordering import best_as_of, with_position
+from tripgauge.operators.summaries import pin
 from tripgauge.queries import features, monitoring
+from tripgauge.serving import feedback
 from tripgauge.serving.requests import accepted_trips, call_errors, check_calls
 from tripgauge.serving.scoring import score_trips
 from tripgauge.settings import DEFAULTS
@@ -49,7 +52,8 @@ def test_calls_become_predictions_without_a_shuffle_join_or_python(inputs, model
 @pytest.mark.parametrize("result", [accepted_trips, call_errors])
 def test_a_body_is_parsed_once_for_its_endpoint(inputs, result):
     plan = physical_plan(result(check_calls(inputs.table("trip_requests"), DEFAULTS)))
-    assert plan.count("from_json") == 2
+    # One parser per endpoint, and two that run only if the batch parser fails.
+    assert plan.count("from_json") == 4
 
 
 def test_a_split_is_a_filter_on_the_scan(inputs):
@@ -90,6 +94,45 @@ def test_few_duplicates_are_marked_without_moving_the_feed(inputs):
     assert "hashpartitioning" not in plan
 
 
+def test_many_duplicates_are_resolved_once_and_few_other_rows_move(spark, large_table_routes):
+    feed = spark.range(20_000).selectExpr("id", "if(id % 100 = 99, id - 1, id) AS k", "-id AS more")
+    marked = mark_repeats(feed, ["k"], "id", "again")
+    assert not re.search("hashpartitioning|Aggregate|Sort", physical_plan(marked))
+    assert marked.where("again != (id % 100 = 99)").isEmpty()
+    moved = F.spark_partition_id() >= feed.rdd.getNumPartitions()
+    assert marked.count() == 20_000
+    assert 200 <= marked.withColumn("moved", moved).where("moved").count() < 300
+
+
+def test_a_pinned_summary_reads_its_input_once(spark, either_route):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pinned = pin(spark.range(1_000).mapInArrow(counted, "id long").groupBy("id").count())
+    assert (pinned.count(), pinned.count(), seen.value) == (1_000, 1_000, 1_000)
+
+
+def test_predictions_that_no_report_names_are_not_ordered(inputs, monkeypatch):
+    def ordered(probes, candidates, **options):
+        assert candidates.join(probes, "request_id", "left_anti").isEmpty()
+        return best_as_of(probes, candidates, **options)
+
+    monkeypatch.setattr(feedback, "best_as_of", ordered)
+    tables = map(inputs.table, ("feedback_events", "prediction_log", "prediction_writes"))
+    feedback.answer_reports(*tables, DEFAULTS.serving)
+
+
+def test_a_hot_key_meets_a_large_table_in_many_tasks(spark, one_hot_key):
+    table = spark.range(2).selectExpr("string(id = 1) AS k", "id + 7 AS _salt")
+    joined = look_up(one_hot_key.repartition(32), table, "k")
+    assert joined.groupBy("_salt").count().collect() == [(7, HOT_ROWS)]
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_large_groups_are_never_gathered_in_one_task(spark, small_dir, large_table_routes):
     plan = physical_plan(monitoring.latency_percentiles(spark, small_dir))
     assert not re.search("collect_list|percentile", plan)

@@ -98,10 +98,28 @@ def test_scoring_answers_rejects_and_logs_once_however_often_it_runs(spark, mode
 
     logged = by_key(scoring_log(folder / "log").read(), "request_id")
     assert set(logged) == {"retried", "r-0", "r-1"}
+    assert spark.read.parquet((folder / "log").path).count() == 3
     assert logged["retried"][PREDICTION] == alone[PREDICTION]
     assert tuple(json.loads(logged["retried"].features_json)) == FEATURES
 
 
+def test_each_trip_meets_the_model_once(spark, model, folder, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(distance):
+        scored.add(1)
+        return distance
+
+    def predict(_, features):
+        return features.withColumn(PREDICTION, counted("haversine_km"))
+
+    monkeypatch.setattr(type(model.regressor), "predict", predict)
+    requests = calls(spark, [call({"trips": [request_trip()] * 3}, "/predict/batch")])
+    serving.score_calls(requests, model, folder, folder / "log", DEFAULTS)
+    assert (scored.value, scoring_log(folder / "log").read().count()) == (3, 3)
+
+
 def test_responses_are_floored_and_survive_a_broken_log(spark, model, folder, caplog):
     folder.write_text("log", "a file where the log's folder should be")
     hasty = dataclasses.replace(model, regressor=MedianBaseline({}, 0, minutes=0.1))

@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "batch_numeric_drift",
     "batch_timeliness",
     "build_baseline_profile",
+    "categorical_drift",
     "compare_batches_to_baseline",
     "continuous_drift",
     "error_metrics_by_segment",
@@ -34,9 +35,11 @@ SIZE_DEPENDENT = [
     "latency_percentiles",
     "quality_dimensions",
     "rank_candidate_runs",
+    "reproduction_diff",
     "rule_violation_counts",
     "stream_feedback_join",
     "time_series_folds",
+    "unusable_feedback",
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,18 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, by_key, prediction, report
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import at, by_key, prediction, report, write_tables
+from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.running import run_side_by_side
 from tripgauge.errors import IncompatibleInputError, MissingInputError
 from tripgauge.operators.summaries import from_records
 from tripgauge.queries import serving, streams, streams_sql
 from tripgauge.queries.inputs import Inputs
+from tripgauge.queries.monitoring_sql import LIVE_ERROR_SIGNAL
 from tripgauge.queries.serving_sql import MERGE_PREDICTION_LOG
-from tripgauge.queries.shared_sql import VALID_REPORT
 from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import FEEDBACK_EVENTS, PREDICTION_LOG, PREDICTION_WRITES, TABLES
 from tripgauge.sources.tables import read_stream
-from tripgauge.streaming import tables
 from tripgauge.streaming.outcomes import FeedbackJoin, LiveError
 from tripgauge.streaming.predictions import PredictionsServed, PredictionUpsert, RequestScoring
 from tripgauge.streaming.tables import UpdatedTable
@@ -101,10 +102,7 @@ def test_reports_find_their_writes_in_any_order(run_roughly, folder, awkward_dir
     job = FeedbackJoin(folder, DEFAULTS)
     run_roughly(job, awkward_dir, "prediction_writes", "feedback_events")
     assert_result(job.result(), streams_sql.STREAM_FEEDBACK_JOIN, awkward_dir)
-    unmatched = f"""SELECT count(DISTINCT feedback_seq) FROM feedback_events f WHERE NOT EXISTS (
-        FROM prediction_writes w WHERE w.request_id = f.request_id AND {VALID_REPORT}
-        AND feedback_at_utc BETWEEN predicted_at_utc AND predicted_at_utc + INTERVAL 24 HOUR)"""
-    assert job.unmatched_reports() == run_sql(unmatched, awkward_dir)[0][0].as_py()
+    assert_result(job.report_counts(), streams_sql.UNMATCHED_FEEDBACK_COUNT, awkward_dir)
 
 
 def test_the_streamed_log_equals_the_merged_one(spark, run_roughly, folder, awkward_dir):
@@ -156,7 +154,35 @@ def test_a_stream_waits_for_its_first_file_but_not_for_its_folder(spark, folder,
         read_stream(spark, str(inbox), schema)
     inbox.mkdir()
     job = RequestRate(folder).catch_up(read_stream(spark, str(inbox), schema))
-    assert job.windows.updates() == 0
+    assert (job.windows.updates(), job.result().count()) == (0, 0)
+    write_tables(inbox, http_calls=[{"called_at_utc": at(), "endpoint": "/", "status_code": 200}])
+    assert job.catch_up(read_stream(spark, str(inbox), schema)).result().count() == 4
+
+
+def test_streams_without_any_input_have_results(spark, folder, inputs, medium_dir, baseline, model):
+    def idle(job, *names: str):
+        inbox = Path(f"{job.output}-inbox")
+        inbox.mkdir(parents=True)
+        sources = [read_stream(spark, str(inbox), TABLES[name]) for name in names]
+        return job.catch_up(*sources).result()
+
+    both = ("prediction_writes", "feedback_events")
+    joined = FeedbackJoin(folder / "joined", DEFAULTS)
+    live = LiveError(folder / "live", inputs.table("prediction_log"), DEFAULTS)
+    jobs = {
+        joined: both,
+        live: both,
+        DeliveryValidation(folder / "validation", baseline, DEFAULTS): ["trips_raw"],
+        WeeklyDrift(folder / "drift", baseline, DEFAULTS): ["trips_raw"],
+        RequestScoring(folder / "scoring", model, DEFAULTS): ["trip_requests"],
+        PredictionUpsert(folder / "upsert"): both[:1],
+        PredictionsServed(folder / "served"): both[:1],
+        ErrorQuantiles(folder / "errors"): ["prediction_log"],
+    }
+    results = run_side_by_side({job: partial(idle, job, *names) for job, names in jobs.items()})
+    assert_same_rows(results.pop(live).result(), run_sql(LIVE_ERROR_SIGNAL, medium_dir))
+    assert [len(result.result()) for result in results.values()] == [0] * 7
+    assert joined.report_counts().collect() == [(0, 0, 0)]
 
 
 def test_tables_without_their_checkpoint_are_not_continued(spark, inputs, folder):
@@ -174,18 +200,31 @@ def test_a_micro_batch_without_usable_rows_changes_nothing(spark, folder):
     assert [row.labelled for row in job.result().collect()] == [1] * 20
 
 
-@pytest.mark.parametrize("keys", [[], ["id"]])
-def test_folding_parts_keeps_the_table_and_its_history(spark, folder, monkeypatch, keys):
-    monkeypatch.setattr(tables, "PARTS_TO_FOLD", 2)
-    table = UpdatedTable(folder, keys)
+def test_after_many_updates_a_table_is_a_plain_scan_of_one_row_per_key(spark, folder):
+    table = UpdatedTable(folder, ["id"], partition="id div 4")
     with pytest.raises(MissingInputError):
         table.read()
-    for number in range(7):
+    for number in range(20):
         table.apply(number, spark.range(number, number + 3).withColumn("by", F.lit(number)))
-    table.apply(6, spark.range(99).withColumn("by", F.lit(-1)))
-
-    for after in (2, 6):
-        rows = [(key, number) for number in range(after + 1) for key in range(number, number + 3)]
-        expected = dict(rows).items() if keys else rows
-        assert sorted(UpdatedTable.open(folder).read(after=after).collect()) == sorted(expected)
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    table.apply(19, spark.range(99).withColumn("by", F.lit(-1)))
+
+    def expected(after: int) -> list[tuple]:
+        return [(key, min(key, after)) for key in range(after + 3)]
+
+    assert sorted(table.read(after=18).collect()) == expected(18)
+    table.remove_superseded(keep_from=19)
+    stored = UpdatedTable(folder).read()
+    assert sorted(stored.collect()) == expected(19)
+    assert "Exchange" not in physical_plan(stored)
+    assert sorted(spark.read.parquet(folder.path).select("id", "by").collect()) == expected(19)
+    assert len(folder.matching("table_update=*")) == 5
+    assert len(folder.matching("_commit-*")) == 1
+
+
+def test_an_update_never_removes_what_an_earlier_run_wrote(spark, folder):
+    for number in range(3):
+        table = UpdatedTable(folder, ["id"], ["by"])
+        table.apply(number, spark.range(1).withColumn("by", F.lit(number)))
+        table.remove_superseded(keep_from=number)
+    assert table.read().collect() == [(0, 2)]
+    assert spark.read.parquet(folder.path).count() == 3
