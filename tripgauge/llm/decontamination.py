@@ -142,8 +142,8 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return pa.array(items, pa.list_(pa.struct(fields)))
 
     kind = "array<struct<window string, length int, shingles array<long>>>"
-    items = checkpoint(benchmark.select("item_id", map_texts("text", windows_of, kind).alias("all")))
-    return items.select("item_id", F.inline("all"))
+    items = benchmark.select("item_id", map_texts("text", windows_of, kind).alias("all"))
+    return checkpoint(items).select("item_id", F.inline("all"))
 
 
 def _prefixes(windows: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:

@@ -43,5 +43,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
     Label rows that hold a null are left out. The bound is what lets the labels be broadcast.
     """
     complete = labels.dropna().distinct()
-    drawn = complete.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_labels)
+    # Well over enough rows pass this filter, and all others are spared the ordering.
+    likely = uniform("doc_id") * complete.count() < 2 * max_labels + 100
+    drawn = complete.where(likely).orderBy(uniform("doc_id"), *labels.columns).limit(max_labels)
     return docs.join(F.broadcast(drawn), "doc_id")

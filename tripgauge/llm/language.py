@@ -26,7 +26,7 @@ from tripgauge.llm.texts import (
     bounds_of,
     code_points,
     map_texts,
-    ngrams,
+    ngrams_in_stretches,
     padded,
     struct_array,
     totals,
@@ -115,18 +115,17 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in batch["filter"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["filter"], language)), 2**19):
-                letters, bounds, _ = _letters(texts)
-                found = [hashes[fits] for hashes, fits in ngrams(letters, bounds, NGRAM_WIDTHS)]
-                hashes, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-                columns = [pa.repeat(language, len(hashes)), hashes, counts]
-                yield pa.record_batch(columns, ["filter", "hash", "count"])
+                for hashes, fits, _ in ngrams_in_stretches(*_letters(texts)[:2], NGRAM_WIDTHS):
+                    distinct, counts = np.unique(hashes[fits].view(np.int64), return_counts=True)
+                    columns = [pa.repeat(language, len(distinct)), distinct, counts]
+                    yield pa.record_batch(columns, ["filter", "hash", "count"])
 
 
 def _identify(texts: pa.Array, filters: LanguageFilters) -> pa.StructArray:
-    letters, bounds, has_letter = _letters(texts)
+    letters, text_bounds, has_letter = _letters(texts)
     hits, asked = np.zeros((len(filters.languages), len(texts))), np.zeros(len(texts))
     slots = filters.slices.shape[1]
-    for hashes, fits in ngrams(letters, bounds, NGRAM_WIDTHS):
+    for hashes, fits, bounds in ngrams_in_stretches(letters, text_bounds, NGRAM_WIDTHS):
         asked += totals(fits, bounds, np.int32)
         masks = fits * np.uint8(0xFF)
         for probe in range(PROBES):

@@ -26,6 +26,7 @@ from tripgauge.llm.texts import (
     code_points,
     map_texts,
     ngrams,
+    ngrams_in_stretches,
     padded,
     scramble,
     split_words,
@@ -66,13 +67,15 @@ def fit_subword_classifier(
 
     ``labels`` has the columns ``doc_id`` and ``label``, a class number from 0. Labels that are
     null, out of range or without a document are ignored, and copies of a labelled text count once.
-    With nothing to learn from, all classes stay equally likely. The fit is repeatable.
+    A label whose id several documents share goes to the first of their texts. With nothing to learn
+    from, all classes stay equally likely. The fit is repeatable.
     """
     known = labels.select("doc_id", F.col("label").cast("int"))
     known = known.where(F.col("label").between(0, training.classes - 1))
     sample = labelled_sample(docs.select("doc_id", "text"), known, training.max_labels)
+    one_each = sample.groupBy("doc_id", "label").agg(F.min(valid_text("text")).alias("text"))
     model = _untrained(training)
-    with staged(sample.select(valid_text("text").alias("text"), "label").distinct()) as examples:
+    with staged(one_each.select("text", "label").distinct()) as examples:
         shards = math.ceil(examples.count() / training.texts_per_shard)
         for epoch in range(training.epochs if shards else 0):
             model = _train_epoch(model, examples, shards, epoch, training)
@@ -176,8 +179,7 @@ def _features(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarr
     yield bucket(singles), everywhere, words.bounds
     # A pair is hashed by the difference of its words, so all doubled words share one vector.
     yield bucket(scramble(np.roll(singles, -1) - singles)), has_next, words.bounds
-    points, bounds = code_points(padded(texts))
-    for hashes, fits in ngrams(points, bounds, CHARACTER_WIDTHS):
+    for hashes, fits, bounds in ngrams_in_stretches(*code_points(padded(texts)), CHARACTER_WIDTHS):
         yield bucket(hashes), fits, bounds
 
 

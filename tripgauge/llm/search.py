@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.errors import SettingsError
 from tripgauge.llm.kdtree import NO_SCORE, KDTree, Search
+from tripgauge.operators.summaries import from_records
 from tripgauge.sources.scratch import checkpoint
 
 _WAVE_GROWTH = 8
@@ -81,7 +82,7 @@ def top_k(
     blocks = max(math.ceil(asked.count() / block_size), 1)
     search = partial(_search_tiles, k=k, skip_own_id=skip_own_id)
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    best = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+    best = from_records(queries.sparkSession, [], f"{_FOUND}, rank int")
 
     for first, last in _waves(index.shards):
         floors = best.where(F.col("rank") == k).select("query", "score", "vec_id")

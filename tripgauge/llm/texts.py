@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,8 @@ LOWER_ALPHANUMERIC = bytes(
 ).lower()
 
 _ODD = 0x9E3779B97F4A7C15
+# A very long text is hashed in stretches of this many bytes or characters.
+_STRETCH = 2**19
 
 
 def valid_text(text: Column | str) -> Column:
@@ -97,12 +99,17 @@ class Words(NamedTuple):
         return b" ".join(stretch.tobytes().split()).decode()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit polynomial hash of each word, from the running sum over all bytes."""
-        size = len(self.data)
-        powers = np.cumprod(np.full(size, _ODD, np.uint64))
-        running = np.cumsum(powers * self.data)
-        shifted = (running[self.ends - 1] - running[self.starts - 1]) * powers[size - self.starts]
-        return scramble(shifted * np.uint64(pow(_ODD, -size, 2**64)))
+        """A 64-bit polynomial hash of each word, from a running sum over a stretch of bytes."""
+        hashes = np.empty(len(self.starts), np.uint64)
+        for part in batches(np.diff(self.ends, prepend=0), _STRETCH):
+            origin = self.starts[part.start] - 1
+            starts, ends = self.starts[part] - origin, self.ends[part] - origin
+            size = int(ends[-1])
+            powers = np.cumprod(np.full(size, _ODD, np.uint64))
+            running = np.cumsum(powers * self.data[origin : origin + size])
+            shifted = (running[ends - 1] - running[starts - 1]) * powers[size - starts]
+            hashes[part] = scramble(shifted * np.uint64(pow(_ODD, -size, 2**64)))
+        return hashes
 
 
 def split_words(texts: pa.Array, folding: bytes) -> Words:
@@ -131,6 +138,18 @@ def ngrams(
             yield scramble(rolling), fits.copy()
 
 
+def ngrams_in_stretches(
+    units: np.ndarray, bounds: np.ndarray, widths: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same n-grams in pieces of bounded size, each with the texts' bounds within it."""
+    for start in range(0, len(units), _STRETCH):
+        end = start + _STRETCH + max(widths) - 1
+        within = bounds.clip(start, end) - start
+        for hashes, fits in ngrams(units[start:end], within, widths):
+            fits[_STRETCH:] = False
+            yield hashes, fits, within
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all bits, with the SplitMix64 multipliers."""
     mixed = values * np.uint64(0xBF58476D1CE4E5B9)
