@@ -25,16 +25,17 @@ def body(blocks: list[str]) -> str:
 
 def unmarked_page(number: int) -> str:
     """No tag or class says what is what, and the fixed text is longer than the article."""
-    comments = "".join(f"<div class=c><h4>{prose(n, 1)}</h4>{prose(number + n, 6)}</div>" for n in range(number % 3))
+    comment = f"<div class=c><h4>{prose(number, 1)}</h4>{prose(number + 3, 6)}</div>"
     return (
         f"<div><h1>The Site</h1><a href=/>{prose(number, 9)}</a></div><div><p>{prose(-1, 300)}<p>Ok"
         f"</div><div>{body(article(number))}<div class=x>Tell your friends</div></div>"
-        f"<div>{comments}</div><div>{prose(number + 7, 8)}</div>"
+        f"<div>{comment * (number % 3)}</div><div>{prose(number + 7, 8)}</div>"
     )
 
 
 def pages_of(spark, htmls: list[str]):
-    return frame(spark, [(n, f"https://site.example/{n}", html) for n, html in enumerate(htmls)], PAGES)
+    rows = [(number, f"https://site.example/{number}", html) for number, html in enumerate(htmls)]
+    return frame(spark, rows, PAGES)
 
 
 def extracted(pages, templates=None) -> list[list[str]]:
@@ -50,11 +51,8 @@ def test_the_template_finds_an_article_that_a_single_page_hides(spark, either_ro
 
     root, *inner = (TokenClass(*one) for one in json.loads(templates.first().template))
     assert (root.parent, len(root.fixed)) == (None, 2)
-    assert sorted((one.parent, len(one.tokens)) for one in inner if one.parent == 0) == [
-        (0, 1),
-        (0, 1),
-        (0, 2),
-    ]
+    # The article's repeated paragraphs, the two of the fixed text, and the comments with heading.
+    assert sorted(len(one.tokens) for one in inner if one.parent == 0) == [1, 1, 2]
 
 
 def test_a_class_whose_order_changes_is_dropped_with_all_inside_it():
@@ -81,10 +79,10 @@ def test_copies_and_near_copies_keep_what_they_share(spark, varying):
         ("just  text &amp; a < b", ["just text & a < b"]),
         ("<p>a<b>b</b>\n c<br>d<p>&#x1F600;&eacute;&amp;lt;&nbsp;", ["ab c d", "😀é&lt;"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->ok', ["ok"]),
-        ('<P title="a>b">one</i></div><UL><li>two<li>three</UL>four<p', "one two three four".split()),
+        ('<P title="a>b">1</i></div><UL><li>2<li>3</UL>4<p', ["1", "2", "3", "4"]),
         ("<p>kept<span class=ad>buy <span>it</span> now</span><p hidden>no<!-- open", ["kept"]),
         (
-            "<header><h1>Site</h1></header><div id=cookie-bar>We use them</div><form><main><article>"
+            "<header><h1>Site</h1></header><div id=cookie-bar>We use it</div><form><main><article>"
             "<header><h1>Title</h1></header><p>Text<aside>More</aside><form>Mail</form>"
             "<section class=comments><article>A long comment</article></section></article></main>"
             "<div class=sidebar>Links</div></form><footer>End</footer>",

@@ -49,8 +49,8 @@ def test_edited_texts_score_as_against_all_templates_without_bounds(spark):
         if max(dice(text, wording) for _, wording in TEMPLATES) >= THRESHOLD:
             assert row.matches[0].end - row.matches[0].start > 0.8 * len(text)
         for match in row.matches:
-            passage = text[match.start : match.end]
-            scores = [dice(passage, wording) for name, wording in TEMPLATES if name == match.license]
+            wordings = [wording for name, wording in TEMPLATES if name == match.license]
+            scores = [dice(text[match.start : match.end], wording) for wording in wordings]
             assert match.dice == pytest.approx(max(scores))
             assert match.dice >= THRESHOLD
 

@@ -70,7 +70,8 @@ def test_soft_memberships_reach_the_least_squares_optimum(spark, shares):
 
     rows = zip(range(200), [1] * 200, tokens.tolist(), posteriors.tolist())
     table = frame(spark, rows, "id long, rows long, n_tokens long, posterior array<double>")
-    fitted, totals, converged = fit_rates(table, sizes.tolist(), wanted.tolist(), Mixing(tolerance=0.01))
+    mixing = Mixing(tolerance=0.01)
+    fitted, totals, converged = fit_rates(table, sizes.tolist(), wanted.tolist(), mixing)
     rates = np.array([row.rate for row in sorted(fitted.collect())])
     assert converged
     assert 0 <= rates.min() and rates.max() <= 4

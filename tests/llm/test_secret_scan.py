@@ -49,7 +49,7 @@ def holds(query: Query | str, text: str) -> bool:
 def test_spans_equal_those_of_a_full_scan(spark, either_route):
     draw = random.Random(1)
     pieces = [f" {text} " for text in EXAMPLES.values()]
-    pieces += ["Token", "passwd", "secret", "=", ":", " ", "'", "😀", "İ", HEX[:20], "AKIA", "\n"]
+    pieces += ["Token", "passwd", "secret", HEX[:20], "AKIA", *"=: '😀İ\n"]
     rows = [(n, "".join(draw.choices(pieces, k=draw.randrange(14)))) for n in range(-200, 400)]
     rows += [(500 + n, "é" * 250 + " " * n + "token=abcdefgh") for n in range(16)]
     rows += [(None, ACCESS), (9009, ACCESS), (1000, f"{prose(1, 60_000)} {f'{HEX} ' * 20_000}")]
@@ -70,7 +70,9 @@ def test_hand_worked_spans(spark):
     assert rows_of(found) == Counter(enumerate(expected.values()))
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", "ab", "abc|d", "(abc)?", r"\p{L}abc", "[a[b]]cd"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{32,}", "ab", "abc|d", "(abc)?", r"\p{L}abc", "[a[b]]cd"]
+)
 def test_rules_without_sure_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == ANYTHING
 

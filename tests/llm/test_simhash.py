@@ -72,9 +72,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, corpus, either_route):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, root[fingerprint(row.text)], row.stays) for row in kept.collect()) == {
-        (smallest, root[own], "my stays"): 1 for _, own, smallest in expected
-    }
+    found = Counter((row.doc_id, root[fingerprint(row.text)], row.stays) for row in kept.collect())
+    assert found == {(smallest, root[own], "my stays"): 1 for _, own, smallest in expected}
 
 
 @pytest.mark.parametrize(("distance", "block_size"), [(3, 2048), (3, 16), (1, 64), (6, 64)])

@@ -34,7 +34,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(monkeypatch, name, memor
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", memory)
     encoder, draw = encoding.Encoder(Path(tokenizer_file(name)).read_text(), 0), random.Random(5)
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + [chr(0x180E)]
-    parts = [*"     \n\n\n..,!?:;'aZ7éß×÷à漢😀_`@[{", "the", "'s", "'ll", "<|endoftext|>"] * 3
+    parts = [*"     \n\n\n..,!?:;'aZ7éß×÷à漢😀_`@[{"] * 3
+    parts += ["the", "'s", "'ll", "<|endoftext|>"] * 3
     for _ in range(12):
         texts = ["".join(draw.choices(parts + spaces, k=draw.randrange(25))) for _ in range(300)]
         found = [np.frombuffer(ids, "<u2") for ids in encoder.encode(pa.array(texts)).to_pylist()]
@@ -72,11 +73,12 @@ def test_documents_come_back_from_the_files_in_order(spark, folder, either_route
 
 def test_fingerprints_turn_away_keys_that_are_not_stored(spark, folder):
     docs = frame(spark, [(f"doc {n}", "text") for n in range(5)], "doc_id string, text string")
-    store = write_token_store(docs, folder / "a b", tokenizer_file(), end_id=2**16, keys_per_bucket=1)
+    spaced = folder / "with space"
+    store = write_token_store(docs, spaced, tokenizer_file(), end_id=2**16, keys_per_bucket=1)
     assert store.get("doc 3").tolist() == [*whole(["text"])[0][:-1], 2**16]
     assert all(store.get(f"doc {n}") is None for n in range(5, 2_000))
     asked = frame(spark, [("doc 1", 0), ("doc 1", 1), ("x", 0)], "doc_id string, copy int")
-    assert [(row.doc_id, row.start) for row in read_tokens(store, asked).collect()] == [("doc 1", 2)]
+    assert read_tokens(store, asked).select("doc_id", "start").collect() == [("doc 1", 2)]
 
 
 def test_a_store_is_never_overwritten_and_notices_damage(spark, folder):

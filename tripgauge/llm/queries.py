@@ -120,6 +120,20 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+QUERIES = (
+    identify_languages,
+    find_licenses,
+    scan_for_secrets,
+    group_near_duplicates,
+    mix_domains,
+    score_quality,
+    store_token_ids,
+    nearest_embeddings,
+    find_benchmark_passages,
+    extract_page_texts,
+)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as_stored(spark, (Folder(spark, data_dir) / f"{name}.parquet").path)
 
