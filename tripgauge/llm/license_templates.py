@@ -139,6 +139,7 @@ TEMPLATES = (
     ("MPL-2.0", _MOZILLA_HEADER),
     ("Unlicense", _UNLICENSE_GRANT),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *(
         (license_id, f"{lead} {name}.")
         for license_id, names in _NAMES.items()
