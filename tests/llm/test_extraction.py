@@ -55,6 +55,18 @@ def test_the_template_finds_an_article_that_a_single_page_hides(spark, either_ro
     assert sorted(len(one.tokens) for one in inner if one.parent == 0) == [1, 1, 2]
 
 
+def test_unmarked_boxes_within_the_article_are_known_by_the_template(spark):
+    def page(number: int) -> str:
+        return (
+            f"<article>{body(article(number))}<blockquote>{prose(number, 5)}</blockquote>"
+            f"<ul><li><a href=/>{prose(number, 3)}</a></ul>"
+            f"<div class=k><h3>Your views</h3><p>{prose(number + 1, 9)}</div></article>"
+        )
+
+    found = extracted(pages_of(spark, list(map(page, range(1, 9)))))
+    assert found == [[*article(number), prose(number, 5)] for number in range(1, 9)]
+
+
 def test_a_class_whose_order_changes_is_dropped_with_all_inside_it():
     def token(name: int, parent: int | None, earliest: int, latest: int) -> Token:
         return Token(name, parent, SLOT, 9, 90, earliest, (earliest + latest) / 2, latest)
@@ -95,6 +107,13 @@ def test_copies_and_near_copies_keep_what_they_share(spark, varying):
         ),
         ("<div>A long first paragraph</div><div>Short</div>", ["A long first paragraph", "Short"]),
         ("<nav>Only a menu</nav>", []),
+        ("<table><tr><td><a href=/>A</a> | <a href=/>B</a><td>The text<td>End", ["The text"]),
+        ("<ul><li><a href=/>Home</a></ul><p>One<p><a href=/>Two</a>", ["One", "Two"]),
+        (
+            "<div class=sidebar-left><div class=post-header><h1>Title</h1></div><p>The text"
+            "<h2 id=related-work>Related work</h2><div class=widget>More</div></div>",
+            ["Title", "The text", "Related work"],
+        ),
     ],
 )
 def test_a_page_without_a_template_is_read_by_its_markup(html, blocks):

@@ -6,10 +6,13 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import xxhash
 
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+
 # Elements that begin a new block of text. All others run on within one.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -38,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
     "replies share sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 
+# What stands between two links of a menu, such as " | ", counts as part of them.
+_SEPARATOR_LENGTH = 3
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -51,7 +57,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIBES_CONTENT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBES_CONTENT = re.compile(
+    r"\b(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post|story)[-_]+header)"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -75,7 +83,10 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text, decoded and with single spaces, and how many characters lie outside links."""
+    """A run of text, decoded and with single spaces.
+
+    ``unlinked`` counts its characters outside links, and is 0 if they are less than a third.
+    """
 
     element: Element
     position: int
@@ -111,6 +122,7 @@ def read_page(html: str) -> Page:
         if text:
             reader.text(text)
     page = reader.finish()
+    _clear_wrappers(page)
     _assign_roles(page.elements)
     return page
 
@@ -124,7 +136,8 @@ class _Reader:
 
     def text(self, piece: str) -> None:
         self._pieces.append(unescape(piece))
-        self._linked += len(piece) * self._in_link
+        if self._in_link:
+            self._linked += len(self._pieces[-1].strip()) + _SEPARATOR_LENGTH
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
@@ -159,6 +172,8 @@ class _Reader:
         label, cues = "", {tag} & _FURNITURE_TAGS
         if attributes:
             values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+            if tag in HEADINGS:
+                values.pop("id", None)  # An anchor, made from the heading's own words.
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             label = "".join(_WORD.findall("".join(names.split()[:1])))
             words = _WORD.findall(_DESCRIBES_CONTENT.sub("", names))
@@ -187,28 +202,34 @@ class _Reader:
         if self._pieces:
             elements, blocks = self._page
             if text := " ".join("".join(self._pieces).split()):
-                unlinked = max(len(text) - self._linked, 0)
+                unlinked = len(text) - self._linked if 3 * self._linked < 2 * len(text) else 0
                 blocks.append(Block(self._current, len(elements) + len(blocks), text, unlinked))
             self._pieces, self._linked = [], 0
 
 
-def _assign_roles(elements: list[Element]) -> None:
-    """Hash each element's path, and hand the furniture mark down from parents to children.
+def _clear_wrappers(page: Page) -> None:
+    """What wraps the article is layout, even if it calls itself furniture.
 
-    What wraps the main element, or an article with a headline, is layout whatever it calls itself.
+    That is the main element, an article with a headline, any other holder of a headline that
+    has most of the page's prose, and everything around these.
     """
-    with_headline, wrappers, siblings, so_far = set(), set(), Counter(), Counter()
-    for element in reversed(elements[1:]):
-        own, parent = element.position, element.parent.position
-        if element.tag == "h1" or own in with_headline:
-            with_headline.add(parent)
-        is_main = element.tag == "main" or element.tag == "article" and own in with_headline
-        if is_main or own in wrappers:
+    prose_before = list(accumulate((block.unlinked for block in page.blocks), initial=0))
+    with_headline, wrappers = set(), set()
+    for element in reversed(page.elements[1:]):
+        own, tag = element.position, element.tag
+        if tag == "h1" or own in with_headline:
+            with_headline.add(element.parent.position)
+        has_most = 2 * (prose_before[element.end] - prose_before[element.first]) > prose_before[-1]
+        is_titled = own in with_headline and (tag == "article" or has_most and tag != "header")
+        if own in wrappers or tag == "main" or is_titled:
             element.furniture = False
-            wrappers.add(parent)
-        if element.tag in ("div", "table", "tr", "td") and not element.label:
-            siblings[parent, element.tag] += 1
+            wrappers.add(element.parent.position)
 
+
+def _assign_roles(elements: list[Element]) -> None:
+    """Hash each element's path, and hand the furniture mark down from parents to children."""
+    bare = (one for one in elements if one.tag in ("div", "table", "tr", "td") and not one.label)
+    siblings, so_far = Counter((one.parent.position, one.tag) for one in bare), Counter()
     for element in elements[1:]:
         step, kind = f"{element.tag}.{element.label}", (element.parent.position, element.tag)
         if not element.label and siblings.get(kind, 0) > 1:

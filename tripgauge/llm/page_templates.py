@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from tripgauge.llm.markup import Block, Element, Page
+from tripgauge.llm.markup import HEADINGS, Block, Element, Page
 
 # Kinds of token: elements that may hold an article, by name or by number; other elements; text.
-SLOT, NUMBERED_SLOT, MARKUP, TEXT, HEADLINE = range(5)
+SLOT, NUMBERED_SLOT, MARKUP, TEXT = range(4)
 
 _SLOT_TAGS = frozenset(["", "article", "center", "div", "form", "main", "section", "td"])
+_PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 _MIN_LAYOUT_SHARE = 1 / 3
 _MIN_ARTICLE_SHARE = 1 / 4
 
@@ -38,14 +39,14 @@ class TokenClass(NamedTuple):
     """Tokens that always occur together and in order, inside the class numbered ``parent``.
 
     ``slots`` pairs elements with the varying prose they hold on an average page. ``fixed`` are the
-    class's texts, and ``notices`` those of them that are no part of an article even inside it.
+    class's texts, and ``boxes`` those of its elements that are no part of an article around them.
     """
 
     parent: int | None
     tokens: list[int]
     slots: list[tuple[int, float]]
     fixed: list[int]
-    notices: list[int]
+    boxes: list[int]
 
 
 def page_tokens(page: Page) -> list[list]:
@@ -61,8 +62,8 @@ def page_tokens(page: Page) -> list[list]:
             row[-1] += prose_before[element.end] - prose_before[element.first]
     for block in page.blocks:
         if not block.element.furniture:
-            token, kind = block.token, HEADLINE if _is_headline(block) else TEXT
-            row = found.setdefault(token, [token, block.element.role, kind, block.position, 0, 0])
+            token = block.token
+            row = found.setdefault(token, [token, block.element.role, TEXT, block.position, 0, 0])
             row[-2] += 1
             row[-1] += block.unlinked
     return list(found.values())
@@ -88,7 +89,7 @@ def nest_classes(classes: Sequence[Sequence[Token]]) -> list[TokenClass]:
         class_of[token.token] = own
         members[own].append(token)
 
-    slots, notices = _weigh(top_down)
+    slots, boxes = _weigh(top_down)
     template, numbers = [], {None: None}
     for (outer, _), own in parents.items():
         tokens = sorted(members[own], key=lambda token: token.mean_position)
@@ -96,64 +97,77 @@ def nest_classes(classes: Sequence[Sequence[Token]]) -> list[TokenClass]:
         if in_order and outer in numbers:
             numbers[own], ids = len(template), [token.token for token in tokens]
             own_slots = [(one, slots[one]) for one in ids if one in slots]
-            fixed = [token.token for token in tokens if token.kind >= TEXT]
-            own_notices = [one for one in fixed if one in notices]
-            template.append(TokenClass(numbers[outer], ids, own_slots, fixed, own_notices))
+            fixed = [token.token for token in tokens if token.kind == TEXT]
+            own_boxes = [one for one in ids if one in boxes]
+            template.append(TokenClass(numbers[outer], ids, own_slots, fixed, own_boxes))
     return template
 
 
 def _weigh(top_down: list[Token]) -> tuple[dict[int, float], set[int]]:
-    """The varying prose per page of each slot, and the fixed texts that are notices.
+    """The varying prose per page of each slot, and the elements that are boxes.
 
-    Near copies share paragraphs too. So a notice needs an element that never holds anything else,
-    and must be shorter than what varies on a page.
+    A box never holds anything but fixed text and links, or is a small slot that fixed text labels,
+    such as the comments under their heading. Near copies share paragraphs too, so a box must also
+    be shorter than what varies on a page.
     """
     by_id, fixed = {token.token: token for token in top_down}, Counter()
     for token in reversed(top_down):
-        fixed[token.parent] += token.prose if token.kind >= TEXT else fixed[token.token]
+        fixed[token.parent] += token.prose if token.kind == TEXT else fixed[token.token]
 
     def varying(token: Token) -> float:
         return (token.prose - fixed[token.token]) / token.pages
 
-    slots, notices = {}, set()
-    for token in top_down:
-        parent = by_id.get(token.parent, token)
+    slots, boxes = {}, set()
+    for token in (token for token in top_down if token.kind <= MARKUP):
+        parent, on_page = by_id.get(token.parent, token), varying(top_down[0])
         is_layout = token.kind == NUMBERED_SLOT and token.pages >= _MIN_LAYOUT_SHARE * parent.pages
         if token.kind == SLOT or is_layout:
             slots[token.token] = varying(token)
-        elif token.kind == TEXT and not varying(parent):
-            if parent.prose / parent.pages < varying(top_down[0]):
-                notices.add(token.token)
-    return slots, notices
+        is_labelled = token.token in slots and fixed[token.token] > 0
+        is_small = varying(token) <= is_labelled * _MIN_ARTICLE_SHARE * on_page
+        if is_small and token.prose / token.pages < on_page:
+            boxes.add(token.token)
+    return slots, boxes
 
 
 def article_blocks(page: Page, template: Sequence[TokenClass]) -> list[str]:
-    """The texts in the page's main slot, without furniture and the template's notices.
+    """The texts in the page's main slot, without furniture, menus and the template's boxes.
 
     A page that the template does not fit is its own: the elements it has just once are its slots.
     """
     classes = _fitting_classes(page, template)
     slots = {token: weight for one in classes for token, weight in one.slots}
     fixed = {token for one in classes for token in one.fixed}
-    notices = {token for one in classes for token in one.notices}
+    boxes = {token for one in classes for token in one.boxes}
     prose_before = _prose_before(page, fixed)
     main = _main_slot(page, slots, prose_before)
     if main.parent is None:
         main = _main_slot(page, _own_slots(page), prose_before)
 
-    chosen = page.blocks[main.first : main.end]
+    chosen = _outside_boxes(page, main, boxes)
     if not any(map(_is_headline, chosen)):
         before = [block for block in page.blocks[: main.first] if block.token not in fixed]
         chosen = _from_last_headline(before) + chosen
-    kept = (block for block in chosen if not block.element.furniture)
-    return [block.text for block in kept if not (notices and block.token in notices)]
+    if main.tag != "article":
+        chosen = [block for block in chosen if block.unlinked or block.element.tag in _PROSE_TAGS]
+    return [block.text for block in chosen if not block.element.furniture]
+
+
+def _outside_boxes(page: Page, main: Element, boxes: set[int]) -> list[Block]:
+    boxed = set()
+    for element in page.elements:
+        if element.position > main.position:
+            if element.role in boxes or element.parent.position in boxed:
+                boxed.add(element.position)
+    inside = page.blocks[main.first : main.end]
+    return [one for one in inside if one.element.position not in boxed or _is_headline(one)]
 
 
 def _from_last_headline(blocks: list[Block]) -> list[Block]:
     """A headline that stands before the main slot, and the prose that leads from it to there."""
     for number in reversed(range(len(blocks))):
         if _is_headline(blocks[number]):
-            lead = [one for one in blocks[number + 1 :] if 2 * one.unlinked > len(one.text)]
+            lead = [one for one in blocks[number + 1 :] if one.unlinked]
             return [blocks[number], *lead]
     return []
 
@@ -173,10 +187,12 @@ def _fitting_classes(page: Page, template: Sequence[TokenClass]) -> list[TokenCl
 
 
 def _own_slots(page: Page) -> dict[int, float]:
+    """One of several bare divs with a single block may be a mere paragraph, and is no slot."""
     return {
         element.role: 0
         for element in page.elements
-        if element.tag in _SLOT_TAGS and (not element.numbered or element.end - element.first > 1)
+        if element.tag in _SLOT_TAGS
+        and not (element.numbered and element.tag == "div" and element.end - element.first == 1)
     }
 
 
