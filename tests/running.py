@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgauge.models import ledger
 from tripgauge.operators import cuts, ks, lookups, quantiles, summaries
 
 _NO_SHORTCUTS = {
@@ -30,6 +31,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(quantiles, "SORTABLE_VALUES", 10)
         patch.setattr(ks, "SORTABLE_VALUES", 0)
         patch.setattr(cuts, "SORTABLE_ROWS", 5)
+        patch.setattr(ledger, "SORTABLE_RUNS", 0)
         patch.setattr(lookups, "ROWS_PER_SALT", 5)
         patch.setattr(summaries, "MAX_BROADCAST_ROWS", 0)
         for key, value in _NO_SHORTCUTS.items():

@@ -22,8 +22,10 @@ from tripgauge.settings import DEFAULTS
 from tripgauge.sources.schemas import LABEL
 
 SMALL_TREES = {"trees": 3, "max_depth": 4, "row_share": 0.8, "features_per_node": 0.5}
-_SMALL_GRID = {"grid": {"trees": [2, 3], "max_depth": [1, 2, 3], "min_leaf_rows": [1, 5, 10, 20]}}
-MANY_SMALL = DEFAULTS.updated(training={"random_forest": _SMALL_GRID, "boosted_trees": _SMALL_GRID})
+MANY_SMALL = DEFAULTS.updated_from_toml("""
+training.random_forest.grid = {trees = [4, 5], max_depth = [3, 4], min_leaf_rows = [1, 2, 4]}
+training.boosted_trees.grid = {trees = [2, 3], max_depth = [1, 2, 3], min_leaf_rows = [1, 5, 9, 20]}
+""")
 
 
 @pytest.fixture(scope="module")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.operators.summaries import store_and_measure
+from tripgauge.operators.summaries import attach, store_and_measure
 from tripgauge.sources.scratch import checkpoint
 
 ROWS_PER_SALT = 100_000
@@ -32,6 +34,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return salted_join(rows, table, key, how)
 
 
+def attach_to_many(
+    rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``attach`` for groups of any size: a pinned summary too large to broadcast is salted."""
+    if pinned.isLocal() or not keys:
+        return attach(rows, pinned, keys, how)
+    group = F.struct(*keys)
+    table = pinned.withColumn("_group", group).drop(*keys)
+    return salted_join(rows.withColumn("_group", group), table, "_group", how).drop("_group")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of a hot key to several tasks.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripgauge.functions.numeric import ColumnOrName, any_of, as_column
+from tripgauge.operators.lookups import attach_to_many
 from tripgauge.operators.summaries import attach, has_at_most, pin
 
 # The most values that one task is ever given to sort.
@@ -84,7 +85,7 @@ def _first_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _divide_open_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    in_band = attach(values, cells, [*keys, "_band"], "inner")
+    in_band = attach_to_many(values, cells, [*keys, "_band"], "inner")
     inside = in_band.where((low < high) & value.between(low, high))
     even_part = F.rint((value - low) / (high - low) * _PARTS_PER_CELL)
     part = F.when(F.col("_rows") <= SORTABLE_VALUES, value).otherwise(even_part)

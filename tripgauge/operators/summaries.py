@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
@@ -51,15 +51,17 @@ def store_and_measure(table: DataFrame) -> tuple[DataFrame, bool]:
 
     The tasks that store it measure it, so no row is collected before its size is known.
     """
-    row_bytes, size = F.lit(8 * len(table.columns)), Observation()
+    row_bytes = F.lit(8 * len(table.columns))
     for item in table.schema:
         if isinstance(item.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(item.name), F.lit(0))
         elif isinstance(item.dataType, (ArrayType, MapType, StructType)):
             row_bytes += F.coalesce(F.octet_length(F.col(item.name).cast("string")), F.lit(0))
     fits = (F.count("*") <= MAX_BROADCAST_ROWS) & (F.sum(row_bytes) <= MAX_BROADCAST_BYTES)
-    stored = checkpoint(table.observe(size, F.coalesce(fits, F.lit(True)).alias("is_small")))
-    return stored, size.get["is_small"]
+    observed = table.observe("is_small", F.coalesce(fits, F.lit(True)))
+    stored = checkpoint(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("is_small").getBoolean(0)
 
 
 def pin(summary: DataFrame) -> DataFrame:
