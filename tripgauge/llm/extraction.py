@@ -27,6 +27,7 @@ from tripgauge.llm.page_templates import (
     nest_classes,
     page_tokens,
 )
+from tripgauge.llm.shipping import use_small_batches
 from tripgauge.llm.texts import valid_text
 from tripgauge.operators.lookups import look_up
 from tripgauge.sources.scratch import checkpoint
@@ -46,6 +47,7 @@ def deduce_templates(
     """
     if not (0 < min_support <= 1 and 1 <= min_contents <= 32):
         raise SettingsError("min_support must be above 0 and at most 1, min_contents from 1 to 32")
+    use_small_batches()
     hosted = pages.select(_host(), valid_text("html").alias("html")).where(F.isnotnull("host"))
     schema = ", ".join(["host string", *(f"{name} long" for name in _PAGE_FIELDS)])
     tokens = (
@@ -103,6 +105,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
         )
         return pa.array(found, pa.list_(pa.string()))
 
+    use_small_batches()
     matched = look_up(pages.select("page_id", "url", "html", _host()), templates, "host")
     blocks = articles(valid_text("html"), "template")
     return matched.select("page_id", "url", blocks.alias("blocks"))

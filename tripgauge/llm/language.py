@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.llm.bloom import PROBES, fill_filters, probed_slots
 from tripgauge.llm.documents import uniform
-from tripgauge.llm.shipping import broadcast
+from tripgauge.llm.shipping import broadcast, use_small_batches
 from tripgauge.llm.texts import (
     SPACE,
     blocks,
@@ -73,6 +73,7 @@ def fit_language_filters(
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     rate = F.lit([texts_per_language / size["count"] for size in sizes])[number]
     sample = labelled.where(uniform("text") < rate).select(number, valid_text("text")).distinct()
+    use_small_batches()
     counts = checkpoint(
         sample.toDF("filter", "text")
         .mapInArrow(_count_ngrams, "filter int, hash long, count long")

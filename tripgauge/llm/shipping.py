@@ -1,4 +1,4 @@
-"""Send a model of bounded size to every executor once."""
+"""How models and texts reach the Python workers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,19 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Hand texts over 8 MB at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, which at Spark's 64 MB adds up to hundreds
+    of megabytes a core.
+    """
+    options = SparkSession.active().conf
+    if options.get(_BATCH_BYTES, None) is None:
+        options.set(_BATCH_BYTES, "8000000")
+
 
 def broadcast(model: Any) -> Broadcast:
     """Unlike a plain broadcast, this one brings the classes of this package along."""

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripgauge.llm.shipping import use_small_batches
+
 SPACE = 0x20
 BLOCK_BYTES = 2**18
 
@@ -38,6 +40,7 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], return_t
     def by_block(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(block) for block in blocks(texts)])
 
+    use_small_batches()
     return by_block(valid_text(text))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.llm.encoding import Encoder
-from tripgauge.llm.shipping import broadcast
+from tripgauge.llm.shipping import broadcast, use_small_batches
 from tripgauge.llm.texts import batches, blocks, bounds_of, flatten, unflatten, valid_text
 from tripgauge.llm.token_files import MANIFEST, TokenStore, create_file, new_name, write_bucket
 from tripgauge.operators.lookups import look_up
@@ -54,6 +54,7 @@ def write_token_store(
     write = partial(_write_shard, uri=uri, encoder=broadcast(encoder))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, file string, row long, offset long, n_tokens long"
+    use_small_batches()
     written = checkpoint(_in_order(docs).mapInArrow(write, schema))
 
     # One row per shard, and so per task.
@@ -173,6 +174,7 @@ def _write_shard(
             }
             yield pa.record_batch(columns)
             rows += len(batch)
+    pa.default_memory_pool().release_unused()
 
 
 def _locate(arriving: Iterator[pa.RecordBatch], store: TokenStore) -> Iterator[pa.RecordBatch]:
