@@ -120,6 +120,51 @@ def test_a_page_without_a_template_is_read_by_its_markup(html, blocks):
     assert article_blocks(read_page(html), []) == blocks
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- a remark --!>",
+        "<script>run('</scripts>')</script type=module>",
+        "<h2 class=promo>An offer</h3>",
+        "<h2 class=promo>An offer<h3 class=promo>Another</h3>",
+        "<p><span class=ad>Buy <span>it",
+    ],
+)
+def test_badly_closed_markup_does_not_swallow_the_article(opening):
+    page = read_page(f"<article><h1>Title</h1>{opening}<p>One<!-- a remark --><p>Two</article>")
+    assert article_blocks(page, []) == ["Title", "One", "Two"]
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class=topnav>Start here</div>",
+        "<div id=cookiebar>We use them</div>",
+        "<ol class=commentlist><li>Well said</ol>",
+        "<div role=dialog>Sign up</div>",
+        "<video src=clip>Your browser cannot play this</video>",
+    ],
+)
+def test_furniture_within_an_article_is_dropped(furniture):
+    page = read_page(f"<article><h1>Title</h1><p>One{furniture}<p class=commentary>Two</article>")
+    assert article_blocks(page, []) == ["Title", "One", "Two"]
+
+
+def test_code_comments_and_table_heads_are_no_furniture():
+    page = read_page(
+        "<h1>Title</h1><pre>x = 1 <span class=comment># one</span></pre>"
+        "<table><thead><tr class=header><th>Year</thead><tr><td>2020</table>"
+    )
+    assert article_blocks(page, []) == ["Title", "x = 1 # one", "Year", "2020"]
+
+
+def test_links_in_upper_case_make_a_menu_too():
+    page = read_page("<TABLE><TR><TD><A HREF=/>The front page of the site</A><TD>The text")
+    assert article_blocks(page, []) == ["The text"]
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = [prose(number, 100) for number in range(2_000)]
     rows = [

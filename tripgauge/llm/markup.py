@@ -23,8 +23,10 @@ _BLOCKS = frozenset(
 _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
-# The open elements that a start tag ends, besides a paragraph.
+# The open blocks that a start tag ends, along with any inline elements left open in them.
 _ENDS = {
+    **dict.fromkeys(HEADINGS, HEADINGS),
+    "p": ("p",),
     "li": ("li",),
     "dd": ("dd", "dt"),
     "dt": ("dd", "dt"),
@@ -32,14 +34,24 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, by which a page says what is not its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+# Elements, roles, and words in a class, id or role, by which a page says what is not its article.
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
+_FURNITURE_ROLES = frozenset("alertdialog dialog menubar search toolbar".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe topbar widget".split()
+    "replies share sidebar social sponsor sponsored submenu subnav subscribe topbar widget".split()
 )
+# Each of those words as it is also run together with a place or a shape: "topnav", "commentlist".
+_FURNITURE_NAMES = {
+    place + word + shape: word
+    for place in ("", "bottom", "left", "main", "page", "right", "side", "site", "top")
+    for shape in ("", "area", "bar", "box", "form", "list", "section", "slot", "unit")
+    for word in _FURNITURE_WORDS
+}
 
 # What stands between two links of a menu, such as " | ", counts as part of them.
 _SEPARATOR_LENGTH = 3
@@ -47,9 +59,9 @@ _SEPARATOR_LENGTH = 3
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
       | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]){_ATTRIBUTES}
-        (?:(?<=/)>|.*?(?:</\1\s*>|\Z))
+        (?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
       | [!?][^>]*+(?:>|\Z)
     )""",
@@ -131,7 +143,7 @@ class _Reader:
     def __init__(self) -> None:
         self._current = Element("", "", None, 0, 0, False)
         self._page = Page([self._current], [])
-        self._open_tags = Counter()
+        self._open_tags, self._open_blocks = Counter(), [""]
         self._pieces, self._linked, self._in_link = [], 0, False
 
     def text(self, piece: str) -> None:
@@ -141,19 +153,21 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self._in_link = "href" in attributes
+            self._in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
         elif tag not in _IGNORED:
             label, furniture = self._describe(tag, attributes)
             if tag in _BLOCKS:
-                while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
+                while self._current.tag == "p" or self._open_blocks[-1] in _ENDS.get(tag, ()):
                     self._leave()
                 self._enter(tag, label, furniture)
             elif (furniture or self._open_tags[tag]) and not attributes.endswith("/"):
                 self._enter(tag, label, furniture)
 
     def close(self, tag: str) -> None:
+        if tag in HEADINGS and self._open_blocks[-1] in HEADINGS:
+            tag = self._open_blocks[-1]
         if tag == "a":
             self._in_link = False
         elif depth := self._open_tags[tag]:
@@ -176,11 +190,14 @@ class _Reader:
                 values.pop("id", None)  # An anchor, made from the heading's own words.
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             label = "".join(_WORD.findall("".join(names.split()[:1])))
-            words = _WORD.findall(_DESCRIBES_CONTENT.sub("", names))
-            cues |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+            # In a listing, classes such as "comment" only colour the code.
+            if not self._open_tags["pre"]:
+                words = map(str.lower, _WORD.findall(_DESCRIBES_CONTENT.sub("", names)))
+                cues |= {_FURNITURE_NAMES[word] for word in words if word in _FURNITURE_NAMES}
+            cues |= _FURNITURE_ROLES.intersection(values.get("role", "").lower().split())
             if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
                 cues.add("hidden")
-        if cues and (self._open_tags["article"] or self._open_tags["main"]):
+        if cues and any(self._open_tags[outer] for outer in ("article", "main", "thead")):
             cues.discard("header")
         return label, bool(cues)
 
@@ -191,11 +208,15 @@ class _Reader:
         self._current = Element(tag, label, self._current, position, len(blocks), furniture)
         elements.append(self._current)
         self._open_tags[tag] += 1
+        if tag in _BLOCKS:
+            self._open_blocks.append(tag)
 
     def _leave(self) -> None:
         self._end_block()
         self._current.end = len(self._page.blocks)
         self._open_tags[self._current.tag] -= 1
+        if self._current.tag in _BLOCKS:
+            self._open_blocks.pop()
         self._current, self._in_link = self._current.parent, False
 
     def _end_block(self) -> None:
