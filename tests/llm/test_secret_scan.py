@@ -77,6 +77,13 @@ def test_rules_without_sure_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == ANYTHING
 
 
+def test_rules_that_python_would_misread_still_find_their_matches(spark):
+    rules = [Rule("octal", r"key\0101bc"), Rule("again", r"(a)bc\123"), Rule("case", "(?iu)secret")]
+    docs = frame(spark, enumerate(["keyAbc", "abca23", "\N{LATIN SMALL LETTER LONG S}ecret"]))
+    expected = Counter((number, ((rule.kind, 0, 6),)) for number, rule in enumerate(rules))
+    assert rows_of(find_secrets(docs, rules)) == expected
+
+
 def test_a_query_never_rules_out_a_match():
     draw = random.Random(2)
     atoms = ["a", "b", "ab", "Ba", "[ab]", "[^a]", ".", "(ab|ba)", "(a|bb.)", "(?:aab)", "(?=a)"]

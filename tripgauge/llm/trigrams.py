@@ -22,6 +22,8 @@ from pyspark.sql.types import IntegralType
 _MAX_CLASS_SIZE = 6
 _MAX_STRINGS = 32
 _PIECE_BYTES = 512
+# Octal escapes, and the flag with which Java lets a long s match "s".
+_READ_DIFFERENTLY = re.compile(r"\\\d{3}|\(\?[a-z]*u")
 
 
 class Query(NamedTuple):
@@ -47,6 +49,8 @@ def trigram_query(pattern: str) -> Query:
 
     Syntax that only Java knows, or that Python reads differently, also gives ``ANYTHING``.
     """
+    if _READ_DIFFERENTLY.search(pattern):
+        return ANYTHING
     try:
         with warnings.catch_warnings(action="error"):
             return _as_query(_sequence(syntax.parse(pattern)))
