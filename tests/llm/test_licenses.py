@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -15,6 +15,12 @@ from tripgauge.llm.licenses import THRESHOLD, scan_licenses
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 MIT = TEMPLATES[0][1]
+# Notices made up for the tests, each with a template inside a longer run of licence wording.
+NOTICES = {
+    "This software is licensed under the MIT License.": "MIT",
+    "This software is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "This program is distributed under the ISC License for more details": "ISC",
+}
 
 
 def scan(spark, texts: list, **options) -> list:
@@ -26,6 +32,40 @@ def dice(*texts: str) -> float:
     return 2 * (one & other).total() / (one.total() + other.total())
 
 
+def brute_force(text: str, templates=TEMPLATES, threshold: float = THRESHOLD) -> list[tuple]:
+    """Score every window of words against every template, and keep the best that do not overlap."""
+    words, scored, kept = list(re.finditer("[a-z0-9]+", text.lower())), [], []
+    wanted = [Counter(pairwise(re.findall("[a-z0-9]+", one.lower()))) for _, one in templates]
+    for first, last in combinations(range(len(words)), 2):
+        window = Counter(pairwise(word[0] for word in words[first : last + 1]))
+        start, end = words[first].start(), words[last].end()
+        for (name, _), bigrams in zip(templates, wanted):
+            shared = (window & bigrams).total()
+            if (score := 2 * shared / (last - first + bigrams.total())) >= threshold:
+                scored.append((-shared * score, start, name, end, score))
+    for _, start, name, end, score in sorted(scored):
+        if all(end <= other[2] or other[3] <= start for other in kept):
+            kept.append((name, score, start, end))
+    return sorted(kept, key=lambda match: match[2])
+
+
+def test_notices_inside_a_run_of_licence_wording_are_found_as_by_brute_force(spark):
+    texts = [*NOTICES, " ".join(NOTICES).replace(". ", " "), f"Use of {TEMPLATES[10][1]} License"]
+    found = scan(spark, texts)
+    assert [row.license for row in found[: len(NOTICES)]] == list(NOTICES.values())
+    assert [list(map(tuple, row.matches)) for row in found] == list(map(brute_force, texts))
+
+
+@pytest.mark.parametrize("threshold", [0.5, THRESHOLD, 1.0])
+def test_repeated_and_overlapping_wording_matches_as_by_brute_force(spark, threshold):
+    draw = random.Random(0)
+    own = [(f"l{size}", " ".join(draw.choices("abc", k=size))) for size in (2, 4, 7, 12, 20)]
+    texts = [" ".join(draw.choices("aabbccd", k=draw.randrange(30))) for _ in range(60)]
+    found = scan(spark, texts, templates=own, threshold=threshold)
+    expected = [brute_force(text, own, threshold) for text in texts]
+    assert [list(map(tuple, row.matches)) for row in found] == expected
+
+
 def test_every_template_is_found_as_itself_inside_other_text(spark):
     texts = [f"{prose(1, 40)}\n{wording}\n{prose(2, 40)}" for _, wording in TEMPLATES]
     found = [(row.license, row.dice, len(row.matches)) for row in scan(spark, texts)]

@@ -3,15 +3,14 @@
 Texts and templates are normalised alike: case, punctuation, comment marks, line breaks and the
 British spelling of "license" make no difference. A passage with ``a`` bigrams and a template with
 ``b`` score ``2 * shared / (a + b)``, repeated bigrams counted as often as both have them. That can
-reach a threshold ``t`` only if ``b`` lies between ``a * t / (2 - t)`` and ``a * (2 - t) / t``, so
-each passage meets only the templates of such a size. The scan needs no shuffle.
+reach a threshold ``t`` only if ``b`` lies between ``a * t / (2 - t)`` and ``a * (2 - t) / t``. A
+passage may begin and end at any word, and is passed over only if it provably cannot win. The scan
+needs no shuffle.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,29 +43,22 @@ _SLOT_BITS = 20
 Templates = Sequence[tuple[str, str]]
 
 
+class _Template(NamedTuple):
+    """A wording's distinct bigrams and how often it has each, under the number of its licence."""
+
+    license: int
+    bigrams: np.ndarray
+    counts: np.ndarray
+
+
 class _Catalog(NamedTuple):
-    """The templates in order of size, and a table that marks the hash slots of their bigrams."""
+    """The licences by name, their templates, and a table that marks the slots of their bigrams."""
 
     licenses: list[str]
-    bigrams: list[frozenset[int]]
-    sizes: list[int]
+    templates: list[_Template]
     is_known: np.ndarray
     threshold: float
 
-    @property
-    def size_ratio(self) -> float:
-        return self.threshold / (2 - self.threshold) - 1e-9
-
-
-class _Match(NamedTuple):
-    """A passage from word ``first`` to word ``last``."""
-
-    merit: float
-    dice: float
-    license: str
-    first: int
-    last: int
-
 
 def license_matches(
     text: Column | str, templates: Templates = TEMPLATES, threshold: float = THRESHOLD
@@ -108,29 +100,27 @@ def _catalog(templates: Templates, threshold: float) -> _Catalog:
         raise SettingsError("every template needs two words or more")
     is_known = np.zeros(2**_SLOT_BITS, bool)
     is_known[_slots(bigrams[fits])] = True
-    order = np.argsort(sizes, kind="stable")
-    runs = [bigrams[words.bounds[n] : words.bounds[n + 1] - 1].tolist() for n in order]
-    sets = [frozenset(_numbered(run, Counter())) for run in runs]
-    names = [templates[n][0] for n in order]
-    return _Catalog(names, sets, sizes[order].tolist(), is_known, threshold)
+    names, counted = sorted({name for name, _ in templates}), []
+    for (name, _), first, size in zip(templates, words.bounds, sizes):
+        distinct, counts = np.unique(bigrams[first : first + size], return_counts=True)
+        counted.append(_Template(names.index(name), distinct, counts))
+    return _Catalog(names, counted, is_known, threshold)
 
 
 def _scan(texts: pa.Array, catalog: _Catalog) -> pa.Array:
     words, bigrams, fits = _bigrams(texts)
     raw, byte_bounds = flatten(padded(texts))
-    known = catalog.is_known[_slots(bigrams)] & fits
-    passages = _passages(known, _sentence_starts(raw, words), words.bounds, catalog)
-    matches = [match for passage in passages for match in _compare(bigrams, *passage, catalog)]
+    known = np.flatnonzero(catalog.is_known[_slots(bigrams)] & fits)
 
-    found, taken = [[] for _ in range(len(texts))], np.zeros(len(known), bool)
+    found, taken = [[] for _ in range(len(texts))], bytearray(len(bigrams))
     continuations = np.flatnonzero(raw & 0xC0 == 0x80)
-    for match in sorted(matches, key=lambda match: (-match.merit, match.first, match.license)):
-        if not taken[match.first : match.last + 1].any():
-            taken[match.first : match.last + 1] = True
-            text = np.searchsorted(words.bounds, match.first, "right") - 1
-            places = [byte_bounds[text] + 1, words.starts[match.first], words.ends[match.last]]
+    for number, dice, first, last in _best_first(bigrams, known, words.bounds, catalog):
+        if taken.find(1, first, last + 1) < 0:
+            taken[first : last + 1] = b"\1" * int(last + 1 - first)
+            text = np.searchsorted(words.bounds, first, "right") - 1
+            places = [byte_bounds[text] + 1, words.starts[first], words.ends[last]]
             origin, start, end = places - np.searchsorted(continuations, places)
-            found[text].append((match.license, match.dice, start - origin, end - origin))
+            found[text].append((catalog.licenses[number], dice, start - origin, end - origin))
     in_order = [sorted(own, key=lambda match: match[2]) for own in found]
     return pa.array(in_order, pa.list_(pa.struct(_FIELDS)))
 
@@ -150,56 +140,63 @@ def _bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, *next(ngrams(words.hashes(), words.bounds, [2]))
 
 
-def _sentence_starts(raw: np.ndarray, words: Words) -> np.ndarray:
-    """For each word, and for the end, whether a line break or a full stop and space come before."""
-    breaks = np.flatnonzero((raw[:-1] == ord("\n")) | (raw[:-1] == ord(".")) & (raw[1:] == SPACE))
-    is_start = np.zeros(len(words.starts) + 1, bool)
-    is_start[np.searchsorted(words.starts, breaks)] = True
-    return is_start
+def _best_first(
+    bigrams: np.ndarray, known: np.ndarray, bounds: np.ndarray, catalog: _Catalog
+) -> Iterator[tuple[int, float, int, int]]:
+    """The licence's number, Dice, and first and last word of every match, in order of merit."""
+    places = known[np.argsort(bigrams[known], kind="stable")]
+    values = bigrams[places]
+    parts = [
+        (np.full(len(part[0]), template.license), *part)
+        for template in catalog.templates
+        for part in _passages(values, places, bounds, template, catalog.threshold)
+    ]
+    if parts:
+        numbers, shared, dice, firsts, lasts = map(np.concatenate, zip(*parts))
+        order = np.lexsort((lasts, numbers, firsts, -shared * dice))
+        yield from zip(numbers[order], dice[order], firsts[order], lasts[order])
 
 
 def _passages(
-    known: np.ndarray, new_sentence: np.ndarray, bounds: np.ndarray, catalog: _Catalog
-) -> Iterator[tuple[int, list[int]]]:
-    """Each word where a match may begin, with the words where it may then end.
-
-    A passage begins and ends with a bigram of some template, at the edge of a sentence or of a run
-    of such bigrams. By the size bound, these must also make up ``t / (2 - t)`` of it.
+    values: np.ndarray,
+    places: np.ndarray,
+    bounds: np.ndarray,
+    template: _Template,
+    threshold: float,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The shared bigrams, Dice, and first and last words of the passages that match a template.
+
+    ``values`` are the texts' bigrams in ascending order, and ``places`` where they stand. From each
+    bigram of the template a passage grows to each later one, all passages in step. One with any
+    other edge would lose to a part of itself, which shares as much and is shorter.
     """
-    ratio, follows_known = catalog.size_ratio, np.roll(known, 1)
-    firsts = np.flatnonzero(known & (~follows_known | new_sentence[:-1]))
-    lasts = np.flatnonzero(follows_known & (~known | new_sentence[1:]))
-    surplus = bounds_of(known) - ratio * np.arange(len(known) + 1)
-
-    text_ends = bounds[np.searchsorted(bounds, firsts, "right")]
-    nearest = np.searchsorted(lasts, firsts + catalog.sizes[0] * ratio)
-    beyond = np.searchsorted(lasts, np.minimum(firsts + catalog.sizes[-1] / ratio, text_ends))
-    best_ahead = np.maximum.accumulate(np.append(surplus[lasts], -np.inf)[::-1])[::-1]
-    for number in np.flatnonzero(best_ahead[nearest] >= surplus[firsts]):
-        reachable = lasts[nearest[number] : beyond[number]]
-        yield int(firsts[number]), reachable[surplus[reachable] >= surplus[firsts[number]]].tolist()
-
-
-def _compare(
-    bigrams: np.ndarray, first: int, lasts: list[int], catalog: _Catalog
-) -> Iterator[_Match]:
-    """Grow a passage from one end to the next, and score it against the templates of its size."""
-    passage, seen = set(), Counter()
-    for last in lasts:
-        passage.update(_numbered(bigrams[first + len(passage) : last].tolist(), seen))
-        size = len(passage)
-        smallest = bisect_left(catalog.sizes, size * catalog.size_ratio)
-        for template in range(smallest, bisect_right(catalog.sizes, size / catalog.size_ratio)):
-            shared = len(passage & catalog.bigrams[template])
-            if (dice := 2 * shared / (size + catalog.sizes[template])) >= catalog.threshold:
-                yield _Match(shared * dice, dice, catalog.licenses[template], first, last)
-
-
-def _numbered(bigrams: Iterable[int], seen: Counter) -> Iterator[int]:
-    """Make each repeat of a bigram a value of its own, so that sets intersect like multisets."""
-    for bigram in bigrams:
-        seen[bigram] += 1
-        yield seen[bigram] << 64 | bigram
+    size, ratio = template.counts.sum(), threshold / (2 - threshold) - 1e-9
+    low = values.searchsorted(template.bigrams)
+    present = values.searchsorted(template.bigrams, "right") - low
+    if np.minimum(present, template.counts).sum() < size * ratio:
+        return
+
+    # A passage that begins at or before ``spent`` has had that bigram as often as the template has.
+    kinds = np.repeat(np.arange(len(low)), present)
+    ranks = low[kinds] + np.arange(len(kinds)) - bounds_of(present)[kinds]
+    earlier, in_order = ranks - template.counts[kinds], np.argsort(places[ranks])
+    spent = np.where(earlier >= low[kinds], places[earlier.clip(0)], -1)[in_order]
+    hits = np.append(places[ranks[in_order]], bounds[-1])
+
+    firsts, reached, shared = hits[:-1], np.arange(len(spent)), np.zeros(len(spent), np.int64)
+    text_ends = bounds[bounds.searchsorted(firsts, "right")]
+    while len(firsts):
+        is_shared, lasts = spent[reached] < firsts, hits[reached] + 1
+        shared += is_shared
+        dice = 2 * shared / (lasts - firsts + size)
+        if (good := is_shared & (dice >= threshold)).any():
+            yield shared[good], dice[good], firsts[good], lasts[good]
+        # At best a passage goes on to hold the whole template beside what it does not share.
+        reached += 1
+        unshared = hits[reached] - firsts - shared
+        grows = (hits[reached] < text_ends) & (size + unshared <= size / ratio)
+        firsts, reached, shared = firsts[grows], reached[grows], shared[grows]
+        text_ends = text_ends[grows]
 
 
 def _slots(bigrams: np.ndarray) -> np.ndarray:
