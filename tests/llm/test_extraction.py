@@ -55,6 +55,20 @@ def test_the_template_finds_an_article_that_a_single_page_hides(spark, either_ro
     assert sorted(len(one.tokens) for one in inner if one.parent == 0) == [1, 1, 2]
 
 
+@pytest.mark.parametrize("around", ["{}", "<div class=page>{}</div><div class=end>Bye</div>"])
+def test_a_rare_layout_of_a_large_host_gets_its_own_template(spark, either_route, around):
+    htmls = [unmarked_page(number) for number in range(1, 25)]
+    htmls += [f"<article>{body(article(number))}</article>" for number in range(25, 625)]
+    found = extracted(pages_of(spark, list(map(around.format, htmls))))
+    assert found == [article(number) for number in range(1, 625)]
+
+
+def test_a_page_alone_in_its_layout_is_read_by_the_template_of_its_host(spark):
+    htmls = [unmarked_page(number) for number in range(1, 25)]
+    htmls[0] += "<section>Only here</section>"
+    assert extracted(pages_of(spark, htmls)) == [article(number) for number in range(1, 25)]
+
+
 def test_unmarked_boxes_within_the_article_are_known_by_the_template(spark):
     def page(number: int) -> str:
         return (

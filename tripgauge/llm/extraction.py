@@ -24,6 +24,7 @@ from tripgauge.llm.page_templates import (
     Token,
     TokenClass,
     article_blocks,
+    layout_of,
     nest_classes,
     page_tokens,
 )
@@ -33,15 +34,20 @@ from tripgauge.operators.lookups import look_up
 from tripgauge.sources.scratch import checkpoint
 
 _PAGES_AT_ONCE = 500
-_PAGE_FIELDS = ("token", "parent", "kind", "position", "count", "prose", "page", "content")
+_PAGE_FIELDS = "token parent kind position count prose page content layout".split()
+# Stands for all of a host's layouts together. The hash of a real layout is never negative.
+_WHOLE_HOST = -1
 
 
 def deduce_templates(
     pages: DataFrame, min_contents: int = 3, min_support: float = 0.05
 ) -> DataFrame:
-    """The ``template`` of each ``host``, as JSON, from all rows of ``url`` and ``html``.
+    """The JSON ``template`` of each ``host`` and ``layout``, from all rows of ``url`` and ``html``.
 
-    A class counts if it includes markup, is on the share ``min_support`` of its host's pages, and
+    Each layout is deduced from its own pages, however small a part of the host they are. Layout -1
+    is deduced from all of the host's pages, for those whose own layout gives no template.
+
+    A class counts if it includes markup, is on the share ``min_support`` of its layout's pages, and
     these have ``min_contents`` different texts, so that copies of one page make no template. The
     support also bounds a template, at ``1 / min_support`` times the tokens of an average page.
     """
@@ -52,7 +58,8 @@ def deduce_templates(
     schema = ", ".join(["host string", *(f"{name} long" for name in _PAGE_FIELDS)])
     tokens = (
         hosted.mapInArrow(_tokenize, schema)
-        .groupBy("host", "token", "parent", "kind")
+        .withColumn("layout", F.explode(F.array("layout", F.lit(_WHOLE_HOST))))
+        .groupBy("host", "layout", "token", "parent", "kind")
         .agg(
             F.sum(F.hash("page", "count")).alias("vector"),
             F.count("*").alias("pages"),
@@ -65,22 +72,25 @@ def deduce_templates(
         .where(F.col("contents") >= min_contents)
     )
     # All tokens of a class are on one and the same page, which bounds its size.
-    classes = (
-        tokens.groupBy("host", "vector", "pages")
+    classes = checkpoint(
+        tokens.groupBy(_scope(), "vector", "pages")
         .agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"), F.min("kind").alias("kind"))
         .where(F.col("kind") <= MARKUP)
     )
 
     @F.arrow_udf("string")
-    def nested(hosts: pa.Array) -> pa.Array:
-        by_host = ([[Token(**token) for token in one] for one in host.as_py()] for host in hosts)
-        return pa.array([json.dumps(nest_classes(classes)) for classes in by_host], pa.string())
+    def nested(scopes: pa.Array) -> pa.Array:
+        each = ([[Token(**token) for token in one] for one in scope.as_py()] for scope in scopes)
+        return pa.array([json.dumps(nest_classes(classes)) for classes in each], pa.string())
 
+    # The class of the root element is on every page.
+    sizes = classes.groupBy("scope").agg(F.max("pages").alias("count"))
     return (
-        look_up(checkpoint(classes), pages.groupBy(_host()).count(), "host", "inner")
+        look_up(classes, sizes, "scope", "inner")
         .where(F.col("pages") >= min_support * F.col("count"))
-        .groupBy("host")
+        .groupBy("scope")
         .agg(nested(F.collect_list("tokens")).alias("template"))
+        .select("scope.*", "template")
     )
 
 
@@ -92,7 +102,11 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     Null html has no blocks. A page with a null url, or of a host with too few different pages, is
     read by its own structure. ``templates`` defaults to those deduced from these pages.
     """
-    templates = deduce_templates(pages) if templates is None else templates
+    templates = checkpoint(deduce_templates(pages) if templates is None else templates)
+
+    @F.arrow_udf("long")
+    def layouts(htmls: pa.Array) -> pa.Array:
+        return pa.array((layout_of(read_page(html.as_py())) for html in htmls), pa.int64())
 
     @F.arrow_udf("array<string>")
     def articles(htmls: pa.Array, encoded: pa.Array) -> pa.Array:
@@ -106,9 +120,17 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
         return pa.array(found, pa.list_(pa.string()))
 
     use_small_batches()
-    matched = look_up(pages.select("page_id", "url", "html", _host()), templates, "host")
-    blocks = articles(valid_text("html"), "template")
-    return matched.select("page_id", "url", blocks.alias("blocks"))
+    is_general, template = F.col("layout") == _WHOLE_HOST, F.nullif("template", F.lit("[]"))
+    general = templates.where(is_general).select("host", template.alias("general"))
+    own = templates.where(~is_general).select(_scope(), template.alias("own"))
+    hosted = look_up(pages.select("page_id", "url", "html", _host()), general, "host")
+    scoped = hosted.withColumn("layout", layouts(valid_text("html"))).select("*", _scope())
+    blocks = articles(valid_text("html"), F.coalesce("own", "general"))
+    return look_up(scoped, own, "scope").select("page_id", "url", blocks.alias("blocks"))
+
+
+def _scope() -> Column:
+    return F.struct("host", "layout").alias("scope")
 
 
 def _host() -> Column:
@@ -123,7 +145,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, html in enumerate(part["html"].to_pylist()):
                 page = read_page(html)
                 content = " ".join(one.text for one in page.blocks if not one.element.furniture)
-                hashes, tokens = [hashed(html), hashed(content)], page_tokens(page)
+                hashes, tokens = [hashed(html), hashed(content), layout_of(page)], page_tokens(page)
                 rows += [token + hashes for token in tokens]
                 owners += [number] * len(tokens)
             columns = [pa.array(column, pa.int64()) for column in zip(*rows)]

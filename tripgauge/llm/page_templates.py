@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from tripgauge.llm.markup import HEADINGS, Block, Element, Page
+from tripgauge.llm.markup import HEADINGS, Block, Element, Page, hashed
 
 # Kinds of token: elements that may hold an article, by name or by number; other elements; text.
 SLOT, NUMBERED_SLOT, MARKUP, TEXT = range(4)
@@ -69,6 +69,28 @@ def page_tokens(page: Page) -> list[list]:
     return list(found.values())
 
 
+def layout_of(page: Page) -> int:
+    """A hash of the page's top-level elements that are or hold slots, looking through wrappers.
+
+    A wrapper holds most of the page's slots, and has no heading or paragraph of its own.
+    """
+    slots, within, children = _own_slots(page), Counter(), defaultdict(list)
+    by_role = {element.role: element for element in page.elements[1:] if not element.furniture}
+    for role, element in reversed(by_role.items()):
+        within[role] += role in slots
+        within[element.parent.role] += within[role]
+        children[element.parent.role].append(element)
+
+    root = page.elements[0].role
+    top_level = list(children[root])
+    for element in top_level:
+        inner = children[element.role]
+        is_text = element.tag == "article" or any(one.tag in _PROSE_TAGS for one in inner)
+        if 2 * within[element.role] > within[root] and not is_text:
+            top_level.extend(inner)
+    return hashed(str(sorted(element.role for element in top_level if within[element.role])))
+
+
 def nest_classes(classes: Sequence[Sequence[Token]]) -> list[TokenClass]:
     """Arrange the valid classes as a tree, parents first.
 
