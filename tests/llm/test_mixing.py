@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -11,6 +12,7 @@ from tests.llm.corpus import frame, odd_documents, prose, rows_of, with_clashes
 from tripgauge.errors import SettingsError
 from tripgauge.llm.domains import domain_posteriors, fit_domain_classifier
 from tripgauge.llm.mixing import Mixing, fit_mix, fit_rates, rates_by_row, resample
+from tripgauge.llm.queries import DOMAIN_WEIGHTS, LOW_QUALITY, mix_to_weights
 
 LETTERS = {"web": "ab", "code": "cd", "law": "ef"}
 WEIGHTS = {"web": 2, "code": 1, "law": 1}
@@ -59,6 +61,27 @@ def test_a_target_out_of_reach_is_met_as_far_as_the_ceiling_allows(spark, classi
     assert mix.expected_tokens == pytest.approx(reached, abs=20)
 
 
+@pytest.mark.parametrize(("short", "max_rate"), [("law", 2), ("unseen", math.inf)])
+def test_a_missed_target_is_reported(spark, classifier, corpus, caplog, short, max_rate):
+    mix = fit_mix(frame(spark, corpus), classifier, {"web": 1, short: 1}, Mixing(max_rate=max_rate))
+    assert not mix.converged
+    assert f"{short} has" in caplog.text
+    assert mix.expected_tokens["web"] == pytest.approx(22_500, rel=2e-3)
+
+
+def test_the_ready_made_mix_gives_a_small_domain_its_whole_weight(spark):
+    letters = dict(zip(DOMAIN_WEIGHTS, ["ab", "cd", "ef", "gh", "ij"]))
+    names = (["en"] * 60 + ["de"] * 17 + ["fr"] * 17 + ["es"] + [LOW_QUALITY] * 5) * 3
+    rows = [(n, prose(n, 100, letters[name]), name) for n, name in enumerate(names)]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    marks = [(n, int(name != LOW_QUALITY)) for n, name in enumerate(names)]
+    mix = mix_to_weights(docs, frame(spark, marks, "doc_id long, quality int"))
+    shares = {name: tokens / 30_000 for name, tokens in mix.expected_tokens.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=5e-4)
+    assert mix.converged
+    assert resample(docs, mix).where("lang = 'es'").count() == pytest.approx(42, abs=3)
+
+
 @pytest.mark.parametrize("shares", [(0.45, 0.35, 0.2), (1.0, 0.0, 0.0)])
 def test_soft_memberships_reach_the_least_squares_optimum(spark, shares):
     random = np.random.default_rng(0)

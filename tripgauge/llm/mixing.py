@@ -31,7 +31,8 @@ class Mixing(NamedTuple):
     """Settings of a mix. The budget defaults to as many tokens as the corpus has.
 
     The descent ends when the totals are within ``tolerance`` of their targets, as a share of the
-    budget, or when a step moves the rates by less than a tenth of that.
+    budget, or when a step moves the rates by less than a tenth of that. With a ``max_rate`` of
+    ``math.inf``, a small domain is repeated as often as its target needs.
     """
 
     token_budget: float | None = None
@@ -42,7 +43,10 @@ class Mixing(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """The fitted ``rate`` and drawn ``copies`` of each distinct document, and tokens by domain."""
+    """The fitted ``rate`` and drawn ``copies`` of each distinct document, and tokens by domain.
+
+    It has ``converged`` if every domain's expected tokens are within the tolerance of those wanted.
+    """
 
     rates: DataFrame
     wanted_tokens: dict[str, float]
@@ -61,6 +65,7 @@ def fit_mix(
     A domain of the classifier without a weight gets none. One that is too small for its target
     gives all that ``max_rate`` allows, and the other targets stand. A document without tokens adds
     nothing, and has rate 0. ``copies`` is the rate, rounded up or down by the document's hash.
+    A mix that misses a target, for whatever reason, logs a warning and is not ``converged``.
     """
     if set(weights) - set(classifier.domains) or min(weights.values(), default=0) < 0:
         raise SettingsError("weights must name the classifier's domains, and not be negative")
@@ -72,10 +77,17 @@ def fit_mix(
     budget = sum(sizes) if mixing.token_budget is None else mixing.token_budget
     wanted = [budget * weights.get(domain, 0) / sum(weights.values()) for domain in domains]
 
-    rates, reached, converged = fit_rates(posteriors, sizes, wanted, mixing)
+    rates, reached, _ = fit_rates(posteriors, sizes, wanted, mixing)
+    missed = [
+        f"{domain} has {total:.0f} tokens instead of {target:.0f}"
+        for domain, total, target in zip(domains, reached, wanted)
+        if abs(total - target) > mixing.tolerance * budget
+    ]
+    if missed:
+        log.warning("the mix misses its weights: %s", "; ".join(missed))
     copies = F.floor(F.col("rate") + uniform(IDENTITY, F.lit(mixing.seed))).cast("int")
     by_domain = [dict(zip(domains, tokens)) for tokens in (wanted, reached)]
-    return Mix(rates.withColumn("copies", copies), *by_domain, converged)
+    return Mix(rates.withColumn("copies", copies), *by_domain, not missed)
 
 
 def rates_by_row(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -101,9 +113,11 @@ def fit_rates(
     """Add ``rate`` to stored posteriors. Also gives the totals reached, and whether they settled.
 
     ``sizes`` are the domains' expected tokens at rate 1. Scaling by them makes a step of length 1
-    safe, and exact if every document is certain of its domain.
+    safe, and exact if every document is certain of its domain. Where what is wanted is out of
+    reach, the totals settle short of it.
     """
-    targets = [min(tokens, mixing.max_rate * size) for tokens, size in zip(wanted, sizes)]
+    most = [mixing.max_rate * size if size else 0.0 for size in sizes]
+    targets = list(map(min, wanted, most))
     even = min(sum(wanted) / (sum(sizes) or 1), mixing.max_rate)
     ceiling = F.when(F.col("n_tokens") > 0, float(mixing.max_rate)).otherwise(0.0)
     state = posteriors.withColumns(dict.fromkeys(("rate", "before"), F.least(F.lit(even), ceiling)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tripgauge.llm.domains import fit_domain_classifier
 from tripgauge.llm.extraction import extract_articles
 from tripgauge.llm.language import LanguageFilters, fit_language_filters, language_of
 from tripgauge.llm.licenses import scan_licenses
-from tripgauge.llm.mixing import Mix, fit_mix, rates_by_row
+from tripgauge.llm.mixing import Mix, Mixing, fit_mix, rates_by_row
 from tripgauge.llm.quality import class_probabilities, fit_subword_classifier
 from tripgauge.llm.search import build_index, quantized, top_k
 from tripgauge.llm.secret_scan import BASE_RULES, find_secrets
@@ -144,12 +145,15 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
 
 
 def mix_to_weights(docs: DataFrame, labels: DataFrame) -> Mix:
-    """Mix to ``DOMAIN_WEIGHTS``, with domains learned from at most ``MAX_DOMAIN_LABELS`` labels."""
+    """Mix to ``DOMAIN_WEIGHTS``, with domains learned from at most ``MAX_DOMAIN_LABELS`` labels.
+
+    Rates have no ceiling, so that a small domain gets its weight too.
+    """
     marks = labels.select("doc_id", "quality")
     sample = labelled_sample(docs.select("doc_id", "text", "lang"), marks, MAX_DOMAIN_LABELS)
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
     classifier = fit_domain_classifier(sample.withColumn("domain", domain), list(DOMAIN_WEIGHTS))
-    return fit_mix(docs, classifier, DOMAIN_WEIGHTS)
+    return fit_mix(docs, classifier, DOMAIN_WEIGHTS, Mixing(max_rate=math.inf))
 
 
 def stored_digests(docs: DataFrame, folder: Folder, tokenizer_dir: str | None = None) -> DataFrame:
