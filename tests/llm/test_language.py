@@ -59,6 +59,16 @@ def test_the_sample_does_not_depend_on_ids_or_partitions(spark):
     assert 0 < one.slices.sum() < fit_language_filters(rows).slices.sum() / 3
 
 
+def test_copies_of_one_text_do_not_shrink_the_sample(spark):
+    rows = [(n, prose(n, 20), "one") for n in range(200)]
+    plain, swamped = (
+        fit_language_filters(frame(spark, rows + rows[:1] * n, LABELLED), texts_per_language=50)
+        for n in (0, 5_000)
+    )
+    assert swamped.slices.sum() == plain.slices.sum() > 0
+    assert np.array_equal(swamped.slices, plain.slices)
+
+
 def test_rejected_documents_go_and_the_others_keep_their_columns(spark, filters):
     good = [(None, prose(5, 9, "abc")), *[(1, prose(6, 9, "def"))] * 2]
     docs = with_clashes(frame(spark, [*good, *odd_documents()[:4], (2, "漢字 漢字")]))

@@ -58,20 +58,22 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn filters from the columns ``text`` and ``lang``; rows with a null in either are ignored.
 
-    The sample is bounded: a language with more than ``texts_per_language`` rows gives about that
-    many, drawn by hash, and copies of a text count once. A language contains an n-gram that makes
+    The sample is bounded: a language with more than ``texts_per_language`` distinct texts gives
+    about that many, drawn by hash, whatever their copies. A language contains an n-gram that makes
     up ``min_share`` of its n-grams, unless another language uses it over ``max_ratio`` times as
     often; that keeps foreign quotations and boilerplate out. ``slots`` is a power of two.
     """
     labelled = labelled.select("lang", "text").where(F.isnotnull("lang"))
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    copies = labelled.groupBy("lang", F.xxhash64("text")).count()
+    by_language = copies.groupBy("lang").agg(F.sum("count").alias("rows"), F.expr("count(*) texts"))
+    by_size = by_language.orderBy(F.desc("rows"), "lang")
     sizes = to_records(by_size, "the list of languages", 8 * MAX_FILTER_BYTES // slots)
     languages = tuple(size["lang"] for size in sizes)
     if not languages:
         return LanguageFilters((), np.zeros((0, slots), np.uint8), np.zeros(0))
 
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    rate = F.lit([texts_per_language / size["count"] for size in sizes])[number]
+    rate = F.lit([texts_per_language / size["texts"] for size in sizes])[number]
     sample = labelled.where(uniform("text") < rate).select(number, valid_text("text")).distinct()
     use_small_batches()
     counts = checkpoint(
