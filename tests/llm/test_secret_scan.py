@@ -32,7 +32,7 @@ EXAMPLES = {
 
 def brute_force(text: str | None, rules=RULES) -> tuple:
     spans = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -61,8 +61,8 @@ def test_spans_equal_those_of_a_full_scan(spark, either_route):
 
 def test_hand_worked_spans(spark):
     expected = {
-        f'😀 token = "{HEX}"': (("assign", 11, 43), ("hex", 11, 43)),
-        f"secret:{ACCESS}": (("assign", 7, 23), ("access", 7, 23)),
+        f'😀 token = "{HEX}"': (("assign", 2, 43), ("hex", 11, 43)),
+        f"secret:{ACCESS}": (("assign", 0, 23), ("access", 7, 23)),
         "token=secret: abcdefghij": (),
         f"{ACCESS[:-1]} {HEX[:-1]} {HEX.upper()} passwd=1234567": (),
     }
@@ -70,6 +70,22 @@ def test_hand_worked_spans(spark):
     assert rows_of(found) == Counter(enumerate(expected.values()))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    expected = {
+        "é Api_Key': '12345678' x": (("assign", 2, 21),),
+        "password = 1234567 token=12345678": (("assign", 19, 33),),
+        "db://user:madeup@host": (("url_password", 10, 16),),
+    }
+    found = find_secrets(frame(spark, enumerate(expected)))
+    assert rows_of(found) == Counter(enumerate(expected.values()))
+
+
+def test_spans_with_one_start_come_in_the_order_of_the_rules(spark):
+    rules = [Rule("value", r"key=(\w+)", group=1), Rule("digits", r"\d+")]
+    found = find_secrets(frame(spark, [(0, "key=12ab")]), rules)
+    assert rows_of(found) == Counter([(0, (("value", 4, 8), ("digits", 4, 6)))])
+
+
 @pytest.mark.parametrize(
     "pattern", ["[0-9a-f]{32,}", "ab", "abc|d", "(abc)?", r"\p{L}abc", "[a[b]]cd"]
 )
