@@ -73,3 +73,18 @@ def test_the_folds_of_a_boosting_search_share_their_jobs(spark, folds):
 def test_impossible_settings_are_refused(train, params):
     with pytest.raises(SettingsError):
         RandomForest.fit(train, params, 1)
+
+
+@pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
+def test_a_search_equals_separate_fits_from_another_layout(train, folds, kind):
+    draws = [SAMPLED, {**SAMPLED, "max_depth": 1}]
+    tuning, moved = kind.tune(folds, draws, 1), train.repartition(3)
+    assert predictions(tuning.model, train) == predictions(kind.fit(moved, SAMPLED, 1), train)
+    alone = kind.fit(moved.where(F.col(BLOCK) < 2), draws[1], 1)
+    scored = alone.predict(train.where(F.col(BLOCK) == 2))
+    error = scored.agg(F.avg(F.abs(F.col(PREDICTION) - F.col(LABEL)))).first()[0]
+    assert tuning.trials[1].fold_maes[1] == pytest.approx(error, rel=1e-12)
+
+
+def test_boosting_a_single_shard_takes_no_job_per_tree(spark, train):
+    assert 0 < jobs_of(spark, lambda: BoostedTrees.fit(train, {"trees": 30}, 1)) < 15
