@@ -15,6 +15,9 @@ from tests.builders import by_key
 from tripgauge.datasets.splits import BLOCK
 from tripgauge.errors import SettingsError
 from tripgauge.features.state import FEATURES
+from tripgauge.models import binning, boosting
+from tripgauge.models.forest import forest_shards
+from tripgauge.models.growth import read_growth
 from tripgauge.models.regressor import PREDICTION
 from tripgauge.models.search import Folds
 from tripgauge.models.trees import BoostedTrees, RandomForest
@@ -27,7 +30,7 @@ SAMPLED = {"trees": 4, "max_depth": 3, "row_share": 0.8, "features_per_node": 0.
 @pytest.fixture(scope="module")
 def train(spark):
     draw = np.random.default_rng(1)
-    values = [draw.random(ROWS) if n % 2 else draw.integers(2 + n % 5, size=ROWS) for n in range(44)]
+    values = [draw.random(ROWS) if n % 2 else draw.choice(2 + n % 5, ROWS) for n in range(44)]
     minutes = 5 + 20 * values[1] * (1 + values[2]) + 9 * values[3] + draw.random(ROWS)
     columns = {name: one.astype(float) for name, one in zip(FEATURES, values, strict=True)}
     others = {"trip_id": list(map(str, range(ROWS))), BLOCK: np.arange(ROWS) % 4, LABEL: minutes}
@@ -88,3 +91,15 @@ def test_a_search_equals_separate_fits_from_another_layout(train, folds, kind):
 
 def test_boosting_a_single_shard_takes_no_job_per_tree(spark, train):
     assert 0 < jobs_of(spark, lambda: BoostedTrees.fit(train, {"trees": 30}, 1)) < 15
+
+
+def test_boosting_many_draws_in_step_gives_the_trees_of_one_shard(spark, train, monkeypatch):
+    fit_sets = [binning.FitSet.of(train, F.col(BLOCK) < n, n * ROWS // 4, 32) for n in (1, 3)]
+    draws = [{"trees": 3, "max_depth": 1}, {**SAMPLED, "trees": 2}]
+    fits = [(number, read_growth(draw, 1, "all")) for draw in draws for number in (0, 1)]
+    expected, found = boosting.boost(train, fit_sets, fits), []
+    monkeypatch.setattr(binning, "ROWS_PER_SHARD", 1500)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 2)
+    assert jobs_of(spark, lambda: found.extend(boosting.boost(train, fit_sets, fits))) < 12
+    assert all(map(np.array_equal, map(np.concatenate, found), map(np.concatenate, expected)))
+    assert list(map(len, found)) == [3, 3, 2, 2]
