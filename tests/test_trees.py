@@ -103,3 +103,10 @@ def test_boosting_many_draws_in_step_gives_the_trees_of_one_shard(spark, train,
     assert jobs_of(spark, lambda: found.extend(boosting.boost(train, fit_sets, fits))) < 12
     assert all(map(np.array_equal, map(np.concatenate, found), map(np.concatenate, expected)))
     assert list(map(len, found)) == [3, 3, 2, 2]
+
+
+def test_a_forest_is_the_same_from_one_shard_and_from_several(train, monkeypatch):
+    params = {**SAMPLED, "max_depth": 7, "min_leaf_rows": 20}
+    expected = predictions(RandomForest.fit(train, params, 1), train)
+    monkeypatch.setattr(binning, "ROWS_PER_SHARD", 2000)
+    assert predictions(RandomForest.fit(train, params, 1), train) == expected
