@@ -110,3 +110,10 @@ def test_a_forest_is_the_same_from_one_shard_and_from_several(train, monkeypatch
     expected = predictions(RandomForest.fit(train, params, 1), train)
     monkeypatch.setattr(binning, "ROWS_PER_SHARD", 2000)
     assert predictions(RandomForest.fit(train, params, 1), train) == expected
+
+
+def test_a_forest_task_reads_a_bounded_shard_of_few_bytes_a_row(train, monkeypatch):
+    monkeypatch.setattr(binning, "ROWS_PER_SHARD", 1000)
+    shards = forest_shards(train.coalesce(1), binning.FitSet.of(train, F.lit(True), ROWS, 32))
+    sizes = [sum(part.nbytes for one in chunks for part in one) for (chunks,) in shards.collect()]
+    assert sizes == [1000 * 60] * 4
