@@ -89,6 +89,24 @@ def test_a_search_equals_separate_fits_from_another_layout(train, folds, kind):
     assert tuning.trials[1].fold_maes[1] == pytest.approx(error, rel=1e-12)
 
 
+@pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
+def test_more_draws_do_not_read_the_features_more_often(spark, train, kind):
+    def rows_read(draws: list[dict]) -> int:
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        stored = train.where(F.col(BLOCK) < 2).coalesce(1).mapInArrow(counted, train.schema)
+        kind.tune(Folds(stored, [ROWS // 4] * 2, parallel_fits=4, stored=stored), draws, 1)
+        return seen.value
+
+    draws = [{**SAMPLED, "max_depth": depth} for depth in (1, 2, 3)]
+    assert 0 < rows_read(draws[:1]) == rows_read(draws)
+
+
 def test_boosting_a_single_shard_takes_no_job_per_tree(spark, train):
     assert 0 < jobs_of(spark, lambda: BoostedTrees.fit(train, {"trees": 30}, 1)) < 15
 
